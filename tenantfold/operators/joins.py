@@ -1,0 +1,27 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side with at most this many rows is shipped to every task instead of shuffled.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` for a shuffle join.
+
+    The check runs ``df`` up to ``max_rows + 1`` rows, so pass small or already
+    materialised frames (dimension tables, persisted rename maps, configuration).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
+    """Collect a configuration table that is promised to be small; refuse if it is not."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} holds more than {max_rows} rows; it is expected to be a small configuration table")
+    return rows
