@@ -38,3 +38,20 @@ def parse_ticket_time(col: str | Column) -> Column:
     valid = ok & hour12.between(1, 12) & minute.between(0, 59)
     ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
     return F.when(valid, ts)
+
+
+def whole_minutes_between(start: str | Column, end: str | Column) -> Column:
+    """Whole minutes from ``start`` to ``end`` (zone-free timestamps), truncated toward zero; NULL if either is NULL.
+
+    Computed from the day-time interval ``end - start``, so no session time zone is involved.
+    """
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    iv = e - s
+    seconds = (
+        F.extract(F.lit("DAY"), iv).cast("decimal(20,6)") * 86400
+        + F.extract(F.lit("HOUR"), iv) * 3600
+        + F.extract(F.lit("MINUTE"), iv) * 60
+        + F.extract(F.lit("SECOND"), iv)
+    )
+    return (seconds / F.lit(60)).cast("long")

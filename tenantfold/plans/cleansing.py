@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenantfold.catalog import read_table
 from tenantfold.functions.lists import affix_tokens, list_contains, literal_split, template_tokens
-from tenantfold.functions.tickets import parse_ticket_time
+from tenantfold.functions.tickets import parse_ticket_time, whole_minutes_between
 from tenantfold.operators.joins import bounded_rows, broadcast_if_small
 
 PATH_DELIM = "_"   # agent paths: _41008_41377_
@@ -118,7 +118,7 @@ def normalize_ticket_times(spark: SparkSession, root: str) -> DataFrame:
 def resolution_minutes(df: DataFrame) -> DataFrame:
     """Parse both times of cleaned tickets and add whole minutes from opening to resolution."""
     parsed = df.select("code", parse_ticket_time("t1").alias("t1"), parse_ticket_time("t2").alias("t2"))
-    return parsed.withColumn("minutes", F.timestamp_diff("MINUTE", F.col("t1"), F.col("t2")).cast("long"))
+    return parsed.withColumn("minutes", whole_minutes_between("t1", "t2"))
 
 
 def ticket_resolution_minutes(spark: SparkSession, root: str) -> DataFrame:
