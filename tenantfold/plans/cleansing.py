@@ -124,3 +124,84 @@ def resolution_minutes(df: DataFrame) -> DataFrame:
 def ticket_resolution_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Ticket report: cleaned export, parsed times and whole minutes to resolution (NULL while open)."""
     return resolution_minutes(clean_blanks(read_table(spark, root, "ticket_raw"), ["code", "t1"], ["t2"]))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+
+def _rewrite_tokens_sql(col: str, delim: str, token_expr: str) -> str:
+    return (f"CASE WHEN strpos({col}, '{delim}') > 0 THEN array_to_string(list_transform(string_split({col}, '{delim}'), "
+            f"lambda x: CASE WHEN x = '' THEN '' ELSE {token_expr} END), '{delim}') ELSE {col} END")
+
+
+def _contains_sql(left: str, right: str, left_delim: str) -> str:
+    return f"""CASE WHEN {left_delim} IS NULL OR length(trim({left_delim})) = 0 THEN false
+         WHEN {left} IS NULL AND {right} IS NULL THEN true
+         WHEN {left} IS NULL OR {right} IS NULL THEN false
+         ELSE len(list_filter(list_transform(string_split(upper(trim({left})), {left_delim}), lambda x: trim(x)),
+                  lambda x: x <> '' AND NOT list_contains(
+                      list_transform(string_split(upper(trim({right})), ','), lambda y: trim(y)), x))) = 0 END"""
+
+
+AFFIXED_PATHS_SQL = f"""
+SELECT tenant, user_id, {_rewrite_tokens_sql("proxy_link_code", "_", "'1' || x")} AS proxy_link_code FROM member_user
+"""
+
+TEMPLATED_TAGS_SQL = f"""
+SELECT tenant, user_id, {_rewrite_tokens_sql("tag_list", ",", "'sum(' || x || ') ' || x")} AS tag_list FROM member_user
+"""
+
+TAG_ROWS_SQL = """
+SELECT tenant, user_id, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS tag FROM (
+  SELECT tenant, user_id, string_split(tag_list, ',') AS toks FROM member_user WHERE tag_list IS NOT NULL) m,
+  range(1, len(toks) + 1) t(i)
+"""
+
+TAG_MATCHES_SQL = f"""
+SELECT m.tenant, m.user_id, a.activity_id, {_contains_sql("a.required_tags", "m.tag_list", "a.tag_delim")} AS matches
+FROM member_user m CROSS JOIN discount_activity a
+"""
+
+ELIGIBLE_MEMBERS_SQL = f"""
+SELECT DISTINCT a.activity_id, m.tenant, m.user_id
+FROM discount_activity a JOIN member_user m
+  ON list_contains(list_filter(string_split(a.level_path, '_'), lambda x: x <> ''), CAST(m.user_level_id AS VARCHAR))
+WHERE a.is_enable AND {_contains_sql("a.required_tags", "m.tag_list", "a.tag_delim")}
+"""
+
+CLEAN_TICKETS_SQL = """
+SELECT code, t1, nullif(t2, '') AS t2 FROM ticket_raw
+WHERE coalesce(code <> '', true) AND coalesce(t1 <> '', true)
+"""
+
+_TICKET_PATTERN = ("'^(\\d{1,2})/(一月|二月|三月|四月|五月|六月|七月|八月|九月|十月|十一月|十二月)/(\\d{2}) "
+                   "(\\d{1,2}):(\\d{2}) (上午|下午)$'")
+_MONTHS_LIST = "['一月','二月','三月','四月','五月','六月','七月','八月','九月','十月','十一月','十二月']"
+
+
+def _parse_sql(col: str) -> str:
+    s = f"trim({col})"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({s}, {_TICKET_PATTERN}, {i})"
+
+    hour = (f"(CASE WHEN CAST({g(4)} AS INTEGER) = 12 THEN 0 ELSE CAST({g(4)} AS INTEGER) END"
+            f" + CASE WHEN {g(6)} = '下午' THEN 12 ELSE 0 END)")
+    return (f"CASE WHEN regexp_matches({s}, {_TICKET_PATTERN}) AND CAST({g(4)} AS INTEGER) BETWEEN 1 AND 12 "
+            f"AND CAST({g(5)} AS INTEGER) BETWEEN 0 AND 59 THEN try(make_timestamp(2000 + CAST({g(3)} AS INTEGER), "
+            f"list_position({_MONTHS_LIST}, {g(2)}), CAST({g(1)} AS INTEGER), {hour}, CAST({g(5)} AS INTEGER), 0)) END")
+
+
+NORMALIZED_TICKETS_SQL = f"""
+WITH p AS (SELECT code, t1 AS r1, t2 AS r2, {_parse_sql("t1")} AS t1, {_parse_sql("t2")} AS t2 FROM ticket_raw)
+SELECT code, t1, t2,
+       (r1 IS NOT NULL AND r1 <> '' AND t1 IS NULL) OR (r2 IS NOT NULL AND r2 <> '' AND t2 IS NULL) AS bad
+FROM p
+"""
+
+TICKET_MINUTES_SQL = f"""
+WITH c AS ({CLEAN_TICKETS_SQL}),
+p AS (SELECT code, {_parse_sql("t1")} AS t1, {_parse_sql("t2")} AS t2 FROM c)
+SELECT code, t1, t2, CAST(trunc(epoch(t2 - t1) / 60) AS BIGINT) AS minutes FROM p
+"""

@@ -377,3 +377,231 @@ def merged_segment_summary(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; the test suite compares the jobs with these.
+
+_OFFSET_CTE = "k AS (SELECT coalesce(((max(user_id) + 15000) // 10000) * 10000, 10000) AS k FROM member_user WHERE tenant = 'target')"
+
+# The rename map: overrides (rule 0), the truncation ladder (rules 1-14) and the suffix (rule 99).
+_RENAME_MAP_CTES = """
+src AS (SELECT user_account FROM member_user WHERE tenant = 'source'),
+tgt AS (SELECT lower(user_account) AS lk FROM member_user WHERE tenant = 'target'),
+taken AS (SELECT DISTINCT lower(user_account) AS lk FROM member_user),
+clash AS (SELECT user_account AS old, lower(user_account) AS lk, strlen(user_account) AS nb
+          FROM src WHERE lower(user_account) IN (SELECT lk FROM tgt)),
+ov AS (SELECT c.old, o.new_user_account AS new FROM clash c
+       JOIN rename_override o ON lower(o.old_user_account) = c.lk
+       WHERE lower(o.new_user_account) NOT IN (SELECT lk FROM taken)),
+rules AS (SELECT CAST(range AS INTEGER) AS rule FROM range(1, 15)),
+cand AS (SELECT c.old, r.rule,
+                CASE WHEN r.rule <= 7 THEN left(c.old, 8 - r.rule) || right(c.old, r.rule)
+                     ELSE left(c.old, 15 - r.rule) || right(c.old, r.rule - 7) || 'a1' END AS cand
+         FROM clash c CROSS JOIN rules r WHERE c.nb > 12),
+uniq AS (SELECT rule, lower(cand) AS lc FROM cand GROUP BY 1, 2 HAVING count(*) = 1),
+usable AS (SELECT c.* FROM cand c JOIN uniq u ON u.rule = c.rule AND u.lc = lower(c.cand)
+           WHERE lower(c.cand) NOT IN (SELECT lk FROM taken)),
+best AS (SELECT old, arg_min(cand, rule) AS new, min(rule) AS rule FROM usable GROUP BY old),
+longr AS (SELECT c.old, b.new, b.rule FROM clash c LEFT JOIN best b ON b.old = c.old
+          WHERE c.nb > 12 AND c.old NOT IN (SELECT old FROM ov)),
+shortr AS (SELECT c.old, CASE WHEN lower(c.old || 'a1') IN (SELECT lk FROM taken) THEN NULL ELSE c.old || 'a1' END AS new
+           FROM clash c WHERE c.nb <= 12 AND c.old NOT IN (SELECT old FROM ov)),
+map AS (SELECT old AS old_user_account, new AS new_user_account, 0 AS rule FROM ov
+        UNION ALL SELECT old, new, rule FROM longr
+        UNION ALL SELECT old, new, CASE WHEN new IS NULL THEN NULL ELSE 99 END FROM shortr)
+"""
+
+_LEVEL_MAP_CTE = """
+lv AS (SELECT s.member_level_id AS src, min(t.member_level_id) AS tgt
+       FROM member_level s JOIN member_level t ON lower(s.member_level_name) = lower(t.member_level_name)
+       WHERE s.tenant = 'source' AND t.tenant = 'target' GROUP BY 1)
+"""
+
+
+def _shift_path_sql(col: str) -> str:
+    return (f"CASE WHEN strpos({col}, '_') > 0 THEN array_to_string(list_transform(string_split({col}, '_'), "
+            f"lambda x: CASE WHEN x = '' THEN '' ELSE CAST(CAST(x AS BIGINT) + k.k AS VARCHAR) END), '_') ELSE {col} END")
+
+
+KEY_OFFSET_SQL = """
+SELECT max(user_id) AS max_user_id, coalesce(((max(user_id) + 15000) // 10000) * 10000, 10000) AS key_offset
+FROM member_user WHERE tenant = 'target'
+"""
+
+SHIFT_MEMBER_KEYS_SQL = f"""
+WITH {_OFFSET_CTE}
+SELECT user_id AS old_user_id, user_id + k.k AS user_id, parent_id + k.k AS parent_id
+FROM member_user CROSS JOIN k WHERE tenant = 'source'
+"""
+
+SHIFT_ID_PATHS_SQL = f"""
+WITH {_OFFSET_CTE}
+SELECT user_id, {_shift_path_sql("proxy_link_code")} AS proxy_link_code
+FROM member_user CROSS JOIN k WHERE tenant = 'source'
+"""
+
+SHIFT_ORDER_CODES_SQL = f"""
+WITH {_OFFSET_CTE}
+SELECT id, user_id, replace(order_code, '-' || CAST(user_id AS VARCHAR), '-' || CAST(user_id + k.k AS VARCHAR)) AS order_code
+FROM recharge_order CROSS JOIN k WHERE tenant = 'source'
+"""
+
+STAMP_ORIGIN_SQL = """
+SELECT tenant, user_id, CASE WHEN tenant = 'source' THEN 'merged' ELSE datasource_key END AS datasource_key
+FROM member_user
+"""
+
+ACCOUNT_COLLISIONS_SQL = """
+SELECT s.user_id AS source_user_id, s.user_account AS source_account,
+       t.user_id AS target_user_id, t.user_account AS target_account
+FROM member_user s JOIN member_user t ON lower(s.user_account) = lower(t.user_account)
+WHERE s.tenant = 'source' AND t.tenant = 'target'
+"""
+
+OVERRIDE_RENAMES_SQL = f"""
+WITH {_RENAME_MAP_CTES}
+SELECT o.old_user_account, o.new_user_account,
+       lower(o.old_user_account) IN (SELECT lk FROM clash) AND lower(o.new_user_account) NOT IN (SELECT lk FROM taken) AS applied
+FROM rename_override o
+"""
+
+RENAME_MAP_SQL = f"WITH {_RENAME_MAP_CTES} SELECT old_user_account, new_user_account, CAST(rule AS INTEGER) AS rule FROM map"
+
+LONG_NAMES_SQL = f"WITH {_RENAME_MAP_CTES} SELECT old AS old_user_account, new AS new_user_account, CAST(rule AS INTEGER) AS rule FROM longr"
+
+SHORT_NAMES_SQL = f"WITH {_RENAME_MAP_CTES} SELECT old AS old_user_account, new AS new_user_account FROM shortr"
+
+AUDIT_RENAMES_SQL = f"""
+WITH {_RENAME_MAP_CTES},
+a AS (SELECT count(*) AS collisions, count(*) FILTER (WHERE new_user_account IS NULL) AS unresolved,
+             (SELECT count(*) FROM (SELECT lower(new_user_account) FROM map WHERE new_user_account IS NOT NULL
+                                    GROUP BY 1 HAVING count(*) > 1)) AS duplicated
+      FROM map)
+SELECT collisions, unresolved, duplicated, unresolved > 0 OR duplicated > 0 AS blocked FROM a
+"""
+
+RENAME_MEMBERS_SQL = f"""
+WITH {_RENAME_MAP_CTES}
+SELECT u.user_id, coalesce(m.new_user_account, u.user_account) AS user_account,
+       CASE WHEN m.new_user_account IS NOT NULL
+            THEN replace(u.user_system_id, '-' || u.user_account, '-' || m.new_user_account)
+            ELSE u.user_system_id END AS user_system_id,
+       CASE WHEN m.new_user_account IS NOT NULL THEN TIMESTAMP '2027-01-01 00:00:00'
+            ELSE u.last_updated_time END AS last_updated_time
+FROM member_user u LEFT JOIN map m ON lower(u.user_account) = lower(m.old_user_account)
+WHERE u.tenant = 'source'
+"""
+
+PROPAGATE_RENAMES_SQL = f"""
+WITH {_RENAME_MAP_CTES},
+r AS (SELECT lower(old_user_account) AS lk, new_user_account FROM map WHERE new_user_account IS NOT NULL)
+SELECT 'recharge_order' AS table_name, o.id, coalesce(r.new_user_account, o.user_account) AS account
+FROM recharge_order o LEFT JOIN r ON lower(o.user_account) = r.lk WHERE o.tenant = 'source'
+UNION ALL
+SELECT 'commission_settlement', s.id, coalesce(r.new_user_account, s.member_account)
+FROM commission_settlement s LEFT JOIN r ON lower(s.member_account) = r.lk WHERE s.tenant = 'source'
+"""
+
+ASSIGN_LEVEL_SQL = """
+SELECT user_id, (SELECT member_level_id FROM member_level
+                 WHERE tenant = 'target' AND lower(member_level_name) = 'newcomer') AS user_level_id
+FROM member_user WHERE tenant = 'source'
+"""
+
+MISSING_LEVEL_NAMES_SQL = """
+SELECT member_level_id, member_level_name FROM member_level s
+WHERE tenant = 'source' AND NOT EXISTS (
+  SELECT 1 FROM member_level t WHERE t.tenant = 'target' AND lower(t.member_level_name) = lower(s.member_level_name))
+"""
+
+REMAP_LEVELS_SQL = f"""
+WITH {_LEVEL_MAP_CTE}
+SELECT u.user_id, coalesce(lv.tgt, u.user_level_id) AS user_level_id
+FROM member_user u LEFT JOIN lv ON u.user_level_id = lv.src WHERE u.tenant = 'source'
+"""
+
+_MEMBER_COLUMNS = ("user_id, parent_id, user_account, user_system_id, proxy_link_code, user_level_id, bundle_version_id, "
+                   "datasource_key, tag_list, register_ip, telephone, creation_time, last_updated_time")
+
+MERGED_MEMBERS_SQL = f"""
+WITH {_OFFSET_CTE}, {_RENAME_MAP_CTES}, {_LEVEL_MAP_CTE},
+r AS (SELECT lower(old_user_account) AS lk, new_user_account FROM map WHERE new_user_account IS NOT NULL)
+SELECT {_MEMBER_COLUMNS} FROM member_user WHERE tenant = 'target'
+UNION ALL
+SELECT u.user_id + k.k, u.parent_id + k.k, coalesce(r.new_user_account, u.user_account),
+       CASE WHEN r.new_user_account IS NOT NULL
+            THEN replace(u.user_system_id, '-' || u.user_account, '-' || r.new_user_account) ELSE u.user_system_id END,
+       {_shift_path_sql("u.proxy_link_code")},
+       coalesce(lv.tgt, u.user_level_id), u.bundle_version_id, 'merged', u.tag_list, u.register_ip, u.telephone,
+       u.creation_time,
+       CASE WHEN r.new_user_account IS NOT NULL THEN TIMESTAMP '2027-01-01 00:00:00' ELSE u.last_updated_time END
+FROM member_user u CROSS JOIN k LEFT JOIN r ON lower(u.user_account) = r.lk LEFT JOIN lv ON u.user_level_id = lv.src
+WHERE u.tenant = 'source'
+"""
+
+MERGED_SETTLEMENTS_SQL = f"""
+WITH {_OFFSET_CTE}, {_RENAME_MAP_CTES},
+r AS (SELECT lower(old_user_account) AS lk, new_user_account FROM map WHERE new_user_account IS NOT NULL)
+SELECT id, member_id, parent_id, member_account, proxy_link_code, all_commission, settle_date, creation_time
+FROM commission_settlement WHERE tenant = 'target'
+UNION ALL
+SELECT coalesce((SELECT min(id) FROM commission_settlement WHERE tenant = 'target'), 1000000)
+         - row_number() OVER (ORDER BY s.id),
+       s.member_id + k.k, s.parent_id + k.k, coalesce(r.new_user_account, s.member_account),
+       {_shift_path_sql("s.proxy_link_code")}, s.all_commission, s.settle_date, s.creation_time
+FROM commission_settlement s CROSS JOIN k LEFT JOIN r ON lower(s.member_account) = r.lk
+WHERE s.tenant = 'source'
+"""
+
+MERGED_ORDERS_SQL = f"""
+WITH {_OFFSET_CTE}, {_RENAME_MAP_CTES},
+r AS (SELECT lower(old_user_account) AS lk, new_user_account FROM map WHERE new_user_account IS NOT NULL),
+o AS (SELECT * FROM recharge_order WHERE strftime(creation_time, '%Y%m') IN ('202610', '202611', '202612'))
+SELECT id, order_code, user_id, user_account, amount, pay_channel, status, remark, creation_time, last_updated_time
+FROM o WHERE tenant = 'target'
+UNION ALL
+SELECT (SELECT max(id) FROM o WHERE tenant = 'target') + row_number() OVER (ORDER BY s.id),
+       replace(s.order_code, '-' || CAST(s.user_id AS VARCHAR), '-' || CAST(s.user_id + k.k AS VARCHAR)),
+       s.user_id + k.k, coalesce(r.new_user_account, s.user_account), s.amount, s.pay_channel, s.status, s.remark,
+       s.creation_time, s.last_updated_time
+FROM o s CROSS JOIN k LEFT JOIN r ON lower(s.user_account) = r.lk
+WHERE s.tenant = 'source'
+"""
+
+_RM = ("ios_download_count", "an_download_count", "ios_member_count", "an_member_count", "h5_member_count")
+
+
+def _each(expr: str) -> str:
+    return ", ".join(expr.format(m=m) for m in _RM)
+
+
+MERGED_REPORT_SQL = f"""
+WITH t0 AS (SELECT * EXCLUDE (tenant) FROM download_report WHERE tenant = 'target'),
+s AS (SELECT * EXCLUDE (tenant) FROM download_report WHERE tenant = 'source'),
+cg AS (SELECT bundle_version_id, report_date, count(*) AS n, min(id) AS id,
+              {_each("CAST(sum(coalesce({m}, 0)) AS BIGINT) AS s_{m}")}
+       FROM t0 WHERE bundle_version_id IS NOT NULL AND report_date IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT t0.id, t0.bundle_version_id, t0.report_date,
+             {_each("CASE WHEN cg.n > 1 THEN cg.s_{m} ELSE t0.{m} END AS {m}")}, t0.creation_time
+      FROM t0 JOIN cg ON t0.id = cg.id AND t0.bundle_version_id = cg.bundle_version_id AND t0.report_date = cg.report_date
+      UNION ALL
+      SELECT * FROM t0 WHERE bundle_version_id IS NULL OR report_date IS NULL),
+g AS (SELECT bundle_version_id, report_date, min(id) AS min_id,
+             {_each("CASE WHEN count({m}) = count(*) THEN CAST(sum({m}) AS BIGINT) END AS s_{m}")}
+      FROM s WHERE bundle_version_id IS NOT NULL AND report_date IS NOT NULL GROUP BY 1, 2),
+ins AS (SELECT s.id AS src_id, s.bundle_version_id, s.report_date, {_each("g.s_{m} AS {m}")}, s.creation_time
+        FROM g JOIN s ON s.id = g.min_id
+        WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.bundle_version_id = g.bundle_version_id AND t.report_date = g.report_date)
+        UNION ALL
+        SELECT s.id, s.bundle_version_id, s.report_date, {_each("s.{m}")}, s.creation_time
+        FROM s WHERE s.bundle_version_id IS NULL OR s.report_date IS NULL)
+SELECT t.id, t.bundle_version_id, t.report_date,
+       {_each("CASE WHEN g.min_id IS NOT NULL THEN t.{m} + g.s_{m} ELSE t.{m} END AS {m}")}, t.creation_time
+FROM t LEFT JOIN g ON t.bundle_version_id = g.bundle_version_id AND t.report_date = g.report_date
+UNION ALL
+SELECT (SELECT max(id) FROM t0) + row_number() OVER (ORDER BY src_id), bundle_version_id, report_date,
+       {_each("{m}")}, creation_time
+FROM ins
+"""

@@ -25,7 +25,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,8 +228,8 @@ class MergeState:
         return self.spark.read.parquet(self.table_folder(name))
 
     def log(self, info: dict) -> None:
-        row = {"logged": datetime.utcnow().isoformat(), **{k: info.get(k) for k in sorted(info)}}
-        fs.write_text(self.spark, f"{self.folder}/merge_log/{info.get('table', 'entry')}-{datetime.utcnow():%Y%m%d%H%M%S%f}.json",
+        row = {"logged": datetime.now(timezone.utc).isoformat(), **{k: info.get(k) for k in sorted(info)}}
+        fs.write_text(self.spark, f"{self.folder}/merge_log/{info.get('table', 'entry')}-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}.json",
                       json.dumps(row, default=str))
 
 

@@ -146,7 +146,7 @@ def archive_then_delete(table: LiveTable, archive_path: str, state: PolicyState,
     report = archive_mismatches(table.rows(), archive, cutoff)
     report.write.mode("overwrite").parquet(f"{state.folder}/not_deleted")
     status = state.write(del_status=0, copied=False, deleted_rows=status.get("deleted_rows", 0) + deleted,
-                         finished=datetime.utcnow().isoformat())
+                         finished=datetime.now(timezone.utc).isoformat())
     return {"archived_rows": archived, "deleted_rows": deleted}
 
 
@@ -309,7 +309,7 @@ def run_policies(spark: SparkSession, root: str, as_of: datetime = AS_OF, work:
             deleted = tables[src].remove_rows(lambda df, pr=predicate: pr, predicate, f"{work}/policy-{pid}/staging-{uuid.uuid4().hex[:8]}")
             archived = 0
             state.write(deleted_rows=deleted)
-        state.write(cutoff_ms=cutoff, start_time=datetime.utcnow().isoformat(), end_time=datetime.utcnow().isoformat())
+        state.write(cutoff_ms=cutoff, start_time=datetime.now(timezone.utc).isoformat(), end_time=datetime.now(timezone.utc).isoformat())
         results.append((pid, "done", cutoff, archived, deleted))
     return results
 
@@ -317,3 +317,76 @@ def run_policies(spark: SparkSession, root: str, as_of: datetime = AS_OF, work:
 def run_retention_policies(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """One outcome per retention policy: disabled, unfinished, missing or done with its counts."""
     return spark.createDataFrame(run_policies(spark, root, as_of), RESULT_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+_EVENT_COLS = "event_id, match_id, event_time, event_code, team_side, payload, creation_time"
+_PURGE_CUTOFF = cutoff_millis(AS_OF, PURGE_DAYS)      # 2026-12-02 00:00 UTC
+_ARCHIVE_CUTOFF = cutoff_millis(AS_OF, ARCHIVE_DAYS)  # 2026-11-02 00:00 UTC
+
+PURGED_EVENTS_SQL = f"SELECT * FROM match_event WHERE event_time IS NULL OR event_time >= {_PURGE_CUTOFF}"
+
+ARCHIVE_MISMATCH_SQL = f"""
+SELECT DISTINCT l.event_id FROM match_event l JOIN match_event_archive a ON a.event_id = l.event_id
+WHERE l.event_time < {_ARCHIVE_CUTOFF}
+  AND NOT (l.match_id IS NOT DISTINCT FROM a.match_id AND l.event_time IS NOT DISTINCT FROM a.event_time
+           AND l.event_code IS NOT DISTINCT FROM a.event_code AND l.team_side IS NOT DISTINCT FROM a.team_side
+           AND l.payload IS NOT DISTINCT FROM a.payload AND l.creation_time IS NOT DISTINCT FROM a.creation_time)
+"""
+
+_NEW_ARCHIVE_ROWS = f"""
+SELECT DISTINCT ON (event_id) {_EVENT_COLS}, TIMESTAMP '2027-01-01 08:00:00' AS archived_time
+FROM match_event WHERE event_time < {_ARCHIVE_CUTOFF}
+  AND event_id NOT IN (SELECT event_id FROM match_event_archive)
+"""
+
+INSERT_IGNORE_ARCHIVE_SQL = f"SELECT * FROM match_event_archive UNION ALL {_NEW_ARCHIVE_ROWS}"
+
+ARCHIVED_EVENTS_SQL = f"""
+WITH arch AS (SELECT * FROM match_event_archive UNION ALL {_NEW_ARCHIVE_ROWS}),
+live AS (SELECT l.* FROM match_event l
+         WHERE NOT (coalesce(l.event_time < {_ARCHIVE_CUTOFF}, false) AND EXISTS (
+           SELECT 1 FROM arch a WHERE a.event_id = l.event_id
+             AND l.match_id IS NOT DISTINCT FROM a.match_id AND l.event_time IS NOT DISTINCT FROM a.event_time
+             AND l.event_code IS NOT DISTINCT FROM a.event_code AND l.team_side IS NOT DISTINCT FROM a.team_side
+             AND l.payload IS NOT DISTINCT FROM a.payload AND l.creation_time IS NOT DISTINCT FROM a.creation_time)))
+SELECT 'live' AS place, {_EVENT_COLS}, CAST(NULL AS TIMESTAMP) AS archived_time FROM live
+UNION ALL
+SELECT 'archive', {_EVENT_COLS}, archived_time FROM arch
+"""
+
+PREVIEW_PURGE_SQL = f"""
+WITH s AS (SELECT event_time FROM match_event WHERE event_time < {_PURGE_CUTOFF}),
+b AS (SELECT min(event_time) AS lo, max(event_time) AS hi FROM s),
+r AS (SELECT b.lo + t.i * {PREVIEW_WIDTH} AS range_start FROM b, range(0, (b.hi - b.lo) // {PREVIEW_WIDTH} + 1) t(i)
+      WHERE b.lo IS NOT NULL),
+c AS (SELECT (event_time - (SELECT lo FROM b)) // {PREVIEW_WIDTH} AS i, count(*) AS n FROM s GROUP BY 1)
+SELECT r.range_start, r.range_start + {PREVIEW_WIDTH - 1} AS range_end, coalesce(c.n, 0) AS rows
+FROM r LEFT JOIN c ON c.i = (r.range_start - (SELECT lo FROM b)) // {PREVIEW_WIDTH}
+"""
+
+CHANGE_SCOPE_SQL = """
+WITH b AS (SELECT min(event_id) AS lo, max(event_id) AS hi FROM match_event WHERE match_id = 7 AND event_code = 'suspend')
+SELECT e.* FROM match_event e, b WHERE e.event_id BETWEEN b.lo AND b.hi
+"""
+
+SUSPENDED_MATCH_EVENTS_SQL = """
+SELECT * FROM match_event WHERE match_id IN (SELECT match_id FROM match_event WHERE event_code = 'suspend')
+"""
+
+_STALE_PENDING = "status = 0 AND creation_time < TIMESTAMP '2026-12-01 00:00:00'"
+
+UPDATED_ORDERS_SQL = f"""
+SELECT tenant, id, order_code, user_id, user_account, amount, pay_channel,
+       CASE WHEN {_STALE_PENDING} THEN CAST(2 AS TINYINT) ELSE status END AS status,
+       CASE WHEN {_STALE_PENDING} THEN 'expired unpaid' ELSE remark END AS remark,
+       creation_time,
+       CASE WHEN {_STALE_PENDING} THEN TIMESTAMP '2027-01-01 00:00:00' ELSE last_updated_time END AS last_updated_time
+FROM recharge_order
+"""
+
+KEPT_ORDERS_SQL = """
+SELECT * FROM recharge_order WHERE NOT coalesce(status = 2 AND creation_time < TIMESTAMP '2026-01-01 00:00:00', false)
+"""

@@ -13,7 +13,7 @@ def stream_recharge_orders_to_periods(spark: SparkSession, root: str) -> DataFra
     """Recharge orders ingested as a stream into monthly partitions, each (tenant, id) once."""
     work = run_folder(spark, "stream-orders")
     jobs.ingest_orders_to_periods(spark, table_path(root, "recharge_order"), f"{work}/sink", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/sink")
+    return jobs.read_period_sink(spark, f"{work}/sink")
 
 
 def stream_match_event_dedupe(spark: SparkSession, root: str) -> DataFrame:
@@ -28,3 +28,10 @@ def stream_ticket_minutes(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "stream-tickets")
     jobs.ticket_minutes(spark, table_path(root, "ticket_raw"), f"{work}/sink", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/sink")
+
+
+# Reference SQL (DuckDB, tables as views under their names): what each stream leaves in its sink.
+
+STREAMED_ORDERS_SQL = "SELECT DISTINCT ON (tenant, id) *, strftime(creation_time, '%Y%m') AS period FROM recharge_order"
+
+STREAMED_EVENTS_SQL = "SELECT DISTINCT ON (event_id) * FROM match_event"

@@ -104,3 +104,40 @@ def relocate_tables(spark: SparkSession, root: str) -> DataFrame:
 def storage_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, files, size and waste per table, worst first."""
     return layout.storage_report(spark, {name: table_path(root, name) for name in REPORTED_TABLES})
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+RECENT_PERIODS_SQL = """
+SELECT *, strftime(creation_time, '%Y%m') AS period FROM recharge_order
+WHERE creation_time >= TIMESTAMP '2026-10-01 00:00:00' AND creation_time < TIMESTAMP '2027-01-01 00:00:00'
+"""
+
+PERIOD_TOTALS_SQL = """
+SELECT strftime(creation_time, '%Y%m') AS period, count(*) AS rows, CAST(sum(amount) AS DECIMAL(38, 2)) AS amount_sum
+FROM recharge_order GROUP BY 1
+"""
+
+APPENDED_ARCHIVE_SQL = """
+SELECT * FROM match_event_archive
+UNION ALL
+SELECT *, CAST(NULL AS TIMESTAMP) AS archived_time FROM match_event
+"""
+
+ORDERS_WITH_RISK_FLAG_SQL = """
+SELECT tenant, id, order_code, user_id, user_account, amount, pay_channel, status, CAST(0 AS TINYINT) AS risk_flag,
+       remark, creation_time, last_updated_time FROM recharge_order
+"""
+
+ORDERS_WITHOUT_REMARK_SQL = "SELECT * EXCLUDE (remark) FROM recharge_order"
+
+EVENT_ROWS_SQL = "SELECT * FROM match_event"
+
+EXPORT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, count(*) AS rows_read_back FROM {t}" for t in EXPORTED_TABLES
+)
+
+RELOCATION_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, true AS verified FROM {t}" for t in RELOCATED_TABLES
+)

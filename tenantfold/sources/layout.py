@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
 def create_managed(df: DataFrame, table_root: str, info: dict | None = None) -> str:
     """Write ``df`` as the first version of a managed table; returns the version folder."""
     version = write_version(df, table_root)
-    publish(df.sparkSession, table_root, version, dict(info or {}, created=datetime.utcnow().isoformat()))
+    publish(df.sparkSession, table_root, version, dict(info or {}, created=datetime.now(timezone.utc).isoformat()))
     return version
 
 
@@ -114,7 +114,7 @@ def compact_table(spark: SparkSession, table_root: str, min_waste_mb: float = 10
     only after the new copy is verified.
     """
     before = storage_figures(spark, table_root, target_file_bytes)
-    log = {"checked": datetime.utcnow().isoformat(), "before": before, "min_waste_mb": min_waste_mb}
+    log = {"checked": datetime.now(timezone.utc).isoformat(), "before": before, "min_waste_mb": min_waste_mb}
     if before["waste_bytes"] <= min_waste_mb * MB:
         fs.write_text(spark, f"{table_root}/_COMPACTION_LOG.json", json.dumps(dict(log, rewritten=False)))
         return Rewrite(False, before, before, None)
@@ -187,7 +187,7 @@ def relocate_tables(spark: SparkSession, tables: dict[str, str], new_root: str)
         a, b = fingerprint(old), fingerprint(spark.read.parquet(new_path))
         verified = a == b
         if verified:
-            retired[name] = {"old": old_path, "new": new_path, "retired": datetime.utcnow().isoformat()}
+            retired[name] = {"old": old_path, "new": new_path, "retired": datetime.now(timezone.utc).isoformat()}
         rows.append((name, a[0], verified))
     fs.write_text(spark, f"{new_root.rstrip('/')}/_RELOCATED.json", json.dumps(retired, sort_keys=True))
     return spark.createDataFrame(rows, "table_name string, rows bigint, verified boolean")

@@ -62,6 +62,12 @@ def ingest_orders_to_periods(spark: SparkSession, source_path: str, sink: str, c
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
 
+def read_period_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """Rows of a period-partitioned sink with ``period`` kept as text (yyyyMM), not inferred as a number."""
+    return spark.read.option("recursiveFileLookup", "false").parquet(sink).withColumn(
+        PERIOD_COL, F.col(PERIOD_COL).cast("string"))
+
+
 def dedupe_events(spark: SparkSession, source_path: str, sink: str, checkpoint: str,
                   lateness: str = EVENT_LATENESS, max_files_per_trigger: int | None = None) -> None:
     """Stream the event feed into ``sink`` with each event_id once."""
