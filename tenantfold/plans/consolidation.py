@@ -356,7 +356,8 @@ def merged_segment_summary(spark: SparkSession, root: str) -> DataFrame:
     offset = state.offset(members)
     rename_map = state.rename_map(members, read_table(spark, root, "rename_override"))
     merged_members = M.fold_members(members, levels, rename_map, offset, with_flags=True)
-    merged_orders = M.fold_orders(read_table(spark, root, "recharge_order"), rename_map, offset, months=None)
+    merged_orders = M.fold_orders(read_table(spark, root, "recharge_order"), rename_map, offset, months=None,
+                                  renumber=False)
     per_member = merged_orders.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.when(F.col("status") == 1, F.col("amount"))).alias("revenue"),

@@ -30,7 +30,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantfold.catalog import SOURCE, TARGET, read_table, table_path, tenant_rows
+from tenantfold.catalog import SOURCE, TARGET, ntz, read_table, table_path, tenant_rows
 from tenantfold.functions.keys import shift_embedded_id
 from tenantfold.operators.dedupe import additive_upsert, collapse_duplicates, duplicate_groups
 from tenantfold.operators.dimensions import missing_dimension_values, remap_dimension
@@ -40,7 +40,7 @@ from tenantfold.operators.keys import key_offset, shift_keys, shift_paths
 from tenantfold.operators.names import audit_renames, build_rename_map, propagate_renames, rename_members
 from tenantfold.operators.schema import columns_fit
 from tenantfold.plans.specs import SPECS, TableSpec, logical_name
-from tenantfold.runtime import run_folder
+from tenantfold.runtime import cut_lineage, run_folder
 from tenantfold.sources import fs
 from tenantfold.sources.store import is_complete, mark_complete, read_marker
 
@@ -117,25 +117,40 @@ def fold_settlements(settlements: DataFrame, rename_map: DataFrame, offset: int)
     return target.unionByName(src.select(*target.columns))
 
 
-def orders_in_months(orders: DataFrame, months: tuple[str, ...] | None) -> DataFrame:
+def month_bounds(period: str) -> tuple[str, str]:
+    """First instant of a yyyyMM month and of the next one, as zone-free timestamp text."""
+    y, m = int(period[:4]), int(period[4:])
+    ny, nm = (y, m + 1) if m < 12 else (y + 1, 1)
+    return f"{y:04d}-{m:02d}-01 00:00:00", f"{ny:04d}-{nm:02d}-01 00:00:00"
+
+
+def orders_in_months(orders: DataFrame, months: tuple[str, ...] | None, time_col: str = "creation_time") -> DataFrame:
+    """Rows whose ``time_col`` falls in one of the yyyyMM months, as range predicates Parquet can skip on."""
     if months is None:
         return orders
-    return orders.filter(F.date_format("creation_time", "yyyyMM").isin(list(months)))
+    cond = F.lit(False)
+    for period in months:
+        lo, hi = month_bounds(period)
+        cond = cond | ((F.col(time_col) >= ntz(lo)) & (F.col(time_col) < ntz(hi)))
+    return orders.filter(cond)
 
 
 def fold_orders(orders: DataFrame, rename_map: DataFrame, offset: int,
-                months: tuple[str, ...] | None = RECENT_MONTHS, with_origin: bool = False) -> DataFrame:
+                months: tuple[str, ...] | None = RECENT_MONTHS, with_origin: bool = False,
+                renumber: bool = True) -> DataFrame:
     """Target orders of the months unchanged plus source ones re-keyed, renamed and renumbered.
 
     Source rows of all the months are numbered together above the target's largest ID
-    in those months, ascending with their original ID.
+    in those months, ascending with their original ID. ``renumber=False`` keeps the
+    source IDs, for reports that never look at them.
     """
     spec = SPECS["recharge_order"]
     scoped = orders_in_months(orders, months)
     target = tenant_rows(scoped, TARGET)
-    source = rekey_rows(tenant_rows(scoped, SOURCE), spec, offset, rename_map)
-    max_id = target.agg(F.max("id")).first()[0]
-    src = assign_ids_above(source, max_id, "id", ["id"]).drop("old_id")
+    src = rekey_rows(tenant_rows(scoped, SOURCE), spec, offset, rename_map)
+    if renumber:
+        max_id = target.agg(F.max("id")).first()[0]
+        src = assign_ids_above(src, max_id, "id", ["id"]).drop("old_id")
     if with_origin:
         target = target.withColumn("origin", F.lit(TARGET))
         src = src.withColumn("origin", F.lit(SOURCE))
@@ -236,22 +251,40 @@ class MergeState:
 # ---------------------------------------------------------------- the dataset merge
 
 
-@dataclass
 class Inputs:
-    spark: SparkSession
-    root: str
+    """The dataset folder of one run: tables, existence and per-(tenant, month) row counts, each looked up once."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._tables: dict[str, DataFrame] = {}
+        self._exists: dict[str, bool] = {}
+        self._counts: dict[str, dict] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
 
     def has(self, name: str) -> bool:
-        return fs.exists(self.spark, table_path(self.root, name))
+        if name not in self._exists:
+            self._exists[name] = fs.exists(self.spark, table_path(self.root, name))
+        return self._exists[name]
+
+    def rows(self, name: str, tenant: str, period: str | None, period_col: str = "creation_time") -> int:
+        """Rows of one tenant (of one yyyyMM period if given); one grouped count per table, reused."""
+        if name not in self._counts:
+            grouped = self.table(name).groupBy("tenant", F.date_format(period_col, "yyyyMM").alias("p")).count()
+            self._counts[name] = {(r["tenant"], r["p"]): int(r["count"]) for r in grouped.collect()}
+        counts = self._counts[name]
+        if period is None:
+            return sum(n for (t, _), n in counts.items() if t == tenant)
+        return counts.get((tenant, period), 0)
 
 
 def _rows_of(df: DataFrame, tenant: str, period: str | None, period_col: str | None) -> DataFrame:
     rows = tenant_rows(df, tenant)
     if period is not None and period_col is not None:
-        rows = rows.filter(F.date_format(period_col, "yyyyMM") == period)
+        rows = orders_in_months(rows, (period,), period_col)
     return rows
 
 
@@ -265,15 +298,11 @@ def check_staged(inputs: Inputs, manifest: list) -> list[dict]:
         source_rows = target_rows = None
         fits = False
         if staged:
-            src_df, tgt_df = inputs.table(src_name), inputs.table(tgt_name)
-            col = "creation_time"
-            src_rows = _rows_of(src_df, SOURCE, src_period, col)
-            tgt_rows = _rows_of(tgt_df, TARGET, tgt_period, col)
-            counts = (src_rows.select(F.lit(1).alias("s"), F.lit(None).cast("int").alias("t"))
-                      .unionByName(tgt_rows.select(F.lit(None).cast("int").alias("s"), F.lit(1).alias("t")))
-                      .agg(F.count("s"), F.count("t")).first())
-            source_rows, target_rows = int(counts[0]), int(counts[1])
-            fits = columns_fit(src_rows.schema, tgt_rows.schema, strict=True)
+            source_rows = inputs.rows(src_name, SOURCE, src_period)
+            target_rows = inputs.rows(tgt_name, TARGET, tgt_period)
+            src_schema = tenant_rows(inputs.table(src_name), SOURCE).schema
+            tgt_schema = tenant_rows(inputs.table(tgt_name), TARGET).schema
+            fits = columns_fit(src_schema, tgt_schema, strict=True)
         out.append(dict(fid=m["fid"], source_table=m["source_table"], target_table=m["target_table"],
                         staged=staged, source_rows=source_rows, target_rows=target_rows,
                         ok=bool(staged and (source_rows or 0) > 0 and fits)))
@@ -312,6 +341,7 @@ def merge_dataset(spark: SparkSession, root: str, state_folder: str,
         return (0 if logical_name(m["target_table"])[0] == "member_user" else 1, m["fid"])
 
     outcomes = []
+    order_family = None
     order_months = tuple(sorted(p for p in (logical_name(m["target_table"])[1] for m in pending
                                             if logical_name(m["target_table"])[0] == "recharge_order") if p))
     for m in sorted(pending, key=member_first):
@@ -339,8 +369,10 @@ def merge_dataset(spark: SparkSession, root: str, state_folder: str,
             merged = fold_settlements(df, rename_map, offset)
             expected = tgt_rows + src_rows
         elif name == "recharge_order" and mode == MODE_REKEY:
-            merged = orders_in_months(fold_orders(df, rename_map, offset, months=order_months or None),
-                                      (period,) if period else None)
+            if order_family is None:
+                # the months are numbered together once; each month's table is a slice of that result
+                order_family = cut_lineage(fold_orders(df, rename_map, offset, months=order_months or None))
+            merged = orders_in_months(order_family, (period,) if period else None)
             expected = tgt_rows + src_rows
         elif name == "download_report" and mode == MODE_ADDITIVE:
             rm = fold_report(df)
