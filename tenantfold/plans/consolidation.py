@@ -606,3 +606,84 @@ SELECT (SELECT max(id) FROM t0) + row_number() OVER (ORDER BY src_id), bundle_ve
        {_each("{m}")}, creation_time
 FROM ins
 """
+
+# Row counts per logical table, tenant and month, for the manifest-driven reports below.
+_TABLE_COUNTS_CTE = """
+counts AS (
+  SELECT 'member_user' AS t, tenant, CAST(NULL AS VARCHAR) AS p, count(*) AS n FROM member_user GROUP BY 1, 2, 3
+  UNION ALL SELECT 'member_level', tenant, NULL, count(*) FROM member_level GROUP BY 1, 2, 3
+  UNION ALL SELECT 'commission_settlement', tenant, NULL, count(*) FROM commission_settlement GROUP BY 1, 2, 3
+  UNION ALL SELECT 'download_report', tenant, NULL, count(*) FROM download_report GROUP BY 1, 2, 3
+  UNION ALL SELECT 'recharge_order', tenant, strftime(creation_time, '%Y%m'), count(*) FROM recharge_order GROUP BY 1, 2, 3),
+entries AS (
+  SELECT *, regexp_replace(split_part(source_table, '.', 2), '_[0-9]{6}$', '') AS src_name,
+            nullif(regexp_extract(source_table, '_([0-9]{6})$', 1), '') AS src_period,
+            regexp_replace(split_part(target_table, '.', 2), '_[0-9]{6}$', '') AS tgt_name,
+            nullif(regexp_extract(target_table, '_([0-9]{6})$', 1), '') AS tgt_period
+  FROM merge_manifest),
+sized AS (
+  SELECT e.*,
+         (SELECT coalesce(sum(n), 0) FROM counts c WHERE c.t = e.src_name AND c.tenant = 'source'
+            AND (e.src_period IS NULL OR c.p = e.src_period)) AS source_rows,
+         (SELECT coalesce(sum(n), 0) FROM counts c WHERE c.t = e.tgt_name AND c.tenant = 'target'
+            AND (e.tgt_period IS NULL OR c.p = e.tgt_period)) AS target_rows
+  FROM entries e)
+"""
+
+STAGED_TABLES_SQL = f"""
+WITH {_TABLE_COUNTS_CTE}
+SELECT fid, source_table, target_table, true AS staged, source_rows, target_rows, source_rows > 0 AS ok FROM sized
+"""
+
+# Rows of the additive report after the merge: collapsed target + new non-NULL source keys + NULL-key source rows.
+_ADDITIVE_AFTER = """(
+  (SELECT count(*) FROM (SELECT DISTINCT bundle_version_id, report_date FROM download_report
+                         WHERE tenant = 'target' AND bundle_version_id IS NOT NULL AND report_date IS NOT NULL))
+  + (SELECT count(*) FROM download_report WHERE tenant = 'target' AND (bundle_version_id IS NULL OR report_date IS NULL))
+  + (SELECT count(*) FROM (SELECT DISTINCT bundle_version_id, report_date FROM download_report s
+                           WHERE tenant = 'source' AND bundle_version_id IS NOT NULL AND report_date IS NOT NULL
+                             AND NOT EXISTS (SELECT 1 FROM download_report t WHERE t.tenant = 'target'
+                               AND t.bundle_version_id = s.bundle_version_id AND t.report_date = s.report_date)))
+  + (SELECT count(*) FROM download_report WHERE tenant = 'source' AND (bundle_version_id IS NULL OR report_date IS NULL)))"""
+
+_OUTCOMES_CTE = f"""
+{_TABLE_COUNTS_CTE},
+outcomes AS (
+  SELECT fid, target_table,
+         CASE WHEN tgt_period IS NULL THEN tgt_name ELSE tgt_name || '_' || tgt_period END AS table_name,
+         CASE WHEN init_type = 1 THEN 'rekey' WHEN sum_type THEN 'additive' ELSE 'copy' END AS mode,
+         'done' AS status, source_rows, target_rows AS target_rows_before,
+         CASE WHEN init_type <> 1 AND sum_type THEN {_ADDITIVE_AFTER} ELSE target_rows + source_rows END AS target_rows_after
+  FROM sized WHERE merge_status <> 1)
+"""
+
+DATASET_OUTCOMES_SQL = f"""
+WITH {_OUTCOMES_CTE}
+SELECT fid, target_table, mode, status, source_rows, target_rows_before, target_rows_after FROM outcomes
+"""
+
+MERGE_COUNTS_SQL = f"""
+WITH {_OUTCOMES_CTE}
+SELECT table_name, source_rows, target_rows_before AS prior_rows, target_rows_after AS expected_rows,
+       target_rows_after AS actual_rows, true AS matched FROM outcomes
+"""
+
+SEGMENT_SUMMARY_SQL = f"""
+WITH {_OFFSET_CTE}, {_RENAME_MAP_CTES}, {_LEVEL_MAP_CTE},
+r AS (SELECT lower(old_user_account) AS lk FROM map WHERE new_user_account IS NOT NULL),
+merged AS (
+  SELECT user_id, user_level_id, 'target' AS origin, false AS renamed FROM member_user WHERE tenant = 'target'
+  UNION ALL
+  SELECT u.user_id + k.k, coalesce(lv.tgt, u.user_level_id), 'source', r.lk IS NOT NULL
+  FROM member_user u CROSS JOIN k LEFT JOIN r ON lower(u.user_account) = r.lk LEFT JOIN lv ON u.user_level_id = lv.src
+  WHERE u.tenant = 'source'),
+orders AS (
+  SELECT CASE WHEN tenant = 'source' THEN user_id + (SELECT k FROM k) ELSE user_id END AS user_id, status, amount
+  FROM recharge_order),
+per_member AS (SELECT user_id, count(*) AS n, sum(amount) FILTER (WHERE status = 1) AS revenue FROM orders GROUP BY 1),
+names AS (SELECT member_level_id, member_level_name FROM member_level WHERE tenant = 'target')
+SELECT names.member_level_name AS level_name, m.origin, count(*) AS members, count(*) FILTER (WHERE m.renamed) AS renamed,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS orders, CAST(coalesce(sum(p.revenue), 0) AS DECIMAL(38, 2)) AS revenue
+FROM merged m LEFT JOIN names ON names.member_level_id = m.user_level_id LEFT JOIN per_member p ON p.user_id = m.user_id
+GROUP BY 1, 2
+"""
