@@ -109,21 +109,37 @@ def copy_to_archive(live: DataFrame, archive_path: str, spark: SparkSession, cut
     return n
 
 
-def delete_archived(table: LiveTable, archive: DataFrame, cutoff: int, staging: str,
-                    key: str = "event_id", time_col: str = "event_time", columns=EVENT_COLUMNS) -> int:
-    """Remove expired live rows the archive holds identically; returns rows removed."""
+def identical_in_archive(archive: DataFrame, cutoff: int, key: str = "event_id", time_col: str = "event_time",
+                        columns=EVENT_COLUMNS) -> Callable[[DataFrame], DataFrame]:
+    """A flag for :meth:`LiveTable.remove`: expired rows whose archive copy (same key) is equal in every column."""
     arch = archive.select(*[F.col(c).alias(f"_a_{c}") for c in columns]).withColumn("_hit", F.lit(True))
-    live = table.read()
-    cond = F.col(key) == F.col(f"_a_{key}")
-    for c in columns:
-        if c != key:
-            cond = cond & F.col(c).eqNullSafe(F.col(f"_a_{c}"))
-    # only expired rows can go, so only they are probed against the archive
-    expired_rows = live.filter(expired(time_col, cutoff))
-    hits = expired_rows.join(arch, cond, "left_semi").withColumn("_doomed", F.lit(True))
-    rest = live.filter(~F.coalesce(expired(time_col, cutoff), F.lit(False))).withColumn("_doomed", F.lit(False))
-    misses = expired_rows.join(arch, cond, "left_anti").withColumn("_doomed", F.lit(False))
-    return table.remove_flagged(hits.unionByName(misses).unionByName(rest), staging)
+
+    def flag(df: DataFrame) -> DataFrame:
+        cond = F.col(key) == F.col(f"_a_{key}")
+        for c in columns:
+            if c != key:
+                cond = cond & F.col(c).eqNullSafe(F.col(f"_a_{c}"))
+        # the archive holds each key once, so the left join never multiplies live rows
+        joined = df.join(arch, cond, "left")
+        return joined.withColumn("_doomed", expired(time_col, cutoff) & F.col("_hit").isNotNull()).drop(
+            *[f"_a_{c}" for c in columns], "_hit")
+
+    return flag
+
+
+def expired_flag(cutoff: int, time_col: str = "event_time") -> Callable[[DataFrame], DataFrame]:
+    """A flag for :meth:`LiveTable.remove`: rows whose key is below the cutoff."""
+    return lambda df: df.withColumn("_doomed", expired(time_col, cutoff))
+
+
+def before_day(cutoff: int, partition_col: str = "event_day") -> Column:
+    """Partition predicate: days that can hold event times below the cutoff."""
+    return F.col(partition_col) <= utc_day_of_millis(F.lit(cutoff))
+
+
+def delete_archived(table: LiveTable, archive: DataFrame, cutoff: int, staging: str) -> int:
+    """Remove expired live rows the archive holds identically; returns rows removed."""
+    return table.remove(identical_in_archive(archive, cutoff), before_day(cutoff, table.partition_col), staging)
 
 
 def archive_then_delete(table: LiveTable, archive_path: str, state: PolicyState, cutoff: int, as_of: datetime,
@@ -174,9 +190,7 @@ def purge_expired_events(spark: SparkSession, root: str, as_of: datetime = AS_OF
     live = LiveTable.stage(read_table(spark, root, "match_event"), f"{work}/match_event", "event_day",
                            utc_day_of_millis("event_time"))
     cutoff = cutoff_millis(as_of, days)
-    deleted = live.remove_rows(lambda df: expired("event_time", cutoff),
-                               F.col("event_day") < F.date_from_unix_date(F.lit(cutoff // 86_400_000 + 1)),
-                               f"{work}/staging")
+    deleted = live.remove(expired_flag(cutoff), before_day(cutoff), f"{work}/staging")
     PolicyState(spark, f"{work}/policy").write(deleted_rows=deleted, cutoff_ms=cutoff)
     return live.rows()
 
@@ -306,7 +320,8 @@ def run_policies(spark: SparkSession, root: str, as_of: datetime = AS_OF, work:
                                       f"{work}/policy-{pid}")
             archived, deleted = out["archived_rows"], out["deleted_rows"]
         else:
-            deleted = tables[src].remove_rows(lambda df, pr=predicate: pr, predicate, f"{work}/policy-{pid}/staging-{uuid.uuid4().hex[:8]}")
+            deleted = tables[src].remove(lambda df, pr=predicate: df.withColumn("_doomed", pr), None,
+                                         f"{work}/policy-{pid}/staging-{uuid.uuid4().hex[:8]}")
             archived = 0
             state.write(deleted_rows=deleted)
         state.write(cutoff_ms=cutoff, start_time=datetime.now(timezone.utc).isoformat(), end_time=datetime.now(timezone.utc).isoformat())

@@ -53,9 +53,9 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def remove_own(spark: SparkSession, path: str, made_here: set[str]) -> None:
-    """Delete ``path`` only if this run created it (listed in ``made_here``)."""
-    if path not in made_here:
-        raise PermissionError(f"refusing to delete {path}: not created by this run")
+def remove_within(spark: SparkSession, path: str, own_root: str) -> None:
+    """Delete ``path``, which must lie inside ``own_root``, a folder the calling run created itself."""
+    if not path.startswith(own_root.rstrip("/") + "/"):
+        raise PermissionError(f"refusing to delete {path}: outside {own_root}")
     fs, p = _fs(spark, path)
     fs.delete(p, True)

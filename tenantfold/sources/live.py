@@ -1,10 +1,12 @@
 """Live tables partitioned by a period, changed one partition at a time.
 
-A retention run only rewrites the partitions that hold rows it removes: the
-surviving rows of those partitions are first written to a staging folder, then
-partially affected partitions are replaced in one dynamic-overwrite write and
-fully emptied ones are overwritten with an empty frame. Untouched partitions are
-never read or written. Rows are never rewritten in place from the folder being read.
+A retention run only rewrites the partitions that hold rows it removes. One
+aggregate over the partitions that can hold such rows (the scan is pruned on the
+partition column) finds the affected partitions and how many rows go; the
+surviving rows of those partitions are written to a staging folder, partially
+emptied partitions are replaced from it in one dynamic-overwrite write, and fully
+emptied ones are cleared. Untouched partitions are never rewritten, and no folder
+is rewritten while it is being read.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantfold.sources import fs
+
 MS_PER_DAY = 86_400_000
 
 
@@ -31,12 +35,21 @@ class LiveTable:
     spark: SparkSession
     path: str
     partition_col: str
+    owned: bool = False  # created by this run, so emptied partition folders may simply be removed
 
     @classmethod
-    def stage(cls, df: DataFrame, path: str, partition_col: str, partition_value: Column) -> "LiveTable":
-        """Write ``df`` as a new live table partitioned by ``partition_value``."""
-        df.withColumn(partition_col, partition_value).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-        return cls(df.sparkSession, path, partition_col)
+    def stage(cls, df: DataFrame, path: str, partition_col: str, partition_value: Column,
+              partitions: int | None = None) -> "LiveTable":
+        """Write ``df`` as a new live table partitioned by ``partition_value``.
+
+        Rows are range-partitioned on the partition value first, so each task writes
+        a contiguous run of partitions and every partition gets few, full files.
+        """
+        spark = df.sparkSession
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.withColumn(partition_col, partition_value).repartitionByRange(n, partition_col)
+        rows.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+        return cls(spark, path, partition_col, owned=True)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -45,44 +58,56 @@ class LiveTable:
         """The table's rows without the partition column."""
         return self.read().drop(self.partition_col)
 
+    @staticmethod
+    def _text(value) -> str:
+        if value is None:
+            return "__HIVE_DEFAULT_PARTITION__"
+        return value.isoformat() if isinstance(value, date) else str(value)
+
     def _partition_path(self, value) -> str:
-        text = value.isoformat() if isinstance(value, date) else str(value)
-        return f"{self.path}/{self.partition_col}={text}"
+        return f"{self.path}/{self.partition_col}={self._text(value)}"
 
-    def remove_rows(self, doomed: Callable[[DataFrame], Column], candidates: Column, staging: str) -> int:
-        """Delete rows for which ``doomed(df)`` is true, rewriting only partitions that hold such rows.
+    def remove(self, flag: Callable[[DataFrame], DataFrame], prune: Column | None, staging: str) -> int:
+        """Delete the rows that ``flag`` marks, rewriting only the partitions that hold them.
 
-        ``candidates`` is a predicate that bounds where doomed rows can be (ideally on
-        the partition column, so the scan prunes partitions). Returns rows removed.
+        ``flag(df)`` returns ``df`` with a boolean ``_doomed`` column (NULL counts as
+        false); it must mark the same rows each time it is applied. ``prune`` is a
+        predicate on the partition column bounding where doomed rows can be. Returns
+        the number of rows removed.
         """
-        df = self.read()
-        marked = df.withColumn("_doomed", candidates & F.coalesce(doomed(df), F.lit(False)))
-        return self.remove_flagged(marked, staging)
-
-    def remove_flagged(self, marked: DataFrame, staging: str) -> int:
-        """Delete the rows of ``marked`` (this table plus a boolean ``_doomed``) flagged true."""
         part = self.partition_col
-        flagged = F.coalesce(F.col("_doomed"), F.lit(False))
-        affected = [r[0] for r in marked.filter(flagged).select(part).distinct().collect()]
-        if not affected:
+        df = self.read()
+        candidates = df.filter(prune) if prune is not None else df
+        doomed = F.coalesce(F.col("_doomed"), F.lit(False))
+        per_partition = (
+            flag(candidates).groupBy(part).agg(F.count_if(doomed).alias("_n")).filter(F.col("_n") > 0).collect()
+        )
+        if not per_partition:
             return 0
-        scope = marked.filter(F.col(part).isin(affected))
-        keep = scope.filter(~flagged).drop("_doomed")
+        affected = [r[0] for r in per_partition]
+        removed = sum(int(r["_n"]) for r in per_partition)
+        keep = flag(df.filter(F.col(part).isin(affected))).filter(~doomed).drop("_doomed")
         keep.write.mode("errorifexists").partitionBy(part).parquet(staging)
-        staged = self.spark.read.schema(keep.schema).parquet(staging)
-        before = self.read().filter(F.col(part).isin(affected)).count()
-        after = staged.count()
-        surviving = {r[0] for r in staged.select(part).distinct().collect()}
+        surviving = {name.split("=", 1)[1] for name, is_dir, _ in fs.list_dir(self.spark, staging)
+                     if is_dir and name.startswith(f"{part}=")}
         if surviving:
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(part).parquet(self.path))
-        emptied = [v for v in affected if v not in surviving]
+            (self.spark.read.schema(keep.schema).parquet(staging)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path))
+        emptied = [v for v in affected if self._text(v) not in surviving]
         if emptied:
-            empty = staged.drop(part).limit(0)
-
-            def clear(value) -> None:
-                empty.write.mode("overwrite").parquet(self._partition_path(value))
-
-            with ThreadPoolExecutor(max_workers=8) as pool:
-                list(pool.map(clear, emptied))
-        return before - after
+            self._clear(emptied, keep.drop(part).schema)
+        return removed
+
+    def _clear(self, values: list, schema) -> None:
+        """Empty whole partitions: remove them if this run created the table, else overwrite them with no rows."""
+        if self.owned:
+            for v in values:
+                fs.remove_within(self.spark, self._partition_path(v), self.path)
+            return
+        empty = self.spark.createDataFrame([], schema)
+
+        def clear(value) -> None:
+            empty.write.mode("overwrite").parquet(self._partition_path(value))
+
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(clear, values))

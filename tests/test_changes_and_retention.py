@@ -86,13 +86,25 @@ def test_live_table_rewrites_only_affected_partitions(spark):
     live = LiveTable.stage(df, f"{folder}/t", "d", utc_day_of_millis("t"))
     before = {name: os.path.getmtime(f"{folder}/t/{name}") for name in os.listdir(f"{folder}/t") if name.startswith("d=")}
     cutoff = 5 * day + day // 2  # days 0-4 fully expired, day 5 half
-    removed = live.remove_rows(lambda d: F.col("t") < cutoff, F.col("d") <= F.lit("1970-01-06").cast("date"),
-                               f"{folder}/staging")
+    removed = live.remove(lambda d: d.withColumn("_doomed", F.col("t") < cutoff),
+                          F.col("d") <= F.lit("1970-01-06").cast("date"), f"{folder}/staging")
     assert removed == 22
     assert sorted(r.id for r in live.rows().collect()) == list(range(22, 40))
-    after = {name: os.path.getmtime(f"{folder}/t/{name}") for name in before}
     untouched = [n for n in before if n >= "d=1970-01-07"]
+    after = {name: os.path.getmtime(f"{folder}/t/{name}") for name in untouched}
     assert untouched and all(before[n] == after[n] for n in untouched)
+    assert not os.path.exists(f"{folder}/t/d=1970-01-01")
+
+
+def test_live_table_clears_partitions_it_did_not_create(spark):
+    folder = tempfile.mkdtemp(prefix="live-")
+    day = 86_400_000
+    df = spark.createDataFrame([(i, i * day // 2) for i in range(8)], "id long, t long")
+    LiveTable.stage(df, f"{folder}/t", "d", utc_day_of_millis("t"))
+    existing = LiveTable(spark, f"{folder}/t", "d")  # opened, not created, by this code
+    removed = existing.remove(lambda d: d.withColumn("_doomed", F.col("t") < 2 * day), None, f"{folder}/staging")
+    assert removed == 4
+    assert sorted(r.id for r in existing.rows().collect()) == [4, 5, 6, 7]
 
 
 def test_period_writes_refuse_filled_periods(spark):
