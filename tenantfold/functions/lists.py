@@ -36,19 +36,22 @@ def tokens_of(col: str | Column, delim: str | Column) -> Column:
     return literal_split(col, delim)
 
 
-def _rewrite_tokens(col: str | Column, delim: str, fn) -> Column:
+def _rewrite_tokens(col: str | Column, delim: str, fn, single_token: bool = False) -> Column:
     c = _as_col(col)
     rewritten = F.array_join(
         F.transform(literal_split(c, delim), lambda t: F.when(t == F.lit(""), t).otherwise(fn(t))),
         delim,
     )
+    if single_token:
+        return rewritten
     return F.when(F.instr(c, delim) > 0, rewritten).otherwise(c)
 
 
-def shift_path_ids(col: str | Column, offset: int | Column, delim: str = "_") -> Column:
+def shift_path_ids(col: str | Column, offset: int | Column, delim: str = "_", single_token: bool = False) -> Column:
     """Add ``offset`` to every ID of a path; a path without the delimiter is unchanged.
 
-    A non-numeric token raises an error rather than being silently dropped.
+    With ``single_token`` a bare ID such as ``41963`` is shifted too (an empty value
+    stays empty). A non-numeric token raises an error rather than being silently dropped.
     """
     off = _lit(offset).cast("long")
 
@@ -58,7 +61,7 @@ def shift_path_ids(col: str | Column, offset: int | Column, delim: str = "_") ->
             (as_long + off).cast("string")
         )
 
-    return _rewrite_tokens(col, delim, shift)
+    return _rewrite_tokens(col, delim, shift, single_token)
 
 
 def affix_tokens(col: str | Column, delim: str, text: str, side: str = "before") -> Column:
@@ -98,3 +101,15 @@ def list_contains(
         .when(lcol.isNull() | rcol.isNull(), F.lit(False))
         .otherwise(every)
     )
+
+
+def split_to_rows(df, col: str, delim: str, pos_col: str = "pos", token_col: str = "tag"):
+    """One row per token of ``col`` (in order, untrimmed, empty tokens kept); NULL lists give no rows.
+
+    A blank delimiter is refused; a list without the delimiter gives one row.
+    """
+    if delim is None or delim == "":
+        raise ValueError("a delimiter is required")
+    rows = df.filter(F.col(col).isNotNull())
+    others = [c for c in df.columns if c != col]
+    return rows.select(*others, F.posexplode(literal_split(col, delim)).alias(pos_col, token_col))

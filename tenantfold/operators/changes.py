@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantfold.operators.ids import assign_ids_above
+
 
 def _pred(where: str | Column | None) -> Column | None:
     if where is None:
@@ -86,10 +88,13 @@ def filter_by_subquery(df: DataFrame, col: str, keys: DataFrame, negate: bool =
     )
 
 
-def insert_ignore(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def insert_ignore(target: DataFrame, rows: DataFrame, key: str, surrogate: str | None = None,
+                  keep_surrogate: bool = True) -> DataFrame:
     """Rows of ``rows`` to insert: key not in ``target`` and first of its key in the input.
 
-    Rows with a NULL key always insert. Returns only the new rows.
+    Rows with a NULL key always insert. Returns only the new rows. With
+    ``keep_surrogate=False`` the ``surrogate`` column is renumbered after the
+    target's largest value (dense, in ``surrogate`` order).
     """
     null_rows = rows.filter(F.col(key).isNull())
     fresh = (
@@ -97,7 +102,11 @@ def insert_ignore(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
         .join(target.select(F.col(key).alias("_k")), F.col(key) == F.col("_k"), "left_anti")
         .dropDuplicates([key])
     )
-    return fresh.unionByName(null_rows)
+    out = fresh.unionByName(null_rows)
+    if surrogate is not None and not keep_surrogate:
+        top = target.agg(F.max(surrogate)).first()[0]
+        out = assign_ids_above(out, top, surrogate, [surrogate]).drop(f"old_{surrogate}")
+    return out
 
 
 def preview_change(df: DataFrame, scope: Scope, width: int) -> DataFrame:

@@ -21,9 +21,22 @@ def offset_value(target: DataFrame, key: str = "user_id", step: int = DEFAULT_ST
     return int(key_offset(target, key, step).first()["key_offset"])
 
 
-def shift_keys(df: DataFrame, cols: list[str], offset: int | Column) -> DataFrame:
-    """Add ``offset`` to every listed key column; NULL stays NULL and 0 becomes the offset."""
-    return df.withColumns({c: shift_key(c, offset) for c in cols})
+def shift_keys(df: DataFrame, cols: list[str], offset: int | Column, keep: tuple = ()) -> DataFrame:
+    """Add ``offset`` to every listed key column; NULL stays NULL and 0 becomes the offset.
+
+    Values listed in ``keep`` (such as a 0 that marks a root) are left as they are.
+    """
+    def shifted(c: str) -> Column:
+        moved = shift_key(c, offset)
+        return F.when(F.col(c).isin(list(keep)), F.col(c).cast("long")).otherwise(moved) if keep else moved
+
+    return df.withColumns({c: shifted(c) for c in cols})
+
+
+def stamp_origin(df: DataFrame, col: str, value: str, where: Column | None = None) -> DataFrame:
+    """Overwrite ``col`` with a constant marking where the rows came from (only where ``where`` holds)."""
+    stamped = F.lit(value).cast(df.schema[col].dataType)
+    return df.withColumn(col, stamped if where is None else F.when(where, stamped).otherwise(F.col(col)))
 
 
 def shift_paths(df: DataFrame, cols: list[str], offset: int | Column, delim: str = "_") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantfold.catalog import read_table
-from tenantfold.functions.lists import affix_tokens, list_contains, literal_split, template_tokens
+from tenantfold.functions.lists import affix_tokens, list_contains, literal_split, split_to_rows, template_tokens
 from tenantfold.functions.tickets import parse_ticket_time, whole_minutes_between
 from tenantfold.operators.joins import bounded_rows, broadcast_if_small
 
@@ -35,8 +35,8 @@ def template_tag_tokens(spark: SparkSession, root: str, a: str = "sum(", b: str
 
 def split_tags_to_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per token of each member's tag list, in order, untrimmed, empty tokens kept."""
-    m = read_table(spark, root, "member_user").filter(F.col("tag_list").isNotNull())
-    return m.select("tenant", "user_id", F.posexplode(literal_split("tag_list", TAG_DELIM)).alias("pos", "tag"))
+    m = read_table(spark, root, "member_user").select("tenant", "user_id", "tag_list")
+    return split_to_rows(m, "tag_list", TAG_DELIM)
 
 
 def _activities(spark: SparkSession, root: str) -> DataFrame:

@@ -98,12 +98,8 @@ def shift_order_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def stamp_origin(spark: SparkSession, root: str, value: str = M.ORIGIN) -> DataFrame:
     """Every member's registration source: the constant for source members, unchanged for the target's."""
-    members = _members(spark, root)
-    return members.select(
-        "tenant",
-        "user_id",
-        F.when(F.col("tenant") == SOURCE, F.lit(value)).otherwise(F.col("datasource_key")).alias("datasource_key"),
-    )
+    members = _members(spark, root).select("tenant", "user_id", "datasource_key")
+    return keyops.stamp_origin(members, "datasource_key", value, where=F.col("tenant") == SOURCE)
 
 
 # ----------------------------------------------------------------- names

@@ -33,14 +33,14 @@ from pyspark.sql import functions as F
 from tenantfold.catalog import SOURCE, TARGET, ntz, read_table, table_path, tenant_rows
 from tenantfold.functions.keys import shift_embedded_id
 from tenantfold.operators.dedupe import additive_upsert, collapse_duplicates, duplicate_groups
-from tenantfold.operators.dimensions import missing_dimension_values, remap_dimension
-from tenantfold.operators.ids import assign_ids_above, assign_ids_below, dense_sequence
-from tenantfold.operators.joins import broadcast_if_small, bounded_rows
+from tenantfold.operators.dimensions import remap_dimension
+from tenantfold.operators.ids import assign_ids_above, assign_ids_below
+from tenantfold.operators.joins import bounded_rows
 from tenantfold.operators.keys import key_offset, shift_keys, shift_paths
 from tenantfold.operators.names import audit_renames, build_rename_map, propagate_renames, rename_members
 from tenantfold.operators.schema import columns_fit
 from tenantfold.plans.specs import SPECS, TableSpec, logical_name
-from tenantfold.runtime import cut_lineage, run_folder
+from tenantfold.runtime import cut_lineage
 from tenantfold.sources import fs
 from tenantfold.sources.store import is_complete, mark_complete, read_marker
 
@@ -109,12 +109,7 @@ def fold_members(members: DataFrame, levels: DataFrame, rename_map: DataFrame, o
 
 def fold_settlements(settlements: DataFrame, rename_map: DataFrame, offset: int) -> DataFrame:
     """Target settlements unchanged plus source ones re-keyed with IDs counting down below the target's."""
-    spec = SPECS["commission_settlement"]
-    target = tenant_rows(settlements, TARGET)
-    source = rekey_rows(tenant_rows(settlements, SOURCE), spec, offset, rename_map)
-    min_id = target.agg(F.min("id")).first()[0]
-    src = assign_ids_below(source, min_id, "id", ["id"]).drop("old_id")
-    return target.unionByName(src.select(*target.columns))
+    return fold_table(settlements, SPECS["commission_settlement"], MODE_REKEY, offset, rename_map)
 
 
 def month_bounds(period: str) -> tuple[str, str]:
@@ -144,17 +139,48 @@ def fold_orders(orders: DataFrame, rename_map: DataFrame, offset: int,
     in those months, ascending with their original ID. ``renumber=False`` keeps the
     source IDs, for reports that never look at them.
     """
-    spec = SPECS["recharge_order"]
-    scoped = orders_in_months(orders, months)
+    return fold_table(orders, SPECS["recharge_order"], MODE_REKEY, offset, rename_map, months=months,
+                      with_origin=with_origin, renumber=renumber)
+
+
+def renumber_rows(target: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """New surrogate IDs for incoming rows: above the target's largest or below its smallest, by ``spec.new_ids``."""
+    if spec.new_ids == "above":
+        top = target.agg(F.max(spec.pk)).first()[0]
+        return assign_ids_above(rows, top, spec.pk, [spec.pk]).drop(f"old_{spec.pk}")
+    if spec.new_ids == "below":
+        bottom = target.agg(F.min(spec.pk)).first()[0]
+        return assign_ids_below(rows, bottom, spec.pk, [spec.pk]).drop(f"old_{spec.pk}")
+    return rows
+
+
+def fold_table(df: DataFrame, spec: TableSpec, mode: str, offset: int | None = None,
+               rename_map: DataFrame | None = None, months: tuple[str, ...] | None = None,
+               with_origin: bool = False, renumber: bool = True) -> DataFrame:
+    """One dependent table (both tenants' rows in ``df``) merged in its mode; the tenant column is dropped.
+
+    * ``copy``: the source rows are appended as they are.
+    * ``rekey``: accounts renamed, keys, paths and codes shifted, surrogate IDs renumbered per ``spec``.
+    * ``additive``: the rows are re-keyed first when an offset is given, then target repeats are
+      collapsed and source measures added into matching business keys (see :func:`fold_additive`).
+
+    ``months`` restricts both sides to those yyyyMM months of ``spec.period_col``.
+    """
+    scoped = orders_in_months(df, months, spec.period_col or "creation_time") if months else df
     target = tenant_rows(scoped, TARGET)
-    src = rekey_rows(tenant_rows(scoped, SOURCE), spec, offset, rename_map)
+    source = tenant_rows(scoped, SOURCE)
+    if mode == MODE_COPY:
+        return target.unionByName(source, allowMissingColumns=True)
+    if offset is not None:
+        source = rekey_rows(source, spec, offset, rename_map)
+    if mode == MODE_ADDITIVE:
+        return fold_additive(target, source, spec).result
     if renumber:
-        max_id = target.agg(F.max("id")).first()[0]
-        src = assign_ids_above(src, max_id, "id", ["id"]).drop("old_id")
+        source = renumber_rows(target, source, spec)
     if with_origin:
         target = target.withColumn("origin", F.lit(TARGET))
-        src = src.withColumn("origin", F.lit(SOURCE))
-    return target.unionByName(src.select(*target.columns))
+        source = source.withColumn("origin", F.lit(SOURCE))
+    return target.unionByName(source.select(*target.columns))
 
 
 @dataclass(frozen=True)
@@ -164,29 +190,28 @@ class ReportMerge:
     collapsed_rows: DataFrame   # the target after step 1
 
 
-def fold_report(report: DataFrame) -> ReportMerge:
+def fold_additive(target: DataFrame, source: DataFrame, spec: TableSpec) -> ReportMerge:
     """Collapse target repeats, then add source measures into matching keys and insert new keys.
 
     Inserted rows (new keys and NULL-key source rows) get new IDs above the target's
     largest ID, ascending with the source ID they came from.
     """
-    spec = SPECS["download_report"]
     keys, measures = list(spec.sum_keys), list(spec.sum_cols)
-    target = tenant_rows(report, TARGET)
-    source = tenant_rows(report, SOURCE)
     dups = duplicate_groups(target, keys, ignore_null_keys=True)
     collapsed = collapse_duplicates(target, spec.pk, keys, measures, keep="min")
     upserted = additive_upsert(collapsed, source, spec.pk, keys, measures)
     kept = upserted.filter(~F.col("_inserted")).drop("_inserted", "_source_pk")
-    inserted = upserted.filter(F.col("_inserted"))
-    max_id = target.agg(F.max(spec.pk)).first()[0]
-    numbered = dense_sequence(inserted, ["_source_pk"]).withColumn(
-        spec.pk, F.coalesce(F.lit(max_id).cast("long"), F.lit(0).cast("long")) + F.col("_seq")
-    )
-    result = kept.unionByName(numbered.select(*target.columns))
+    # an inserted row carries the ID of the source row it came from, so ordering by ID follows the source
+    inserted = upserted.filter(F.col("_inserted")).drop("_inserted", "_source_pk")
+    result = kept.unionByName(renumber_rows(target, inserted, spec).select(*target.columns))
     return ReportMerge(result, dups, collapsed)
 
 
+def fold_report(report: DataFrame) -> ReportMerge:
+    """The download report merged additively (see :func:`fold_additive`)."""
+    return fold_additive(tenant_rows(report, TARGET), tenant_rows(report, SOURCE), SPECS["download_report"])
+
+
 # ---------------------------------------------------------------- run state
 
 
@@ -281,13 +306,6 @@ class Inputs:
         return counts.get((tenant, period), 0)
 
 
-def _rows_of(df: DataFrame, tenant: str, period: str | None, period_col: str | None) -> DataFrame:
-    rows = tenant_rows(df, tenant)
-    if period is not None and period_col is not None:
-        rows = orders_in_months(rows, (period,), period_col)
-    return rows
-
-
 def check_staged(inputs: Inputs, manifest: list) -> list[dict]:
     """Per manifest row: both sides staged, row counts, and whether source columns fit the target."""
     out = []
@@ -378,9 +396,19 @@ def merge_dataset(spark: SparkSession, root: str, state_folder: str,
             rm = fold_report(df)
             merged = rm.result
             expected = expected_additive_rows(rm, df)
-        else:
-            merged = copy_rows(df, period, SPECS.get(name))
+        elif mode == MODE_COPY:
+            spec = SPECS.get(name) or TableSpec(name, "id", period_col="creation_time")
+            merged = fold_table(df, spec, MODE_COPY, months=(period,) if period else None)
             expected = tgt_rows + src_rows
+        elif name in SPECS:
+            spec = SPECS[name]
+            merged = fold_table(df, spec, mode, offset, rename_map, months=(period,) if period else None)
+            expected = None if mode == MODE_ADDITIVE else tgt_rows + src_rows
+        else:
+            info = dict(base, status="skipped", target_rows_after=tgt_rows)
+            outcomes.append(info)
+            state.log(dict(info, reason="no declared key roles for this table"))
+            continue
         info = state.write_table(table_key, merged, expected, base)
         outcomes.append(info)
         if on_table_done is not None:
@@ -388,14 +416,6 @@ def merge_dataset(spark: SparkSession, root: str, state_folder: str,
     return outcomes
 
 
-def copy_rows(df: DataFrame, period: str | None, spec: TableSpec | None) -> DataFrame:
-    """``copy`` mode: the target's rows plus the source's, appended by column name."""
-    col = spec.period_col if spec and spec.period_col else "creation_time"
-    target = _rows_of(df, TARGET, period, col)
-    source = _rows_of(df, SOURCE, period, col)
-    return target.unionByName(source, allowMissingColumns=True)
-
-
 def expected_additive_rows(rm: ReportMerge, report: DataFrame) -> int:
     """Collapsed target rows + distinct new non-NULL source keys + NULL-key source rows."""
     spec = SPECS["download_report"]
