@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tenantfold.catalog import read_table, table_path
 from tenantfold.operators import schema as schemaops
 from tenantfold.runtime import run_folder
-from tenantfold.sources import layout, periods
+from tenantfold.sources import layout, periods, store
 
 SCAN_AS_OF = date(2026, 12, 15)        # run date of the recent-period scan
 EXPORT_AS_OF = datetime(2027, 1, 1, 3, 0, 0)  # snapshot time of the export
@@ -47,13 +47,7 @@ def append_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Live events appended to (a copy of) the archive by column name; archived_time stays NULL."""
     target = f"{run_folder(spark, 'append')}/match_event_archive"
     read_table(spark, root, "match_event_archive").write.mode("errorifexists").parquet(target)
-    archive = spark.read.parquet(target)
-    source = read_table(spark, root, "match_event")
-    aligned = source.select(*[
-        (F.col(f.name) if f.name in source.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in archive.schema.fields
-    ])
-    aligned.write.mode("append").parquet(target)
+    store.append_by_name(spark, target, read_table(spark, root, "match_event"))
     return spark.read.parquet(target)
 
 

@@ -12,6 +12,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantfold.sources import fs
 
@@ -55,3 +56,28 @@ def publish(spark: SparkSession, table_root: str, version_folder: str, info: dic
     """Mark a verified version complete, then point the table at it."""
     mark_complete(spark, version_folder, info)
     fs.write_text(spark, f"{table_root}/_CURRENT", version_folder.rsplit("/", 1)[1])
+
+
+def append_by_name(spark: SparkSession, target_path: str, rows: DataFrame, defaults: dict | None = None) -> int:
+    """Append ``rows`` to the table at ``target_path``, matching columns by name.
+
+    Column order may differ; target columns missing from ``rows`` take their value in
+    ``defaults`` (NULL if none). A source column the target lacks is refused. Returns
+    the number of rows appended.
+    """
+    target_schema = spark.read.parquet(target_path).schema
+    extra = [c for c in rows.columns if c not in target_schema.names]
+    if extra:
+        raise ValueError(f"columns not in the target: {', '.join(extra)}")
+    defaults = defaults or {}
+    aligned = rows.select(*[
+        (F.col(f.name) if f.name in rows.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+        for f in target_schema.fields
+    ])
+    staged = f"{target_path.rstrip('/')}_append-{uuid.uuid4().hex[:8]}"
+    aligned.write.mode("errorifexists").parquet(staged)
+    batch = spark.read.parquet(staged)
+    n = batch.count()
+    if n:
+        batch.write.mode("append").parquet(target_path)
+    return n
