@@ -18,12 +18,20 @@ from tenantfold.runtime import cut_lineage
 
 
 def dense_sequence(df: DataFrame, order_by: list[str], seq_col: str = "_seq", partitions: int | None = None) -> DataFrame:
-    """Add ``seq_col`` = 1, 2, 3, ... following ``order_by`` (ties in any order)."""
+    """Add ``seq_col`` = 1, 2, 3, ... following ``order_by`` (ties in any order).
+
+    A hash of the whole row breaks ties, so a value shared by a large share of the
+    rows is still spread over many range partitions; identical rows stay together,
+    and they are interchangeable anyway.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tie = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
+    keys = [*order_by, "_tie"]
     ordered = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        df.withColumn("_tie", tie)
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         # monotonically_increasing_id is (partition index << 33) + position within the partition
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
@@ -38,7 +46,7 @@ def dense_sequence(df: DataFrame, order_by: list[str], seq_col: str = "_seq", pa
     return (
         ordered.join(F.broadcast(offsets), "_part")
         .withColumn(seq_col, F.col("_offset") + F.col("_pos") + 1)
-        .drop("_part", "_pos", "_offset")
+        .drop("_part", "_pos", "_offset", "_tie")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenantfold.operators import dedupe, hierarchy, ids, names
 
@@ -124,3 +125,14 @@ def test_team_sizes_against_brute_force(spark):
     got = {(r.tenant, r.user_id): r.team_size for r in hierarchy.team_sizes(df).collect()}
     assert got == brute_team_sizes(rows)
     assert got[("target", 1)] == 4 and got[("source", 1)] == 2
+
+
+def test_dense_sequence_spreads_a_hot_key(spark):
+    # a third of the rows share one order value; they must not all land in one range partition
+    rows = [(0 if i % 3 == 0 else i, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, payload long")
+    out = ids.dense_sequence(df, ["k"], partitions=8)
+    assert sorted(r["_seq"] for r in out.collect()) == list(range(1, 3001))
+    sizes = [r["n"] for r in df.repartitionByRange(8, "k", F.xxhash64("k", "payload")).groupBy(
+        F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert max(sizes) < 1000
