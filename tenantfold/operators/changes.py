@@ -57,8 +57,8 @@ def resolve_scope(df: DataFrame, key: str, where=None, apply_where=None, recheck
 
 
 def select_scope(df: DataFrame, scope: Scope) -> DataFrame:
-    """Rows a change would touch."""
-    return df.filter(F.coalesce(scope.flag, F.lit(False)))
+    """Rows a change would touch (a plain filter, so the key bounds reach the Parquet scan)."""
+    return df.filter(scope.flag)
 
 
 def update_where(df: DataFrame, assignments: list[tuple[str, Column]], scope: Scope) -> DataFrame:
