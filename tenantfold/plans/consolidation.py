@@ -21,7 +21,7 @@ from tenantfold.operators import schema as schemaops
 from tenantfold.operators.joins import bounded_rows, broadcast_if_small
 from tenantfold.plans import merge as M
 from tenantfold.plans.specs import logical_name
-from tenantfold.runtime import run_folder
+from tenantfold.runtime import cut_lineage, run_folder
 
 NEW_LEVEL = "Newcomer"  # level every incoming member is put in by ``assign_level``
 
@@ -222,23 +222,18 @@ def merge_members(spark: SparkSession, root: str) -> DataFrame:
 def merge_recharge_orders(spark: SparkSession, root: str, months: tuple[str, ...] = M.RECENT_MONTHS) -> DataFrame:
     """Merged recharge orders of the recent months, written as one table per month and read back."""
     state = _state(spark, "merge-orders")
-    members, orders = _members(spark, root), read_table(spark, root, "recharge_order")
+    inputs = M.Inputs(spark, root)
+    members, orders = inputs.table("member_user"), inputs.table("recharge_order")
     offset = state.offset(members)
     rename_map = state.rename_map(members, read_table(spark, root, "rename_override"))
-    merged = M.fold_orders(orders, rename_map, offset, months)
-    per_month = merged.withColumn("_period", F.date_format("creation_time", "yyyyMM"))
-    per_month = per_month.cache()
-    try:
-        counts = {r["p"]: r["n"] for r in M.orders_in_months(orders, months)
-                  .groupBy(F.date_format("creation_time", "yyyyMM").alias("p")).count().withColumnRenamed("count", "n").collect()}
-        for month in months:
-            src_ok = M.columns_fit(tenant_rows(orders, SOURCE).schema, tenant_rows(orders, TARGET).schema, strict=True)
-            if not src_ok:
-                raise RuntimeError(f"recharge_order_{month}: source columns do not fit the target")
-            part = per_month.filter(F.col("_period") == month).drop("_period")
-            state.write_table(f"recharge_order_{month}", part, counts.get(month, 0), {"table": f"recharge_order_{month}"})
-    finally:
-        per_month.unpersist()
+    # numbered once for all months and checkpointed, so each month's table is a slice of the same result
+    merged = cut_lineage(M.fold_orders(orders, rename_map, offset, months))
+    for month in months:
+        if not M.columns_fit(tenant_rows(orders, SOURCE).schema, tenant_rows(orders, TARGET).schema, strict=True):
+            raise RuntimeError(f"recharge_order_{month}: source columns do not fit the target")
+        expected = sum(inputs.rows("recharge_order", t, month) for t in (TARGET, SOURCE))
+        state.write_table(f"recharge_order_{month}", M.orders_in_months(merged, (month,)), expected,
+                          {"table": f"recharge_order_{month}"})
     out = None
     for month in months:
         t = state.read(f"recharge_order_{month}")
