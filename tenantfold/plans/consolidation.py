@@ -371,6 +371,23 @@ def merged_segment_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def merged_member_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Control check after a member merge: keys or accounts (ignoring case) held by more than one merged member.
+
+    An empty result means the merged member table keeps both laws of the merge:
+    member keys are unique and accounts are unique ignoring case.
+    """
+    members = _members(spark, root)
+    state = _state(spark, "member-conflicts")
+    offset = state.offset(members)
+    rename_map = state.rename_map(members, read_table(spark, root, "rename_override"))
+    merged = M.fold_members(members, read_table(spark, root, "member_level"), rename_map, offset)
+    keys = merged.select(F.lit("user_id").alias("conflict"), F.col("user_id").cast("string").alias("conflict_key"))
+    accounts = merged.select(F.lit("account").alias("conflict"), F.lower("user_account").alias("conflict_key"))
+    return (keys.unionByName(accounts).groupBy("conflict", "conflict_key")
+            .agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > 1))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return; the test suite compares the jobs with these.
@@ -678,3 +695,11 @@ SELECT names.member_level_name AS level_name, m.origin, count(*) AS members, cou
 FROM merged m LEFT JOIN names ON names.member_level_id = m.user_level_id LEFT JOIN per_member p ON p.user_id = m.user_id
 GROUP BY 1, 2
 """
+
+MERGED_MEMBER_CONFLICTS_SQL = f"""
+WITH merged AS ({MERGED_MEMBERS_SQL})
+SELECT conflict, conflict_key, count(*) AS members FROM (
+  SELECT 'user_id' AS conflict, CAST(user_id AS VARCHAR) AS conflict_key FROM merged
+  UNION ALL SELECT 'account', lower(user_account) FROM merged)
+GROUP BY 1, 2 HAVING count(*) > 1
+"""
