@@ -93,12 +93,12 @@ def fold_members(members: DataFrame, levels: DataFrame, rename_map: DataFrame, o
     src = remap_dimension(source, "user_level_id", tenant_rows(levels, SOURCE), tenant_rows(levels, TARGET),
                           "member_level_id", "member_level_name")
     src = src.withColumn("datasource_key", F.lit(origin).cast(source.schema["datasource_key"].dataType))
+    before = src.withColumn("_old_account", F.col("user_account"))
+    src = rename_members(before, rename_map, as_of)
     if with_flags:
-        renamed_keys = rename_map.filter(F.col("new_user_account").isNotNull()).select(
-            F.lower("old_user_account").alias("_rk"))
-        src = src.join(renamed_keys, F.lower("user_account") == F.col("_rk"), "left").withColumn(
-            "renamed", F.col("_rk").isNotNull()).drop("_rk")
-    src = rename_members(src, rename_map, as_of)
+        # a new name is free in both tenants, so it never equals the old one
+        src = src.withColumn("renamed", ~F.col("user_account").eqNullSafe(F.col("_old_account")))
+    src = src.drop("_old_account")
     src = shift_keys(src, list(spec.shift_cols), offset)
     src = shift_paths(src, list(spec.path_cols), offset)
     if with_flags:
