@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantfold.catalog import SOURCE, TARGET, lower_key, ntz, tenant_rows
+from tenantfold.runtime import cut_lineage
 
 MAX_SHORT_BYTES = 12  # names longer than this (in bytes) take the truncating rules
 MIN_OVERRIDE_BYTES, MAX_OVERRIDE_BYTES = 6, 12  # allowed length of a manual new name
@@ -91,82 +92,88 @@ def override_renames(overrides: DataFrame, clashes: DataFrame, taken: DataFrame)
     )
 
 
-def applied_overrides(overrides: DataFrame, clashes: DataFrame, taken: DataFrame) -> DataFrame:
-    """Clashing source names settled by an override: ``lk``, ``new_user_account``."""
-    return (
-        override_renames(overrides, clashes, taken)
-        .filter("applied")
-        .select(lower_key("old_user_account").alias("lk"), "new_user_account")
-        .dropDuplicates(["lk"])
-    )
-
-
 def _ladder_candidate(rule: int, name, suffix: str):
     k = rule if rule <= 7 else rule - 7
     cand = F.concat(F.left(name, F.lit(8 - k)), F.right(name, F.lit(k)))
     return cand if rule <= 7 else F.concat(cand, F.lit(suffix))
 
 
-def resolve_long_names(clashes: DataFrame, taken: DataFrame, settled: DataFrame, suffix: str) -> DataFrame:
-    """New names for clashing names over 12 bytes that no override settled.
+def best_candidates(clashes: DataFrame, overrides: DataFrame, taken: DataFrame, suffix: str) -> DataFrame:
+    """The winning rule and new name per clashing name (``lk``), for every rule at once.
 
-    Columns ``old_user_account``, ``new_user_account``, ``rule`` (both NULL if no rule works).
+    All candidates -- the override's new name (rule 0), the fourteen truncations of a
+    long name (rules 1-14) and name plus suffix for a short one (rule 99) -- go
+    through one join with the taken names. Rules 1-14 also need their candidate to
+    come from one long name only, counted over all long names with a partial
+    aggregation. The lowest usable rule per name wins; names with no usable rule
+    are absent.
     """
-    long_names = clashes.filter(F.col("nbytes") > MAX_SHORT_BYTES)
+    check_overrides(overrides)
     name = F.col("old_user_account")
-    cands = long_names.select(
-        "old_user_account",
+    by_override = clashes.join(
+        overrides.select(lower_key("old_user_account").alias("lk"), F.col("new_user_account").alias("cand")), "lk"
+    ).select("lk", F.lit(OVERRIDE_RULE).alias("rule"), "cand")
+    long_cands = clashes.filter(F.col("nbytes") > MAX_SHORT_BYTES).select(
         "lk",
         F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), _ladder_candidate(r, name, suffix).alias("cand"))
                             for r in LONG_RULES])).alias("c"),
-    ).select("old_user_account", "lk", "c.rule", "c.cand", lower_key("c.cand").alias("cand_lk"))
-    unique = (
-        cands.groupBy("rule", "cand_lk").count().filter(F.col("count") == 1).drop("count")
-    )
+    ).select("lk", "c.rule", "c.cand")
+    short_cands = clashes.filter(F.col("nbytes") <= MAX_SHORT_BYTES).select(
+        "lk", F.lit(SHORT_RULE).alias("rule"), F.concat(name, F.lit(suffix)).alias("cand"))
+    shared = (
+        long_cands.groupBy("rule", lower_key("cand").alias("cand_lk")).count()
+        .filter(F.col("count") > 1).select("rule", "cand_lk", F.lit(True).alias("_shared"))
+    )
+    cands = by_override.unionByName(long_cands).unionByName(short_cands).withColumn("cand_lk", lower_key("cand"))
     usable = (
-        cands.join(unique, ["rule", "cand_lk"], "left_semi")
-        .join(taken, F.col("cand_lk") == F.col("taken"), "left_anti")
-    )
-    best = usable.groupBy("lk").agg(
-        F.min("rule").alias("rule"), F.min_by("cand", "rule").alias("new_user_account")
-    )
-    return (
-        long_names.join(settled, "lk", "left_anti")
-        .join(best, "lk", "left")
-        .select("old_user_account", "new_user_account", F.col("rule").cast("int"))
+        cands.join(taken, F.col("cand_lk") == F.col("taken"), "left_anti")
+        .join(shared, ["rule", "cand_lk"], "left")
+        .filter(F.col("_shared").isNull())
     )
+    return usable.groupBy("lk").agg(F.min("rule").alias("rule"), F.min_by("cand", "rule").alias("new_user_account"))
 
 
-def resolve_short_names(clashes: DataFrame, taken: DataFrame, settled: DataFrame, suffix: str) -> DataFrame:
-    """Clashing names up to 12 bytes: the name plus the suffix if free, else NULL."""
-    short = clashes.filter(F.col("nbytes") <= MAX_SHORT_BYTES).join(settled, "lk", "left_anti")
-    cand = short.withColumn("cand", F.concat("old_user_account", F.lit(suffix)))
-    hit = taken.withColumn("_hit", F.lit(True))
+def applied_overrides(overrides: DataFrame, clashes: DataFrame, taken: DataFrame) -> DataFrame:
+    """Clashing source names settled by an override: ``lk``, ``new_user_account``."""
     return (
-        cand.join(hit, lower_key("cand") == F.col("taken"), "left")
-        .select("old_user_account", F.when(F.col("_hit").isNull(), F.col("cand")).alias("new_user_account"))
+        override_renames(overrides, clashes, taken)
+        .filter("applied")
+        .select(lower_key("old_user_account").alias("lk"), "new_user_account")
+        .dropDuplicates(["lk"])
     )
 
 
+def _outcome(clashes: DataFrame, best: DataFrame, long_names: bool | None) -> DataFrame:
+    rows = clashes
+    if long_names is True:
+        rows = rows.filter(F.col("nbytes") > MAX_SHORT_BYTES)
+    elif long_names is False:
+        rows = rows.filter(F.col("nbytes") <= MAX_SHORT_BYTES)
+    out = rows.join(best, "lk", "left")
+    if long_names is not None:
+        out = out.filter(F.col("rule").isNull() | (F.col("rule") != OVERRIDE_RULE))
+    return out.select("old_user_account", "new_user_account", F.col("rule").cast("int"))
+
+
+def resolve_long_names(clashes: DataFrame, overrides: DataFrame, taken: DataFrame, suffix: str) -> DataFrame:
+    """New names for clashing names over 12 bytes that no override settled (NULL name and rule if none works)."""
+    return _outcome(clashes, best_candidates(clashes, overrides, taken, suffix), long_names=True)
+
+
+def resolve_short_names(clashes: DataFrame, overrides: DataFrame, taken: DataFrame, suffix: str) -> DataFrame:
+    """Clashing names up to 12 bytes that no override settled: the name plus the suffix if free, else NULL."""
+    out = _outcome(clashes, best_candidates(clashes, overrides, taken, suffix), long_names=False)
+    return out.select("old_user_account", "new_user_account")
+
+
 def build_rename_map(members: DataFrame, overrides: DataFrame, suffix: str) -> DataFrame:
-    """The rename map: one row per clashing source account with its new name and winning rule."""
-    clashes = clashing_accounts(members)
-    taken = taken_names(members)
-    settled = applied_overrides(overrides, clashes, taken)
-    by_override = clashes.join(settled, "lk").select(
-        "old_user_account", "new_user_account", F.lit(OVERRIDE_RULE).alias("rule")
-    )
-    long_part = resolve_long_names(clashes, taken, settled, suffix)
-    short_part = resolve_short_names(clashes, taken, settled, suffix).select(
-        "old_user_account",
-        "new_user_account",
-        F.when(F.col("new_user_account").isNotNull(), F.lit(SHORT_RULE)).alias("rule"),
-    )
-    return (
-        by_override.unionByName(long_part)
-        .unionByName(short_part)
-        .select("old_user_account", "new_user_account", F.col("rule").cast("int"))
-    )
+    """The rename map: one row per clashing source account with its new name and winning rule.
+
+    The clashing names are checkpointed first: they feed every rule, and at scale they
+    are a small fraction of all accounts.
+    """
+    clashes = cut_lineage(clashing_accounts(members))
+    return _outcome(clashes, best_candidates(clashes, overrides, taken_names(members), suffix), long_names=None)
 
 
 def audit_renames(rename_map: DataFrame) -> DataFrame:

@@ -120,10 +120,7 @@ def override_renames(spark: SparkSession, root: str) -> DataFrame:
 
 def _ladder_inputs(spark: SparkSession, root: str):
     members = _members(spark, root)
-    clashes = nameops.clashing_accounts(members)
-    taken = nameops.taken_names(members)
-    settled = nameops.applied_overrides(read_table(spark, root, "rename_override"), clashes, taken)
-    return clashes, taken, settled
+    return nameops.clashing_accounts(members), read_table(spark, root, "rename_override"), nameops.taken_names(members)
 
 
 def resolve_long_names(spark: SparkSession, root: str, suffix: str = M.SUFFIX) -> DataFrame:
