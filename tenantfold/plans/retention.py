@@ -111,8 +111,13 @@ def copy_to_archive(live: DataFrame, archive_path: str, spark: SparkSession, cut
 
 def identical_in_archive(archive: DataFrame, cutoff: int, key: str = "event_id", time_col: str = "event_time",
                         columns=EVENT_COLUMNS) -> Callable[[DataFrame], DataFrame]:
-    """A flag for :meth:`LiveTable.remove`: expired rows whose archive copy (same key) is equal in every column."""
-    arch = archive.select(*[F.col(c).alias(f"_a_{c}") for c in columns]).withColumn("_hit", F.lit(True))
+    """A flag for :meth:`LiveTable.remove`: expired rows whose archive copy (same key) is equal in every column.
+
+    Only archive rows that are themselves expired can equal an expired live row, so
+    the archive is filtered on the same cutoff before the join (and its scan skips the rest).
+    """
+    arch = (archive.filter(expired(time_col, cutoff))
+            .select(*[F.col(c).alias(f"_a_{c}") for c in columns]).withColumn("_hit", F.lit(True)))
 
     def flag(df: DataFrame) -> DataFrame:
         cond = F.col(key) == F.col(f"_a_{key}")
@@ -282,6 +287,12 @@ LIVE_LAYOUT = {
     "recharge_order": ("period", lambda: F.date_format("creation_time", "yyyyMM")),
 }
 
+# For a range key that the partition value grows with: the partitions that can hold keys in [lo, hi].
+PARTITION_BOUNDS = {
+    ("match_event", "event_time"): lambda lo, hi: F.col("event_day").between(
+        utc_day_of_millis(F.lit(lo)), utc_day_of_millis(F.lit(hi))),
+}
+
 
 def run_policies(spark: SparkSession, root: str, as_of: datetime = AS_OF, work: str | None = None) -> list[tuple]:
     """Run every retention policy in id order; later policies see earlier results."""
@@ -320,8 +331,14 @@ def run_policies(spark: SparkSession, root: str, as_of: datetime = AS_OF, work:
                                       f"{work}/policy-{pid}")
             archived, deleted = out["archived_rows"], out["deleted_rows"]
         else:
-            deleted = tables[src].remove(lambda df, pr=predicate: df.withColumn("_doomed", pr), None,
-                                         f"{work}/policy-{pid}/staging-{uuid.uuid4().hex[:8]}")
+            # the policy's range key bounds the rows in scope; the predicate is rechecked inside the bounds
+            table = tables[src]
+            scope = changes.resolve_scope(table.rows(), p["field_name"], predicate)
+            bound = PARTITION_BOUNDS.get((src, p["field_name"]))
+            prune = bound(scope.lo, scope.hi) if bound and not scope.empty else None
+            deleted = 0 if scope.empty else table.remove(
+                lambda df, flag=scope.flag: df.withColumn("_doomed", flag), prune,
+                f"{work}/policy-{pid}/staging-{uuid.uuid4().hex[:8]}")
             archived = 0
             state.write(deleted_rows=deleted)
         state.write(cutoff_ms=cutoff, start_time=datetime.now(timezone.utc).isoformat(), end_time=datetime.now(timezone.utc).isoformat())

@@ -128,3 +128,19 @@ def test_recent_periods_and_scan(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 9, 30, 23, 59),), (dt.datetime(2026, 10, 1),), (dt.datetime(2027, 1, 1),)],
                                "ts timestamp_ntz")
     assert scan_periods(df, "ts", ["202610", "202611", "202612"]).count() == 1
+
+
+def test_retention_policies_run_in_order(spark, sf001):
+    from tenantfold.plans import retention
+    from tests.compare import duckdb_connection
+
+    got = {r.id: (r.status, r.cutoff_ms, r.archived_rows, r.deleted_rows)
+           for r in retention.run_retention_policies(spark, sf001).collect()}
+    con = duckdb_connection(sf001)
+    c30, c60 = retention.cutoff_millis(retention.AS_OF, 30), retention.cutoff_millis(retention.AS_OF, 60)
+    expired = con.execute(f"SELECT count(*) FROM match_event WHERE event_time < {c30}").fetchone()[0]
+    # the 30-day purge runs first, so the 60-day archive policy finds nothing left to move
+    assert got[1] == ("done", c30, 0, expired)
+    assert got[2] == ("done", c60, 0, 0)
+    assert got[3] == ("disabled", None, 0, 0)
+    assert got[4] == ("unfinished", None, 0, 0)
