@@ -267,6 +267,24 @@ class MergeState:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_folder(name))
 
+    def mark_merged(self, fid: int) -> None:
+        """Record a manifest entry as merged (status 1), after its table is complete."""
+        fs.write_text(self.spark, f"{self.folder}/manifest_status/{fid}.json",
+                      json.dumps({"fid": fid, "merge_status": 1, "updated": datetime.now(timezone.utc).isoformat()}))
+
+    def manifest(self, manifest: DataFrame) -> DataFrame:
+        """The manifest with the statuses this run recorded applied."""
+        marks = fs.list_dir(self.spark, f"{self.folder}/manifest_status")
+        done = [int(name.split(".")[0]) for name, is_dir, _ in marks if not is_dir and name.endswith(".json")]
+        return manifest.withColumn(
+            "merge_status",
+            F.when(F.col("fid").isin(done), F.lit(1)).otherwise(F.col("merge_status")).cast(manifest.schema["merge_status"].dataType),
+        )
+
+    def merge_log(self) -> DataFrame:
+        """Every outcome logged by this run, as rows."""
+        return self.spark.read.json(f"{self.folder}/merge_log")
+
     def log(self, info: dict) -> None:
         row = {"logged": datetime.now(timezone.utc).isoformat(), **{k: info.get(k) for k in sorted(info)}}
         fs.write_text(self.spark, f"{self.folder}/merge_log/{info.get('table', 'entry')}-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}.json",
@@ -410,6 +428,7 @@ def merge_dataset(spark: SparkSession, root: str, state_folder: str,
             state.log(dict(info, reason="no declared key roles for this table"))
             continue
         info = state.write_table(table_key, merged, expected, base)
+        state.mark_merged(m["fid"])
         outcomes.append(info)
         if on_table_done is not None:
             on_table_done(info)

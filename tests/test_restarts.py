@@ -101,3 +101,13 @@ def test_event_stream_keeps_each_event_once(spark, sf001):
     got = spark.read.parquet(sink)
     assert got.count() == events.select("event_id").distinct().count()
     assert rows_of(got) == rows_of(events.dropDuplicates(["event_id"]).select(*got.columns))
+
+
+def test_dataset_merge_records_status_and_log(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="merge-status-")
+    outcomes = M.merge_dataset(spark, sf001, folder)
+    state = M.MergeState(spark, folder)
+    manifest = state.manifest(spark.read.parquet(f"{sf001}/merge_manifest.parquet"))
+    assert manifest.filter(F.col("merge_status") != 1).count() == 0
+    logged = {r.fid for r in state.merge_log().select("fid").collect()}
+    assert logged == {o["fid"] for o in outcomes}
