@@ -1,6 +1,6 @@
 """Column expressions built only from Spark's own functions, so they stay in the JVM."""
 
-from tenantfold.functions.keys import offset_from_max, shift_embedded_id, shift_key
+from tenantfold.functions.keys import offset_from_max, row_hash, shift_embedded_id, shift_key
 from tenantfold.functions.lists import (
     affix_tokens,
     list_contains,
@@ -17,6 +17,7 @@ __all__ = [
     "literal_split",
     "offset_from_max",
     "parse_ticket_time",
+    "row_hash",
     "shift_embedded_id",
     "shift_key",
     "shift_path_ids",

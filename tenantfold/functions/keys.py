@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_STEP = 10000  # keys are shifted in whole multiples of this step
@@ -38,3 +38,12 @@ def shift_embedded_id(code: str | Column, key: str | Column, offset: int | Colum
     off = offset if isinstance(offset, Column) else F.lit(offset)
     replaced = F.replace(c, F.concat(F.lit("-"), k.cast("string")), F.concat(F.lit("-"), (k + off.cast("long")).cast("string")))
     return F.when(k.isNull(), c).otherwise(replaced)
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of the whole row.
+
+    Added as the last range-partitioning key, it splits a value shared by a large
+    share of the rows over several range partitions (identical rows stay together).
+    """
+    return F.xxhash64(*[F.col(c) for c in df.columns])

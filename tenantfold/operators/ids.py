@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantfold.functions.keys import row_hash
 from tenantfold.runtime import cut_lineage
 
 
@@ -26,7 +27,7 @@ def dense_sequence(df: DataFrame, order_by: list[str], seq_col: str = "_seq", pa
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
+    tie = row_hash(df)
     keys = [*order_by, "_tie"]
     ordered = (
         df.withColumn("_tie", tie)

@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tenantfold.functions.keys import row_hash
 from tenantfold.sources import fs
 from tenantfold.sources.store import current_version, publish, read_marker, write_version
 
@@ -140,7 +141,9 @@ def cluster_table(spark: SparkSession, table_root: str, cols: list[str],
     before = storage_figures(spark, table_root, target_file_bytes)
     old = read_current(spark, table_root)
     n = _files_for(before["size_bytes"], target_file_bytes)
-    laid_out = old.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    # the row hash splits a value shared by many rows over several files; each file stays sorted by ``cols``
+    laid_out = (old.withColumn("_spread", row_hash(old)).repartitionByRange(n, *cols, "_spread")
+                .sortWithinPartitions(*cols).drop("_spread"))
     new_version = _verified_swap(spark, table_root, laid_out, old, {"clustered_by": list(cols), "before": before})
     return Rewrite(True, before, storage_figures(spark, table_root, target_file_bytes), new_version)
 

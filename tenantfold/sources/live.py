@@ -19,6 +19,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantfold.functions.keys import row_hash
 from tenantfold.sources import fs
 
 MS_PER_DAY = 86_400_000
@@ -43,11 +44,14 @@ class LiveTable:
         """Write ``df`` as a new live table partitioned by ``partition_value``.
 
         Rows are range-partitioned on the partition value first, so each task writes
-        a contiguous run of partitions and every partition gets few, full files.
+        a contiguous run of partitions and every partition gets few, full files; a
+        row hash breaks ties, so a period holding a large share of the rows is
+        written by several tasks rather than one.
         """
         spark = df.sparkSession
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = df.withColumn(partition_col, partition_value).repartitionByRange(n, partition_col)
+        rows = df.withColumn(partition_col, partition_value)
+        rows = rows.withColumn("_spread", row_hash(rows)).repartitionByRange(n, partition_col, "_spread").drop("_spread")
         rows.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
         return cls(spark, path, partition_col, owned=True)
 

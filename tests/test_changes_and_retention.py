@@ -107,6 +107,19 @@ def test_live_table_clears_partitions_it_did_not_create(spark):
     assert sorted(r.id for r in existing.rows().collect()) == [4, 5, 6, 7]
 
 
+def test_live_table_spreads_a_hot_period_over_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="live-")
+    day = 86_400_000
+    # a third of the rows fall on day 0; the rest spread over ten days
+    rows = [(i, 0 if i % 3 == 0 else (i % 10) * day + 1) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, t long")
+    live = LiveTable.stage(df, f"{folder}/t", "d", utc_day_of_millis("t"), partitions=8)
+    hot_files = [n for n in os.listdir(f"{folder}/t/d=1970-01-01") if n.endswith(".parquet")]
+    assert len(hot_files) > 1
+    assert live.rows().count() == 3000
+    assert sorted(r.id for r in live.rows().collect()) == list(range(3000))
+
+
 def test_period_writes_refuse_filled_periods(spark):
     folder = tempfile.mkdtemp(prefix="periods-")
     ddl = "id long, ts timestamp_ntz, amount decimal(18,2)"
