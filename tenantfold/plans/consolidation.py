@@ -21,7 +21,7 @@ from tenantfold.operators import schema as schemaops
 from tenantfold.operators.joins import bounded_rows, broadcast_if_small
 from tenantfold.plans import merge as M
 from tenantfold.plans.specs import logical_name
-from tenantfold.runtime import cut_lineage, run_folder
+from tenantfold.runtime import run_folder
 
 NEW_LEVEL = "Newcomer"  # level every incoming member is put in by ``assign_level``
 
@@ -223,13 +223,13 @@ def merge_recharge_orders(spark: SparkSession, root: str, months: tuple[str, ...
     members, orders = inputs.table("member_user"), inputs.table("recharge_order")
     offset = state.offset(members)
     rename_map = state.rename_map(members, read_table(spark, root, "rename_override"))
-    # numbered once for all months and checkpointed, so each month's table is a slice of the same result
-    merged = cut_lineage(M.fold_orders(orders, rename_map, offset, months))
+    if not M.columns_fit(tenant_rows(orders, SOURCE).schema, tenant_rows(orders, TARGET).schema, strict=True):
+        raise RuntimeError("recharge_order: source columns do not fit the target")
+    # numbered once for all months and written partitioned by month; each month's table is one partition
+    family = state.family("recharge_order", lambda: M.fold_orders(orders, rename_map, offset, months))
     for month in months:
-        if not M.columns_fit(tenant_rows(orders, SOURCE).schema, tenant_rows(orders, TARGET).schema, strict=True):
-            raise RuntimeError(f"recharge_order_{month}: source columns do not fit the target")
         expected = sum(inputs.rows("recharge_order", t, month) for t in (TARGET, SOURCE))
-        state.write_table(f"recharge_order_{month}", M.orders_in_months(merged, (month,)), expected,
+        state.write_table(f"recharge_order_{month}", M.family_month(family, month), expected,
                           {"table": f"recharge_order_{month}"})
     out = None
     for month in months:

@@ -40,7 +40,6 @@ from tenantfold.operators.keys import key_offset, shift_keys, shift_paths
 from tenantfold.operators.names import audit_renames, build_rename_map, propagate_renames, rename_members
 from tenantfold.operators.schema import columns_fit
 from tenantfold.plans.specs import SPECS, TableSpec, logical_name
-from tenantfold.runtime import cut_lineage
 from tenantfold.sources import fs
 from tenantfold.sources.store import is_complete, mark_complete, read_marker
 
@@ -49,6 +48,7 @@ ORIGIN = "merged"                    # registration source stamped on incoming m
 AS_OF = datetime(2027, 1, 1, 0, 0)   # update time stamped on renamed members
 RECENT_MONTHS = ("202610", "202611", "202612")  # the order months a merge carries over
 MANIFEST_ROWS = 100_000              # a merge manifest is configuration; refuse anything larger
+FAMILY_PERIOD = "_period"            # month partition column of a written table family
 
 MODE_COPY, MODE_REKEY, MODE_ADDITIVE = "copy", "rekey", "additive"
 
@@ -212,6 +212,14 @@ def fold_report(report: DataFrame) -> ReportMerge:
     return fold_additive(tenant_rows(report, TARGET), tenant_rows(report, SOURCE), SPECS["download_report"])
 
 
+def family_month(family: DataFrame, period: str | None) -> DataFrame:
+    """One yyyyMM month of a family written by :meth:`MergeState.family` (all rows if ``period`` is None)."""
+    if period is None:
+        return family.drop(FAMILY_PERIOD)
+    # the partition value may be read back as a number; compared as text it still prunes the listing
+    return family.filter(F.col(FAMILY_PERIOD).cast("string") == F.lit(period)).drop(FAMILY_PERIOD)
+
+
 # ---------------------------------------------------------------- run state
 
 
@@ -267,6 +275,22 @@ class MergeState:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_folder(name))
 
+    def family(self, name: str, build: Callable[[], DataFrame], time_col: str = "creation_time") -> DataFrame:
+        """All months of a monthly table family, merged together once and written partitioned by month.
+
+        The family is written to the run folder (a lineage cut that survives lost
+        executors) and marked complete; a rerun reads it back instead of rebuilding it,
+        so every month keeps the numbering of the first run. Each month's table is then
+        a partition-pruned read of it (:func:`family_month`).
+        """
+        folder = f"{self.folder}/families/{name}"
+        if not is_complete(self.spark, folder):
+            rows = build()
+            (rows.withColumn(FAMILY_PERIOD, F.date_format(time_col, "yyyyMM"))
+             .write.mode("overwrite").partitionBy(FAMILY_PERIOD).parquet(folder))
+            mark_complete(self.spark, folder, {"table": name})
+        return self.spark.read.parquet(folder)
+
     def mark_merged(self, fid: int) -> None:
         """Record a manifest entry as merged (status 1), after its table is complete."""
         fs.write_text(self.spark, f"{self.folder}/manifest_status/{fid}.json",
@@ -377,7 +401,6 @@ def merge_dataset(spark: SparkSession, root: str, state_folder: str,
         return (0 if logical_name(m["target_table"])[0] == "member_user" else 1, m["fid"])
 
     outcomes = []
-    order_family = None
     order_months = tuple(sorted(p for p in (logical_name(m["target_table"])[1] for m in pending
                                             if logical_name(m["target_table"])[0] == "recharge_order") if p))
     for m in sorted(pending, key=member_first):
@@ -405,10 +428,10 @@ def merge_dataset(spark: SparkSession, root: str, state_folder: str,
             merged = fold_settlements(df, rename_map, offset)
             expected = tgt_rows + src_rows
         elif name == "recharge_order" and mode == MODE_REKEY:
-            if order_family is None:
-                # the months are numbered together once; each month's table is a slice of that result
-                order_family = cut_lineage(fold_orders(df, rename_map, offset, months=order_months or None))
-            merged = orders_in_months(order_family, (period,) if period else None)
+            # the months are numbered together once; each month's table is one partition of that result
+            family = state.family("recharge_order",
+                                  lambda: fold_orders(df, rename_map, offset, months=order_months or None))
+            merged = family_month(family, period)
             expected = tgt_rows + src_rows
         elif name == "download_report" and mode == MODE_ADDITIVE:
             rm = fold_report(df)

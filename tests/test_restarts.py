@@ -22,15 +22,22 @@ def rows_of(df):
     return normalized(tuple(r) for r in df.collect())
 
 
-def test_dataset_merge_resumes_after_a_stop(spark, sf001):
+@pytest.fixture(scope="module")
+def clean_merge(spark, sf001):
     clean = tempfile.mkdtemp(prefix="merge-clean-")
-    clean_out = M.merge_dataset(spark, sf001, clean)
+    return clean, M.merge_dataset(spark, sf001, clean)
+
+
+# stopped after the members and settlements, and after the first of the monthly order tables
+@pytest.mark.parametrize("stop_after", [2, 4])
+def test_dataset_merge_resumes_after_a_stop(spark, sf001, clean_merge, stop_after):
+    clean, clean_out = clean_merge
     stopped = tempfile.mkdtemp(prefix="merge-stop-")
     done = []
 
     def stop(info):
         done.append(info["table"])
-        if len(done) == 2:
+        if len(done) == stop_after:
             raise Stop()
 
     with pytest.raises(Stop):
