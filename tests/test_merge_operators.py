@@ -127,6 +127,18 @@ def test_team_sizes_against_brute_force(spark):
     assert got[("target", 1)] == 4 and got[("source", 1)] == 2
 
 
+def test_team_sizes_on_a_deep_chain_and_a_cycle(spark, monkeypatch):
+    # fold the checkpointed rounds every 3 rounds so a 12-deep chain folds several times
+    monkeypatch.setattr(hierarchy, "FOLD_ROUNDS", 3)
+    chain = [("target", 1, 0)] + [("target", i, i - 1) for i in range(2, 13)]
+    cycle = [("source", i, i % 5 + 1) for i in range(1, 6)] + [("source", 6, 3), ("source", 7, 6)]
+    rows = chain + cycle
+    df = spark.createDataFrame(rows, "tenant string, user_id long, parent_id long")
+    got = {(r.tenant, r.user_id): r.team_size for r in hierarchy.team_sizes(df).collect()}
+    assert got == brute_team_sizes(rows)
+    assert got[("target", 1)] == 11 and got[("source", 3)] == 6
+
+
 def test_dense_sequence_spreads_a_hot_key(spark):
     # a third of the rows share one order value; they must not all land in one range partition
     rows = [(0 if i % 3 == 0 else i, i) for i in range(3000)]
