@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,14 +51,20 @@ def ingest_orders_to_periods(spark: SparkSession, source_path: str, sink: str, c
     stream = _source(spark, source_path, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # kept for the two passes below (months touched, then the write); a lost block is re-read from its files
         rows = batch.dropDuplicates(list(key)).withColumn(PERIOD_COL, F.date_format(time_col, "yyyyMM"))
-        months = [r[0] for r in rows.select(PERIOD_COL).distinct().collect()]
-        if not months:
-            return
-        if fs.exists(spark, sink):
-            written = spark.read.schema(rows.schema).parquet(sink).filter(F.col(PERIOD_COL).isin(months))
-            rows = rows.join(written.select(*key), list(key), "left_anti")
-        rows.sortWithinPartitions(PERIOD_COL).write.mode("append").partitionBy(PERIOD_COL).parquet(sink)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            months = [r[0] for r in rows.select(PERIOD_COL).distinct().collect()]
+            if not months:
+                return
+            new = rows
+            if fs.exists(spark, sink):
+                written = spark.read.schema(rows.schema).parquet(sink).filter(F.col(PERIOD_COL).isin(months))
+                new = rows.join(written.select(*key), list(key), "left_anti")
+            new.sortWithinPartitions(PERIOD_COL).write.mode("append").partitionBy(PERIOD_COL).parquet(sink)
+        finally:
+            rows.unpersist()
 
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
