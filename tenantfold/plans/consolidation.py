@@ -225,12 +225,12 @@ def merge_recharge_orders(spark: SparkSession, root: str, months: tuple[str, ...
     rename_map = state.rename_map(members, read_table(spark, root, "rename_override"))
     if not M.columns_fit(tenant_rows(orders, SOURCE).schema, tenant_rows(orders, TARGET).schema, strict=True):
         raise RuntimeError("recharge_order: source columns do not fit the target")
-    # numbered once for all months and written partitioned by month; each month's table is one partition
+    # numbered once for all months and written partitioned by month; each month's table is its partition folder
     family = state.family("recharge_order", lambda: M.fold_orders(orders, rename_map, offset, months))
     for month in months:
         expected = sum(inputs.rows("recharge_order", t, month) for t in (TARGET, SOURCE))
-        state.write_table(f"recharge_order_{month}", M.family_month(family, month), expected,
-                          {"table": f"recharge_order_{month}"})
+        state.seal_family_month(f"recharge_order_{month}", family.drop(M.FAMILY_PERIOD), expected,
+                                {"table": f"recharge_order_{month}"})
     out = None
     for month in months:
         t = state.read(f"recharge_order_{month}")

@@ -252,8 +252,15 @@ class MergeState:
 
     # tables -----------------------------------------------------------------
     def table_folder(self, name: str) -> str:
+        """Where a merged table lives: a month of a written family is that family's partition folder."""
+        base, period = logical_name(name)
+        if period and is_complete(self.spark, self.family_folder(base)):
+            return f"{self.family_folder(base)}/{FAMILY_PERIOD}={period}"
         return f"{self.folder}/tables/{name}"
 
+    def family_folder(self, base: str) -> str:
+        return f"{self.folder}/families/{base}"
+
     def done(self, name: str) -> bool:
         return is_complete(self.spark, self.table_folder(name))
 
@@ -264,6 +271,20 @@ class MergeState:
         """Write a merged table, verify its row count, then mark it complete with its outcome."""
         folder = self.table_folder(name)
         df.write.mode("overwrite").parquet(folder)
+        return self._seal(name, folder, expected_rows, outcome)
+
+    def seal_family_month(self, name: str, empty: DataFrame, expected_rows: int | None, outcome: dict) -> dict:
+        """Verify one month of a written family in place and mark it complete; nothing is rewritten.
+
+        A month without rows has no partition folder; it gets an empty table of the
+        family's columns (``empty``) so that it reads like any other merged table.
+        """
+        folder = self.table_folder(name)
+        if not fs.exists(self.spark, folder):
+            empty.limit(0).write.mode("overwrite").parquet(folder)
+        return self._seal(name, folder, expected_rows, outcome)
+
+    def _seal(self, name: str, folder: str, expected_rows: int | None, outcome: dict) -> dict:
         actual = self.spark.read.parquet(folder).count()
         if expected_rows is not None and actual != expected_rows:
             raise RuntimeError(f"{name}: wrote {actual} rows, expected {expected_rows}")
@@ -281,9 +302,10 @@ class MergeState:
         The family is written to the run folder (a lineage cut that survives lost
         executors) and marked complete; a rerun reads it back instead of rebuilding it,
         so every month keeps the numbering of the first run. Each month's table is then
-        a partition-pruned read of it (:func:`family_month`).
+        its partition folder, sealed by :meth:`seal_family_month` (or a partition-pruned
+        read of it, :func:`family_month`).
         """
-        folder = f"{self.folder}/families/{name}"
+        folder = self.family_folder(name)
         if not is_complete(self.spark, folder):
             rows = build()
             (rows.withColumn(FAMILY_PERIOD, F.date_format(time_col, "yyyyMM"))
@@ -431,6 +453,13 @@ def merge_dataset(spark: SparkSession, root: str, state_folder: str,
             # the months are numbered together once; each month's table is one partition of that result
             family = state.family("recharge_order",
                                   lambda: fold_orders(df, rename_map, offset, months=order_months or None))
+            if period:
+                info = state.seal_family_month(table_key, family.drop(FAMILY_PERIOD), tgt_rows + src_rows, base)
+                state.mark_merged(m["fid"])
+                outcomes.append(info)
+                if on_table_done is not None:
+                    on_table_done(info)
+                continue
             merged = family_month(family, period)
             expected = tgt_rows + src_rows
         elif name == "download_report" and mode == MODE_ADDITIVE:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tenantfold.plans import merge as M
 from tenantfold.plans import retention
-from tenantfold.sources import store
 from tenantfold.streaming import jobs
 from tests.compare import normalized
 
@@ -42,19 +41,37 @@ def test_dataset_merge_resumes_after_a_stop(spark, sf001, clean_merge, stop_afte
 
     with pytest.raises(Stop):
         M.merge_dataset(spark, sf001, stopped, on_table_done=stop)
-    finished = {t: store.read_marker(spark, f"{stopped}/tables/{t}") for t in done}
+    stopped_state, clean_state = M.MergeState(spark, stopped), M.MergeState(spark, clean)
+    finished = {t: stopped_state.outcome(t) for t in done}
     resumed_out = M.merge_dataset(spark, sf001, stopped)
     key = ("fid", "status", "source_rows", "target_rows_before", "target_rows_after")
     assert [tuple(o[k] for k in key) for o in resumed_out] == [tuple(o[k] for k in key) for o in clean_out]
     for t in done:  # finished tables were left untouched
-        assert store.read_marker(spark, f"{stopped}/tables/{t}") == finished[t]
+        assert stopped_state.outcome(t) == finished[t]
     for o in clean_out:
         if o["status"] == "done":
-            a = spark.read.parquet(f"{clean}/tables/{o['table']}")
-            b = spark.read.parquet(f"{stopped}/tables/{o['table']}")
+            a = clean_state.read(o["table"])
+            b = stopped_state.read(o["table"])
             assert rows_of(a) == rows_of(b), o["table"]
 
 
+def test_family_months_are_sealed_in_place(spark):
+    state = M.MergeState(spark, tempfile.mkdtemp(prefix="merge-family-"))
+    rows = spark.createDataFrame([(1, "2026-10-05 00:00:00"), (2, "2026-11-05 00:00:00"), (3, "2026-11-30 23:59:59")],
+                                 "id long, t string").withColumn("creation_time", F.to_timestamp("t")).drop("t")
+    family = state.family("recharge_order", lambda: rows)
+    empty = family.drop(M.FAMILY_PERIOD)
+    for month, n in (("202610", 1), ("202611", 2), ("202612", 0)):
+        info = state.seal_family_month(f"recharge_order_{month}", empty, n, {"table": f"recharge_order_{month}"})
+        assert info["target_rows_after"] == n
+        assert state.done(f"recharge_order_{month}")
+        assert state.table_folder(f"recharge_order_{month}").endswith(f"{M.FAMILY_PERIOD}={month}")
+    assert sorted(r.id for r in state.read("recharge_order_202611").collect()) == [2, 3]
+    assert state.read("recharge_order_202612").columns == ["id", "creation_time"]
+    with pytest.raises(RuntimeError):
+        state.seal_family_month("recharge_order_202610", empty, 5, {"table": "recharge_order_202610"})
+
+
 def test_archive_resumes_after_stop_between_copy_and_delete(spark, sf001):
     clean = rows_of(retention.archive_expired_events(spark, sf001))
     work = tempfile.mkdtemp(prefix="archive-stop-")
