@@ -78,9 +78,11 @@ def activity_eligible_members(spark: SparkSession, root: str) -> DataFrame:
     levels = acts.select(
         "activity_id", "required_tags", "tag_delim",
         F.explode(F.filter(literal_split("level_path", PATH_DELIM), lambda t: t != F.lit(""))).alias("level_token"),
-    ).select("activity_id", "required_tags", "tag_delim", F.col("level_token").try_cast("int").alias("level_id"))
-    members = read_table(spark, root, "member_user").filter(F.col("user_level_id").isNotNull())
-    joined = members.join(broadcast_if_small(levels), members["user_level_id"] == levels["level_id"])
+    )
+    # a level qualifies when its decimal text is a token, so "07" or " 7" does not stand for level 7
+    members = (read_table(spark, root, "member_user").filter(F.col("user_level_id").isNotNull())
+               .withColumn("_level_text", F.col("user_level_id").cast("string")))
+    joined = members.join(broadcast_if_small(levels), members["_level_text"] == levels["level_token"])
     return (
         joined.filter(list_contains(F.col("required_tags"), F.col("tag_list"), F.col("tag_delim"), TAG_DELIM))
         .select(F.col("activity_id").cast("int"), "tenant", "user_id")

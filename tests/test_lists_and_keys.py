@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tenantfold.functions.keys import offset_from_max, shift_embedded_id
 from tenantfold.functions.lists import affix_tokens, list_contains, literal_split, shift_path_ids, template_tokens
 from tenantfold.functions.tickets import parse_ticket_time, whole_minutes_between
 from tenantfold.operators.keys import next_key_floor
+from tenantfold.plans import cleansing
 from tenantfold.plans.retention import cutoff_millis
 
 
@@ -107,3 +109,19 @@ def test_ticket_times(spark):
     assert out[2]["a"] == dt.datetime(2021, 11, 1, 9, 0)
     assert [r["got"] for r in out] == [r["m"] for r in out]
     assert out[3]["a"] is None and out[4]["a"] is None and out[5]["a"] is None and out[5]["b"] is None
+
+
+def test_promotion_levels_match_as_tokens(spark):
+    folder = tempfile.mkdtemp(prefix="promotions-")
+    activities = spark.createDataFrame(
+        [(1, "VIP", ",", "_7__12_", True), (2, None, ",", "07_ 7", True), (3, "VIP", ",", "7", False),
+         (4, "", ",", None, True)],
+        "activity_id int, required_tags string, tag_delim string, level_path string, is_enable boolean")
+    members = spark.createDataFrame(
+        [("target", 1, 7, "vip,new"), ("target", 2, 12, "new"), ("source", 1, 7, None), ("target", 3, None, "vip")],
+        "tenant string, user_id long, user_level_id int, tag_list string")
+    activities.write.parquet(f"{folder}/discount_activity.parquet")
+    members.write.parquet(f"{folder}/member_user.parquet")
+    got = {tuple(r) for r in cleansing.activity_eligible_members(spark, folder).collect()}
+    # level 7 is a token of "_7__12_" but not of "07_ 7"; a disabled or path-less promotion matches no one
+    assert got == {(1, "target", 1)}
