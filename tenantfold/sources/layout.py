@@ -121,7 +121,9 @@ def compact_table(spark: SparkSession, table_root: str, min_waste_mb: float = 10
         return Rewrite(False, before, before, None)
     old = read_current(spark, table_root)
     n = _files_for(before["size_bytes"], target_file_bytes)
-    version = _verified_swap(spark, table_root, old.repartition(n), old, dict(log, action="compact"))
+    # the scan already packs small files into bounded splits; coalescing them into n tasks
+    # writes files near the target size without shuffling the table
+    version = _verified_swap(spark, table_root, old.coalesce(n), old, dict(log, action="compact"))
     after = storage_figures(spark, table_root, target_file_bytes)
     fs.write_text(spark, f"{table_root}/_COMPACTION_LOG.json", json.dumps(dict(log, rewritten=True, after=after)))
     return Rewrite(True, before, after, version)

@@ -96,6 +96,17 @@ def test_compaction_and_clustering(spark):
     assert layout.fingerprint(layout.read_current(spark, root)) == fingerprint
 
 
+def test_compaction_writes_the_target_file_count(spark):
+    folder = tempfile.mkdtemp(prefix="compact-")
+    rows = spark.range(0, 3000).select(F.col("id"), (F.col("id") % 13).alias("g"))
+    root = f"{folder}/t"
+    layout.create_managed(rows.repartition(30), root)
+    size = layout.storage_figures(spark, root)["size_bytes"]
+    done = layout.compact_table(spark, root, min_waste_mb=0, target_file_bytes=size // 3 + 1)
+    assert done.rewritten and done.after["files"] == 3
+    assert layout.fingerprint(layout.read_current(spark, root)) == layout.fingerprint(rows)
+
+
 def test_export_refuses_an_existing_snapshot(spark):
     folder = tempfile.mkdtemp(prefix="export-")
     tables = {"t": spark.range(0, 250)}
