@@ -2,9 +2,10 @@
 
 Managed tables are versioned folders: a table root holds version folders and a
 ``_CURRENT`` pointer. A rewrite goes to a new version, is verified against the
-old one (row count and two independent order-free hash sums over all columns),
-and only then is the pointer moved. Old versions are left in place for the
-operator to retire; nothing here deletes data it was pointed at.
+old one (row count and two independent order-free hash sums over all columns,
+gathered from the old rows while they are written), and only then is the
+pointer moved. Old versions are left in place for the operator to retire;
+nothing here deletes data it was pointed at.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tenantfold.functions.keys import row_hash
 from tenantfold.sources import fs
-from tenantfold.sources.store import current_version, publish, read_marker, write_version
+from tenantfold.sources.store import current_version, is_complete, mark_complete, publish, read_marker, write_version
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024  # files smaller than this count as waste
 MB = 1024 * 1024
@@ -40,17 +41,34 @@ def create_managed(df: DataFrame, table_root: str, info: dict | None = None) ->
 # ------------------------------------------------------------------ fingerprints
 
 
-def fingerprint(df: DataFrame) -> tuple[int, int, int]:
-    """(rows, sum of xxhash64, sum of murmur3) over whole rows: equal multisets give equal fingerprints."""
+def _fingerprint_columns(df: DataFrame) -> list:
     cols = [F.col(c) for c in df.columns]
-    row = df.agg(
+    return [
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
         F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
-    ).first()
+    ]
+
+
+def _as_fingerprint(row) -> tuple[int, int, int]:
     return int(row["n"]), int(row["h1"] or 0), int(row["h2"] or 0)
 
 
+def fingerprint(df: DataFrame) -> tuple[int, int, int]:
+    """(rows, sum of xxhash64, sum of murmur3) over whole rows: equal multisets give equal fingerprints."""
+    return _as_fingerprint(df.agg(*_fingerprint_columns(df)).first())
+
+
+def observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with its fingerprint gathered by the action that runs it, in that action's own pass.
+
+    Observe the frame the write itself consumes (after any shuffle), so a recomputed
+    upstream stage cannot count its rows twice.
+    """
+    obs = Observation()
+    return df.observe(obs, *_fingerprint_columns(df)), obs
+
+
 # ------------------------------------------------------------------ storage figures
 
 
@@ -99,9 +117,15 @@ def _files_for(size_bytes: int, target_file_bytes: int) -> int:
     return max(1, -(-size_bytes // target_file_bytes))
 
 
-def _verified_swap(spark: SparkSession, table_root: str, new_rows: DataFrame, old: DataFrame, info: dict) -> str:
-    version = write_version(new_rows, table_root)
-    if fingerprint(spark.read.parquet(version)) != fingerprint(old):
+def _verified_swap(spark: SparkSession, table_root: str, new_rows: DataFrame, info: dict) -> str:
+    """Write ``new_rows`` (the old version's rows, laid out anew) and publish it if the files hold exactly them.
+
+    The rows read from the old version are fingerprinted while they are written, so
+    the old version is read once.
+    """
+    rows, seen = observed(new_rows)
+    version = write_version(rows, table_root)
+    if fingerprint(spark.read.parquet(version)) != _as_fingerprint(seen.get):
         raise RuntimeError(f"{table_root}: rewritten copy differs from the original; not swapped")
     publish(spark, table_root, version, info)
     return version
@@ -123,7 +147,7 @@ def compact_table(spark: SparkSession, table_root: str, min_waste_mb: float = 10
     n = _files_for(before["size_bytes"], target_file_bytes)
     # the scan already packs small files into bounded splits; coalescing them into n tasks
     # writes files near the target size without shuffling the table
-    version = _verified_swap(spark, table_root, old.coalesce(n), old, dict(log, action="compact"))
+    version = _verified_swap(spark, table_root, old.coalesce(n), dict(log, action="compact"))
     after = storage_figures(spark, table_root, target_file_bytes)
     fs.write_text(spark, f"{table_root}/_COMPACTION_LOG.json", json.dumps(dict(log, rewritten=True, after=after)))
     return Rewrite(True, before, after, version)
@@ -146,7 +170,7 @@ def cluster_table(spark: SparkSession, table_root: str, cols: list[str],
     # the row hash splits a value shared by many rows over several files; each file stays sorted by ``cols``
     laid_out = (old.withColumn("_spread", row_hash(old)).repartitionByRange(n, *cols, "_spread")
                 .sortWithinPartitions(*cols).drop("_spread"))
-    new_version = _verified_swap(spark, table_root, laid_out, old, {"clustered_by": list(cols), "before": before})
+    new_version = _verified_swap(spark, table_root, laid_out, {"clustered_by": list(cols), "before": before})
     return Rewrite(True, before, storage_figures(spark, table_root, target_file_bytes), new_version)
 
 
@@ -180,19 +204,27 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], out_root:
 def relocate_tables(spark: SparkSession, tables: dict[str, str], new_root: str) -> DataFrame:
     """Copy every table to a new namespace, verify each copy, then record the old one as retired.
 
-    Verification compares row counts and order-free hash sums of whole rows. The
-    retirement record lives in the new namespace, so the old store may be read-only.
+    Verification compares row counts and order-free hash sums of whole rows; the old
+    table's are gathered while it is copied, so it is read once. A verified copy is
+    marked complete, and a rerun after a stop reuses it instead of copying again.
+    The retirement record lives in the new namespace, so the old store may be read-only.
     """
     fs.mkdirs(spark, new_root)
     rows, retired = [], {}
     for name, old_path in tables.items():
-        old = spark.read.parquet(old_path)
         new_path = f"{new_root.rstrip('/')}/{name}"
-        old.write.mode("errorifexists").parquet(new_path)
-        a, b = fingerprint(old), fingerprint(spark.read.parquet(new_path))
+        if is_complete(spark, new_path):
+            done = read_marker(spark, new_path)
+            retired[name] = done["retired"]
+            rows.append((name, int(done["rows"]), True))
+            continue
+        copied, seen = observed(spark.read.parquet(old_path))
+        copied.write.mode("errorifexists").parquet(new_path)
+        a, b = _as_fingerprint(seen.get), fingerprint(spark.read.parquet(new_path))
         verified = a == b
         if verified:
             retired[name] = {"old": old_path, "new": new_path, "retired": datetime.now(timezone.utc).isoformat()}
+            mark_complete(spark, new_path, {"rows": a[0], "retired": retired[name]})
         rows.append((name, a[0], verified))
     fs.write_text(spark, f"{new_root.rstrip('/')}/_RELOCATED.json", json.dumps(retired, sort_keys=True))
     return spark.createDataFrame(rows, "table_name string, rows bigint, verified boolean")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -125,3 +126,17 @@ def test_relocation_verifies_each_copy(spark):
     out = layout.relocate_tables(spark, {"a": f"{folder}/old/a"}, f"{folder}/new").first()
     assert out.verified and out.rows == 50
     assert os.path.exists(f"{folder}/new/_RELOCATED.json") and os.path.exists(f"{folder}/old/a")
+
+
+def test_relocation_rerun_reuses_verified_copies(spark):
+    folder = tempfile.mkdtemp(prefix="relocate-again-")
+    spark.range(0, 40).write.parquet(f"{folder}/old/a")
+    spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string").write.parquet(f"{folder}/old/b")
+    tables = {"a": f"{folder}/old/a", "b": f"{folder}/old/b"}
+    # a first run that stopped after copying "a" only
+    layout.relocate_tables(spark, {"a": tables["a"]}, f"{folder}/new")
+    out = {r.table_name: (r.rows, r.verified) for r in layout.relocate_tables(spark, tables, f"{folder}/new").collect()}
+    assert out == {"a": (40, True), "b": (3, True)}
+    assert layout.fingerprint(spark.read.parquet(f"{folder}/new/b")) == layout.fingerprint(spark.read.parquet(tables["b"]))
+    with open(f"{folder}/new/_RELOCATED.json") as f:
+        assert sorted(json.load(f)) == ["a", "b"]
