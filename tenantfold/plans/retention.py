@@ -16,7 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenantfold.catalog import ntz, read_table
@@ -96,17 +96,20 @@ def archive_mismatches(live: DataFrame, archive: DataFrame, cutoff: int, key: st
 
 def copy_to_archive(live: DataFrame, archive_path: str, spark: SparkSession, cutoff: int, as_of: datetime,
                     key: str = "event_id", time_col: str = "event_time", columns=EVENT_COLUMNS) -> int:
-    """Append expired live rows whose key is not archived yet (one per key); returns rows added."""
+    """Append expired live rows whose key is not archived yet (one per key); returns rows added.
+
+    The rows are appended straight into the archive they were checked against: the
+    archive's files are listed when the plan is made, so the new files are never read
+    back by this job. A stop during the append leaves some rows archived; the rerun
+    skips their keys and adds the rest.
+    """
     archive = spark.read.parquet(archive_path)
     scope = live.filter(expired(time_col, cutoff)).select(*columns)
     new_rows = changes.insert_ignore(archive, scope, key).withColumn("archived_time", ntz(_naive(as_of)))
-    staged = f"{archive_path}_staging-{uuid.uuid4().hex[:8]}"
-    new_rows.select(*archive.columns).write.mode("errorifexists").parquet(staged)
-    added = spark.read.parquet(staged)
-    n = added.count()
-    if n:
-        added.write.mode("append").parquet(archive_path)
-    return n
+    counted = Observation()
+    (new_rows.select(*archive.columns).observe(counted, F.count(F.lit(1)).alias("n"))
+     .write.mode("append").parquet(archive_path))
+    return int(counted.get["n"])
 
 
 def identical_in_archive(archive: DataFrame, cutoff: int, key: str = "event_id", time_col: str = "event_time",
