@@ -2,8 +2,8 @@
 
 Every run of ``window`` successive words gets a Rabin-Karp hash. Spark deals the hashes to tasks,
 each of which finds, for the hashes it holds, the earliest place (smallest document id, then smallest
-position) and reports all later ones. The reported places of a document merge into maximal intervals,
-and the words in them are removed.
+position) and reports all later ones. A second shuffle brings the reported places of a document together;
+they merge into maximal intervals, and the words in them are removed.
 
 Hashes travel packed, one binary value for each batch of texts and bucket, and a batch reports
 repeats inside itself at once, so a passage that a large share of the rows holds adds one entry per
@@ -21,6 +21,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +36,9 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW, id_col: str = "doc
     buckets = 2 * tables.partitions(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     dealt = texts.mapInArrow(lambda batches: _hashed(batches, window, buckets), _PLACES)
-    later = dealt.groupBy("bucket").applyInArrow(_later_places, "doc_id long, positions binary")
-    return (
-        later.groupBy("doc_id")
-        .agg(F.collect_list("positions").alias("positions"))
-        .mapInArrow(lambda batches: _merged(batches, window), "doc_id long, starts array<int>, ends array<int>")
+    later = dealt.groupBy("bucket").applyInArrow(lambda group: _later_places(group, buckets), _PLACES)
+    return later.groupBy("bucket").applyInArrow(
+        lambda group: _merged(group, window), "doc_id long, starts array<int>, ends array<int>"
     )
 
 
@@ -119,33 +118,38 @@ def _not_first(hashes: np.ndarray, doc: np.ndarray, position: np.ndarray) -> np.
     return later
 
 
-def _later_places(group: pa.Table) -> pa.Table:
-    """Per document, the positions of its windows that also start earlier, among the windows of one bucket."""
+def _read(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, document ids and positions of a bucket; entries without hashes come last."""
+    group = group.take(np.argsort(pc.binary_length(group.column("hashes")).to_numpy() == 0, kind="stable"))
     joined = lambda name, dtype: np.frombuffer(b"".join(group.column(name).to_pylist()), dtype)
-    group = group.sort_by([("hashes", "descending")])  # entries without hashes, known to repeat, come last
-    hashes, doc = joined("hashes", np.uint64), joined("ids", np.int64)
-    position = joined("low", np.uint16).astype(np.int32) | joined("high", np.uint16).astype(np.int32) << 16
+    position = joined("low", np.uint16) | joined("high", np.uint16).astype(np.uint32) << np.uint32(16)
+    return joined("hashes", np.uint64), joined("ids", np.int64), position
+
+
+def _later_places(group: pa.Table, buckets: int) -> pa.Table:
+    """The places in one bucket whose window also starts earlier, packed anew by document."""
+    hashes, doc, position = _read(group)
     later = np.ones(len(doc), bool)
     later[: len(hashes)] = _not_first(hashes, doc[: len(hashes)], position[: len(hashes)])
     doc, position = doc[later], position[later]
-    order = np.argsort(doc, kind="stable")
-    doc, position = doc[order], position[order]
-    begins = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1))
-    sizes = np.diff(np.append(begins, len(doc)))
-    return pa.table({"doc_id": doc[begins], "positions": words.packed(position, sizes * 4)})
-
-
-def _merged(batches, window: int):
-    """Windows that touch or overlap become one interval."""
-    for batch in batches:
-        starts, ends = [], []
-        for parts in batch.column("positions").to_pylist():
-            at = np.unique(np.frombuffer(b"".join(parts), np.int32))
-            gap = np.diff(at) > window
-            starts.append(at[np.insert(gap, 0, True)])
-            ends.append(at[np.append(gap, True)] + np.int32(window))
-        lists = [pa.array(x, pa.list_(pa.int32())) for x in (starts, ends)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], ["doc_id", "starts", "ends"])
+    bucket = (words.mix(doc.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    return pa.Table.from_batches([_packed(bucket[order], None, doc[order], position[order])])
+
+
+def _merged(group: pa.Table, window: int) -> pa.Table:
+    """Windows of a document that touch or overlap become one interval."""
+    _, doc, position = _read(group)
+    order = np.lexsort((position, doc))
+    doc, position = doc[order], position[order].astype(np.int32)
+    new_doc = np.insert(doc[1:] != doc[:-1], 0, True)[: len(doc)]
+    opens = new_doc | np.insert(np.diff(position) > window, 0, True)[: len(doc)]
+    closes = np.append(opens[1:], True)[: len(doc)]
+    lists = np.append(np.flatnonzero(new_doc[opens]), np.count_nonzero(opens)).astype(np.int32)
+    column = lambda values: pa.ListArray.from_arrays(lists, pa.array(values))
+    return pa.table(
+        {"doc_id": doc[new_doc], "starts": column(position[opens]), "ends": column(position[closes] + np.int32(window))}
+    )
 
 
 def _cut(batches, text: str):
