@@ -26,3 +26,8 @@ def shipped_if_small(stored: DataFrame, row_bytes, limit: int = BROADCAST_BYTES)
     """
     size = stored.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0
     return F.broadcast(stored) if size <= limit else stored
+
+
+def unclashing(df: DataFrame, *kept: str) -> DataFrame:
+    """``df`` with all columns but ``kept`` renamed, so that none is taken for a result column of an operator."""
+    return df.toDF(*(c if c in kept else f"_column{i}" for i, c in enumerate(df.columns)))
