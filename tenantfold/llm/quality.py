@@ -193,6 +193,12 @@ def score_texts(docs: DataFrame, model: AdditiveModel, text_col: str = "text", k
     return scored.select(*(F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in rest), "score")
 
 
+def keep_good(docs: DataFrame, model: AdditiveModel, threshold: float = GOOD) -> DataFrame:
+    """``docs`` without the texts that score below ``threshold``."""
+    plain = tables.unclashing(docs, "text")
+    return score_texts(plain, model).where(F.col("score") >= threshold).drop("score").toDF(*docs.columns)
+
+
 def held_out(doc_id: Column | str = "doc_id") -> Column:
     """Whether a document belongs to the quarter whose labels are never learnt from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
