@@ -80,7 +80,7 @@ def with_edited_half(docs: DataFrame) -> DataFrame:
     total = numbered.count()
     before = numbered.select((F.col("number") % total + 1).alias("number"), F.floor(F.col("n") / 2).cast("int").alias("wanted"))
     numbered = tables.shipped_if_small(numbered.join(before, "number").toDF("number", "id", "text_hash", "n", "wanted"), F.lit(48))
-    known = texts.join(numbered, texts["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash")))
+    known = texts.join(numbered, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash")))
     heads = (
         known.select(
             F.when(F.col("number") == 1, total).otherwise(F.col("number") - 1).alias("number"),

@@ -97,9 +97,12 @@ def mix_sources(
     )
     placed = tables.shipped_if_small(placed, 40 + F.coalesce(F.octet_length("_source"), F.lit(0)))
     rest = docs.drop("slot", "place")
+    plain = tables.unclashing(rest, "doc_id", "source")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
     return (
-        rest.join(placed, rest["doc_id"].eqNullSafe(placed["_id"]) & rest["source"].eqNullSafe(placed["_source"]))
-        .drop(placed["_id"], placed["_source"])
+        plain.join(placed, same)
+        .drop("_id", "_source")
+        .toDF(*rest.columns, "slot", "place")
         .repartitionByRange(tables.partitions(spark), "slot", "place")
         .sortWithinPartitions("slot", "place")
     )

@@ -135,7 +135,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int =
     """``docs`` without the documents that are alike to one with a smaller id, directly or over others."""
     dropped = cut_lineage(find_groups(docs, shingle, percent).where("not kept").select(F.col("doc_id").alias("dropped")).distinct())
     dropped = tables.shipped_if_small(dropped, F.lit(16))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
+    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
 
 
 def grouped_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +185,7 @@ def _compared(texts: DataFrame, tasks: DataFrame, shingle: int, percent: int) ->
     """Links found by comparing, in every task, the rows that ask with all rows of their group."""
     tasks = tables.shipped_if_small(cut_lineage(tasks), F.lit(48))
     return (
-        texts.join(tasks, texts["doc_id"] == tasks["node"])
+        texts.join(tasks, F.col("doc_id") == F.col("node"))
         .select("task", "component", "node", "name", "asks", "text")
         .groupBy("task")
         .applyInArrow(lambda group: _linked(group, shingle, percent), "a long, b long")
