@@ -74,18 +74,23 @@ def delete_where(df: DataFrame, scope: Scope) -> DataFrame:
     return df.filter(~F.coalesce(scope.flag, F.lit(False)))
 
 
+def in_subquery(df: DataFrame, col: str, keys: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether ``col IN (subquery)``, true, false or NULL as in SQL."""
+    members = keys.select(F.col(keys.columns[0]).alias("_k")).distinct()
+    some, nulls = members.agg(F.count(F.lit(1)), F.count_if(F.col("_k").isNull())).first()
+    if not some:
+        return df.withColumn(name, F.lit(False))
+    hits = members.where("_k is not null").withColumn("_hit", F.lit(True))
+    found = F.when(F.col("_hit"), True).when(F.col(col).isNotNull() & F.lit(not nulls), False)
+    return df.join(hits, F.col(col) == F.col("_k"), "left").withColumn(name, found).drop("_k", "_hit")
+
+
 def filter_by_subquery(df: DataFrame, col: str, keys: DataFrame, negate: bool = False) -> DataFrame:
     """``col IN (subquery)`` or ``col NOT IN (subquery)`` with SQL NULL semantics."""
-    key_col = keys.columns[0]
-    if not negate:
-        return df.join(keys.select(F.col(key_col).alias("_k")), F.col(col) == F.col("_k"), "left_semi")
-    # NOT IN: no row passes if the subquery holds a NULL, and a NULL probe never passes
-    has_null = keys.filter(F.col(key_col).isNull()).limit(1).count() > 0
-    if has_null:
-        return df.limit(0)
-    return df.filter(F.col(col).isNotNull()).join(
-        keys.select(F.col(key_col).alias("_k")), F.col(col) == F.col("_k"), "left_anti"
-    )
+    if negate:
+        return in_subquery(df, col, keys, "_in").filter(~F.col("_in")).drop("_in")
+    members = keys.select(F.col(keys.columns[0]).alias("_k")).distinct()  # a key may repeat in a large share of the rows
+    return df.join(members, F.col(col) == F.col("_k"), "left_semi")
 
 
 def insert_ignore(target: DataFrame, rows: DataFrame, key: str, surrogate: str | None = None,

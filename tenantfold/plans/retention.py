@@ -1,39 +1,46 @@
 """Retention: archive, then purge, rows older than a cutoff; bulk changes and their dry runs.
 
-The cutoff is midnight UTC of the run date minus N days, in epoch milliseconds; a
-row is expired when its key is below it, so a row exactly at the cutoff stays and
-a NULL key never expires. Archiving copies each expired key not yet archived
-(insert-ignore), and the delete then removes only live rows that the archive
-holds identically, reporting the rest. Both steps record their progress, so a
-run stopped between them resumes without copying or deleting twice.
+The cutoff is midnight UTC of the run date minus N days; a row is expired when its
+key is below it, so a row exactly at the cutoff stays and a NULL key never expires.
+A policy may narrow this by a predicate of its own, which then holds for the copy
+and for the delete alike. Archiving copies each key in scope not yet archived
+(insert-ignore), and the delete then removes only live rows that the archive holds
+identically, reporting the rest. Both steps record their progress, so a run stopped
+in or between them resumes without copying or deleting twice.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantfold.catalog import ntz, read_table
+from tenantfold.catalog import ntz, read_table, table_path
+from tenantfold.functions.keys import row_hash
 from tenantfold.operators import changes
-from tenantfold.operators.joins import bounded_rows
 from tenantfold.runtime import run_folder
 from tenantfold.sources import fs
 from tenantfold.sources.live import LiveTable, utc_day_of_millis
 
-AS_OF = datetime(2027, 1, 1, 8, 0, tzinfo=timezone.utc)  # run time of the retention jobs
+AS_OF = datetime(2027, 1, 1, 8, 0, tzinfo=timezone.utc)  # run time that the statements at the end are written for
 PURGE_DAYS = 30    # the shipped purge-only policy
 ARCHIVE_DAYS = 60  # the archive-then-delete policy
 PREVIEW_WIDTH = 10_000_000  # key width of one dry-run range (about 2.8 hours of epoch ms)
-POLICY_ROWS = 10_000  # retention policies are configuration; refuse anything larger
 
 EVENT_COLUMNS = ("event_id", "match_id", "event_time", "event_code", "team_side", "payload", "creation_time")
 
+Flag = Callable[[DataFrame], DataFrame]  # adds a boolean column ``_scope``
+
+
+def now() -> datetime:
+    return datetime.now(timezone.utc)
+
 
 def cutoff_millis(as_of: datetime, days: int) -> int:
     """Midnight UTC of ``as_of``'s date minus ``days`` days, in epoch milliseconds."""
@@ -71,73 +78,97 @@ class PolicyState:
         fs.write_text(self.spark, f"{self.folder}/status.json", json.dumps(status, default=str))
         return status
 
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` as it was when the policy first asked for ``name``, also after a stop."""
+        path = self.read().get(name)
+        if path is None:
+            path = f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}"
+            df.write.parquet(path)
+            self.write(**{name: path})
+        return self.spark.read.parquet(path)
 
-# ------------------------------------------------------------------ steps
 
+# ------------------------------------------------------------------ working tables
 
-def archived_identically(rows: DataFrame, archive: DataFrame, key: str, columns=EVENT_COLUMNS) -> DataFrame:
-    """Rows whose archive copy (same key) equals them in every column, NULLs equal."""
-    arch = archive.select(*[F.col(c).alias(f"_a_{c}") for c in columns])
-    cond = F.col(key) == F.col(f"_a_{key}")
-    for c in columns:
-        if c != key:
-            cond = cond & F.col(c).eqNullSafe(F.col(f"_a_{c}"))
-    return rows.join(arch, cond, "left_semi")
 
+def layout_of(df: DataFrame) -> tuple[str, Column]:
+    """Partition column and value of a live table: its event day or month, so that old rows lie together."""
+    if "event_time" in df.columns:
+        return "event_day", utc_day_of_millis("event_time")
+    if "creation_time" in df.columns:
+        return "period", F.date_format("creation_time", "yyyyMM")
+    return "bucket", F.pmod(row_hash(df), F.lit(64)).cast("int")
 
-def archive_mismatches(live: DataFrame, archive: DataFrame, cutoff: int, key: str = "event_id",
-                       time_col: str = "event_time", columns=EVENT_COLUMNS) -> DataFrame:
-    """Distinct keys of expired live rows whose archived copy exists but differs."""
-    old = live.filter(expired(time_col, cutoff)).select(*columns)
-    in_archive = old.join(archive.select(F.col(key).alias("_k")), F.col(key) == F.col("_k"), "left_semi")
-    identical = archived_identically(in_archive, archive, key, columns)
-    return in_archive.join(identical.select(F.col(key).alias("_k")).distinct(), F.col(key) == F.col("_k"), "left_anti").select(key).distinct()
 
+@dataclass
+class WorkingTables:
+    """The tables a run changes, each copied from the dataset folder once, also if the run is stopped and repeated."""
 
-def copy_to_archive(live: DataFrame, archive_path: str, spark: SparkSession, cutoff: int, as_of: datetime,
-                    key: str = "event_id", time_col: str = "event_time", columns=EVENT_COLUMNS) -> int:
-    """Append expired live rows whose key is not archived yet (one per key); returns rows added.
+    spark: SparkSession
+    root: str
+    work: str
+
+    def exists(self, name: str | None) -> bool:
+        return bool(name) and fs.exists(self.spark, table_path(self.root, name))
+
+    def open(self, name: str) -> LiveTable:
+        note = f"{self.work}/{name}.json"
+        if not fs.exists(self.spark, note):  # written last, so a half-made copy is never taken for a table
+            source = read_table(self.spark, self.root, name)
+            column, value = layout_of(source)
+            table = LiveTable.stage(source, f"{self.work}/{name}-{uuid.uuid4().hex[:8]}", column, value)
+            fs.write_text(self.spark, note, json.dumps({"path": table.path, "partition": column}))
+            return table
+        known = json.loads(fs.read_text(self.spark, note))
+        return LiveTable(self.spark, known["path"], known["partition"])
 
-    The rows are appended straight into the archive they were checked against: the
-    archive's files are listed when the plan is made, so the new files are never read
-    back by this job. A stop during the append leaves some rows archived; the rerun
-    skips their keys and adds the rest.
-    """
-    archive = spark.read.parquet(archive_path)
-    scope = live.filter(expired(time_col, cutoff)).select(*columns)
-    new_rows = changes.insert_ignore(archive, scope, key).withColumn("archived_time", ntz(_naive(as_of)))
-    counted = Observation()
-    (new_rows.select(*archive.columns).observe(counted, F.count(F.lit(1)).alias("n"))
-     .write.mode("append").parquet(archive_path))
-    return int(counted.get["n"])
+
+# ------------------------------------------------------------------ steps
+
+
+def archive_mismatches(live: DataFrame, archive: DataFrame, cutoff: int, key: str = "event_id",
+                       time_col: str = "event_time") -> DataFrame:
+    """Distinct keys of expired live rows whose archived copy exists but differs."""
+    flagged = compare_with_archive(live.withColumn("_scope", expired(time_col, cutoff)), archive, key)
+    return flagged.filter("_scope and _archived and not _doomed").select(key).distinct()
 
 
-def identical_in_archive(archive: DataFrame, cutoff: int, key: str = "event_id", time_col: str = "event_time",
-                        columns=EVENT_COLUMNS) -> Callable[[DataFrame], DataFrame]:
-    """A flag for :meth:`LiveTable.remove`: expired rows whose archive copy (same key) is equal in every column.
+def compare_with_archive(live: DataFrame, archive: DataFrame, key: str) -> DataFrame:
+    """Add ``_archived`` (the row's key is in the archive) and ``_doomed`` (an equal row is) to rows with ``_scope``.
 
-    Only archive rows that are themselves expired can equal an expired live row, so
-    the archive is filtered on the same cutoff before the join (and its scan skips the rest).
+    Rows are told apart by two hashes of all their values, so the join carries neither
+    side's wide columns from the archive. Rows out of scope join nothing.
     """
-    arch = (archive.filter(expired(time_col, cutoff))
-            .select(*[F.col(c).alias(f"_a_{c}") for c in columns]).withColumn("_hit", F.lit(True)))
+    columns = [c for c in live.columns if c in archive.columns]
+    stored = archive.groupBy(F.col(key).alias("_key")).agg(F.collect_set(_same(archive, columns)).alias("_stored"))
+    probe = F.when(F.col("_scope"), F.col(key))
+    return (
+        live.join(stored, probe == F.col("_key"), "left")
+        .withColumn("_archived", F.col("_key").isNotNull())
+        .withColumn("_doomed", F.coalesce(F.array_contains("_stored", _same(live, columns)), F.lit(False)))
+        .drop("_key", "_stored")
+    )
+
 
-    def flag(df: DataFrame) -> DataFrame:
-        cond = F.col(key) == F.col(f"_a_{key}")
-        for c in columns:
-            if c != key:
-                cond = cond & F.col(c).eqNullSafe(F.col(f"_a_{c}"))
-        # the archive holds each key once, so the left join never multiplies live rows
-        joined = df.join(arch, cond, "left")
-        return joined.withColumn("_doomed", expired(time_col, cutoff) & F.col("_hit").isNotNull()).drop(
-            *[f"_a_{c}" for c in columns], "_hit")
+def _same(df: DataFrame, columns: list[str]) -> Column:
+    """A digest that is equal for rows equal in ``columns``, NULLs included."""
+    return F.sha2(F.to_json(F.struct(*(df[c] for c in columns)), {"ignoreNullFields": "false"}), 256)
 
-    return flag
 
+def copy_to_archive(live: DataFrame, archive: LiveTable, in_scope: Flag, as_of: datetime, key: str = "event_id") -> int:
+    """Append live rows in scope whose key is not archived yet (one per key); returns rows added.
 
-def expired_flag(cutoff: int, time_col: str = "event_time") -> Callable[[DataFrame], DataFrame]:
-    """A flag for :meth:`LiveTable.remove`: rows whose key is below the cutoff."""
-    return lambda df: df.withColumn("_doomed", expired(time_col, cutoff))
+    The archive's files are listed when the plan is made, so the new files are never
+    read back by this job. A stop during the append leaves some rows archived; the
+    rerun skips their keys and adds the rest.
+    """
+    stored = archive.rows()
+    new_rows = changes.insert_ignore(stored, in_scope(live).filter("_scope").drop("_scope"), key)
+    if "archived_time" in stored.columns:
+        new_rows = new_rows.withColumn("archived_time", ntz(_naive(as_of)))
+    missing = [F.lit(None).cast(t).alias(c) for c, t in stored.dtypes if c not in new_rows.columns]
+    new_rows = new_rows.select("*", *missing).select(*stored.columns)
+    return archive.append(new_rows, layout_of(new_rows)[1])
 
 
 def before_day(cutoff: int, partition_col: str = "event_day") -> Column:
@@ -145,85 +176,90 @@ def before_day(cutoff: int, partition_col: str = "event_day") -> Column:
     return F.col(partition_col) <= utc_day_of_millis(F.lit(cutoff))
 
 
-def delete_archived(table: LiveTable, archive: DataFrame, cutoff: int, staging: str) -> int:
-    """Remove expired live rows the archive holds identically; returns rows removed."""
-    return table.remove(identical_in_archive(archive, cutoff), before_day(cutoff, table.partition_col), staging)
+def delete_archived(table: LiveTable, archive: DataFrame, in_scope: Flag, prune: Column | None, staging: str,
+                    key: str = "event_id") -> int:
+    """Remove live rows in scope that the archive holds identically; returns rows removed.
+
+    Live rows and archive are joined once. The flagged rows stay in ``staging``, from which
+    :func:`not_deleted` reports rows in scope that had to stay.
+    """
+    rows = table.read() if prune is None else table.read().filter(prune)
+    return table.remove_flagged(compare_with_archive(in_scope(rows), archive, key), staging)
+
+
+def not_deleted(spark: SparkSession, staging: str, key: str = "event_id") -> DataFrame:
+    """Keys of rows in scope that a delete left in place, because the archive holds no equal row."""
+    return spark.read.parquet(staging).filter("_scope and not _doomed").select(key).distinct()
 
 
-def archive_then_delete(table: LiveTable, archive_path: str, state: PolicyState, cutoff: int, as_of: datetime,
-                        work: str, after_copy: Callable[[], None] | None = None) -> dict:
-    """Archive expired rows, then delete those archived identically. Resumable through ``state``."""
-    spark = table.spark
+def archive_then_delete(table: LiveTable, archive: LiveTable, state: PolicyState, in_scope: Flag, prune: Column | None,
+                        as_of: datetime, after_copy: Callable[[], None] | None = None, key: str = "event_id") -> dict:
+    """Archive rows in scope, then delete those archived identically. Resumable through ``state``."""
     status = state.read()
-    archived = 0
     if not status.get("copied"):
-        state.write(bak_status=1)
-        archived = copy_to_archive(table.rows(), archive_path, spark, cutoff, as_of)
+        if not status["bak_status"]:
+            status = state.write(bak_status=1, archive_before=archive.rows().count())
+        copy_to_archive(table.rows(), archive, in_scope, as_of, key)
+        # counted from the archive, so that rows which a stopped copy had added count as well
+        archived = archive.rows().count() - status["archive_before"]
         status = state.write(bak_status=0, copied=True, archived_rows=archived)
-    else:
-        archived = status.get("archived_rows", 0)
+    resumed = table.finish_change()
     state.write(del_status=1)
     if after_copy is not None:
         after_copy()
-    archive = spark.read.parquet(archive_path)
-    deleted = delete_archived(table, archive, cutoff, f"{work}/delete-staging-{uuid.uuid4().hex[:8]}")
-    report = archive_mismatches(table.rows(), archive, cutoff)
-    report.write.mode("overwrite").parquet(f"{state.folder}/not_deleted")
-    status = state.write(del_status=0, copied=False, deleted_rows=status.get("deleted_rows", 0) + deleted,
-                         finished=datetime.now(timezone.utc).isoformat())
-    return {"archived_rows": archived, "deleted_rows": deleted}
+    staging = f"{state.folder}/delete-staging-{uuid.uuid4().hex[:8]}"
+    deleted = resumed + delete_archived(table, archive.rows(), in_scope, prune, staging, key)
+    not_deleted(table.spark, staging, key).write.mode("overwrite").parquet(f"{state.folder}/not_deleted")
+    state.write(del_status=0, copied=False, deleted_rows=status.get("deleted_rows", 0) + deleted, finished=now().isoformat())
+    return {"archived_rows": status["archived_rows"], "deleted_rows": deleted}
 
 
 # ------------------------------------------------------------------ jobs over a dataset folder
 
 
-def _stage_events(spark: SparkSession, root: str, work: str) -> tuple[LiveTable, str]:
-    """Copy the live events (partitioned by UTC event day) and the archive into this run's folder."""
-    live = LiveTable.stage(read_table(spark, root, "match_event"), f"{work}/match_event", "event_day",
-                           utc_day_of_millis("event_time"))
-    archive_path = f"{work}/match_event_archive"
-    read_table(spark, root, "match_event_archive").write.mode("errorifexists").parquet(archive_path)
-    return live, archive_path
+def _expired_events(cutoff: int) -> Flag:
+    return lambda df: df.withColumn("_scope", F.coalesce(expired("event_time", cutoff), F.lit(False)))
 
 
-def _live_and_archive(spark: SparkSession, live: LiveTable, archive_path: str) -> DataFrame:
+def _live_and_archive(live: LiveTable, archive: LiveTable) -> DataFrame:
     live_rows = live.rows().select(F.lit("live").alias("place"), *EVENT_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("archived_time"))
-    arch = spark.read.parquet(archive_path).select(F.lit("archive").alias("place"), *EVENT_COLUMNS, "archived_time")
-    return live_rows.unionByName(arch)
+    return live_rows.unionByName(archive.rows().select(F.lit("archive").alias("place"), *EVENT_COLUMNS, "archived_time"))
 
 
-def purge_expired_events(spark: SparkSession, root: str, as_of: datetime = AS_OF, days: int = PURGE_DAYS) -> DataFrame:
+def purge_expired_events(spark: SparkSession, root: str, as_of: datetime | None = None, days: int = PURGE_DAYS) -> DataFrame:
     """Live match events after the purge-only policy: expired rows deleted partition by partition."""
     work = run_folder(spark, "purge")
-    live = LiveTable.stage(read_table(spark, root, "match_event"), f"{work}/match_event", "event_day",
-                           utc_day_of_millis("event_time"))
-    cutoff = cutoff_millis(as_of, days)
-    deleted = live.remove(expired_flag(cutoff), before_day(cutoff), f"{work}/staging")
+    live = WorkingTables(spark, root, work).open("match_event")
+    cutoff = cutoff_millis(as_of or now(), days)
+    deleted = live.remove(lambda df: df.withColumn("_doomed", expired("event_time", cutoff)), before_day(cutoff), f"{work}/staging")
     PolicyState(spark, f"{work}/policy").write(deleted_rows=deleted, cutoff_ms=cutoff)
     return live.rows()
 
 
-def archive_expired_events(spark: SparkSession, root: str, as_of: datetime = AS_OF, days: int = ARCHIVE_DAYS,
+def archive_expired_events(spark: SparkSession, root: str, as_of: datetime | None = None, days: int = ARCHIVE_DAYS,
                            work: str | None = None, after_copy: Callable[[], None] | None = None) -> DataFrame:
-    """Live rows and archive rows after archiving events older than the cutoff and deleting the copies."""
+    """Live rows and archive rows after archiving events older than the cutoff and deleting the copies.
+
+    With the ``work`` folder of a stopped run, that run is completed.
+    """
+    as_of = as_of or now()
     work = work or run_folder(spark, "archive")
-    if fs.exists(spark, f"{work}/match_event"):
-        live, archive_path = LiveTable(spark, f"{work}/match_event", "event_day"), f"{work}/match_event_archive"
-    else:
-        live, archive_path = _stage_events(spark, root, work)
-    state = PolicyState(spark, f"{work}/policy")
-    archive_then_delete(live, archive_path, state, cutoff_millis(as_of, days), as_of, work, after_copy)
-    return _live_and_archive(spark, live, archive_path)
+    working, cutoff = WorkingTables(spark, root, work), cutoff_millis(as_of, days)
+    live, archive = working.open("match_event"), working.open("match_event_archive")
+    archive_then_delete(live, archive, PolicyState(spark, f"{work}/policy"), _expired_events(cutoff), before_day(cutoff), as_of, after_copy)
+    return _live_and_archive(live, archive)
 
 
-def archive_mismatch_report(spark: SparkSession, root: str, cutoff: int = cutoff_millis(AS_OF, ARCHIVE_DAYS)) -> DataFrame:
+def archive_mismatch_report(spark: SparkSession, root: str, as_of: datetime | None = None, days: int = ARCHIVE_DAYS) -> DataFrame:
     """Expired live events whose archived copy differs (a purge must keep them)."""
+    cutoff = cutoff_millis(as_of or now(), days)
     return archive_mismatches(read_table(spark, root, "match_event"), read_table(spark, root, "match_event_archive"), cutoff)
 
 
-def insert_ignore_archive(spark: SparkSession, root: str, cutoff: int = cutoff_millis(AS_OF, ARCHIVE_DAYS),
-                          as_of: datetime = AS_OF) -> DataFrame:
+def insert_ignore_archive(spark: SparkSession, root: str, as_of: datetime | None = None, days: int = ARCHIVE_DAYS) -> DataFrame:
     """The archive plus one row per expired event ID not yet archived."""
+    as_of = as_of or now()
+    cutoff = cutoff_millis(as_of, days)
     live = read_table(spark, root, "match_event")
     archive = read_table(spark, root, "match_event_archive")
     scope = live.filter(expired("event_time", cutoff)).select(*EVENT_COLUMNS)
@@ -231,11 +267,11 @@ def insert_ignore_archive(spark: SparkSession, root: str, cutoff: int = cutoff_m
     return archive.unionByName(new_rows.select(*archive.columns))
 
 
-def preview_retention_change(spark: SparkSession, root: str, as_of: datetime = AS_OF, days: int = PURGE_DAYS,
+def preview_retention_change(spark: SparkSession, root: str, as_of: datetime | None = None, days: int = PURGE_DAYS,
                              width: int = PREVIEW_WIDTH) -> DataFrame:
     """Dry run of the purge: key bounds and rows per fixed-width event-time range; nothing is changed."""
     live = read_table(spark, root, "match_event")
-    scope = changes.resolve_scope(live, "event_time", expired("event_time", cutoff_millis(as_of, days)))
+    scope = changes.resolve_scope(live, "event_time", expired("event_time", cutoff_millis(as_of or now(), days)))
     return changes.preview_change(live, scope, width)
 
 
@@ -284,74 +320,140 @@ def bulk_delete_orders(spark: SparkSession, root: str) -> DataFrame:
 
 RESULT_SCHEMA = "id int, status string, cutoff_ms bigint, archived_rows bigint, deleted_rows bigint"
 
-# How each known table is laid out as a live table: (partition column, partition value).
-LIVE_LAYOUT = {
-    "match_event": ("event_day", lambda: utc_day_of_millis("event_time")),
-    "recharge_order": ("period", lambda: F.date_format("creation_time", "yyyyMM")),
-}
+_COMPARED = re.compile(r"(?:(\w+)\s*(?:<=|>=|<>|!=|=|<|>)\s*)?\{\}(?:\s*(?:<=|>=|<>|!=|=|<|>)\s*(\w+))?")
+_IN_SET = re.compile(r"(\w+)\s+(not\s+)?in\s*\[\]", re.IGNORECASE)
+
+
+def bind_cutoff(text: str, schema: dict[str, str], field: str, cutoff: int) -> str:
+    """Put the cutoff for each ``{}``, as a time if the column it is compared with holds times, else as epoch ms."""
+
+    def bound(match: re.Match) -> str:
+        kind = schema.get(match[1] or match[2] or field, "bigint")
+        moment = datetime.fromtimestamp(cutoff / 1000, timezone.utc)
+        value = f"TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S}'" if kind.startswith(("timestamp", "date")) else str(cutoff)
+        return match[0].replace("{}", value)
 
-# For a range key that the partition value grows with: the partitions that can hold keys in [lo, hi].
-PARTITION_BOUNDS = {
-    ("match_event", "event_time"): lambda lo, hi: F.col("event_day").between(
-        utc_day_of_millis(F.lit(lo)), utc_day_of_millis(F.lit(hi))),
-}
+    return _COMPARED.sub(bound, text)
 
 
-def run_policies(spark: SparkSession, root: str, as_of: datetime = AS_OF, work: str | None = None) -> list[tuple]:
-    """Run every retention policy in id order; later policies see earlier results."""
+class PolicyScope:
+    """Which rows of a table a policy concerns.
+
+    Bounds are the least and greatest value of ``field_name`` among rows that match
+    ``qry_where``. Rows between them are in scope if they match ``qry_where`` too, or
+    ``batch_where`` where the policy says so. ``[]`` in a predicate is the set that
+    ``qry_sub`` returns; it and the bounds are fixed before the policy changes anything.
+    """
+
+    def __init__(self, table: LiveTable, policy: dict, cutoff: int, working: WorkingTables, state: PolicyState, by_flags: bool):
+        rows = table.rows()
+        bind = lambda text: bind_cutoff(text, dict(rows.dtypes), policy["field_name"], cutoff)
+        self.field, self.keys = policy["field_name"], None
+        self.where = self.checked = bind(policy["qry_where"])
+        if by_flags and not policy["add_batch_where"]:
+            self.checked = "true"
+        elif by_flags and not policy["batch_like"] and policy["batch_where"]:
+            self.checked = bind(policy["batch_where"])
+        if policy["qry_sub"]:
+            self.keys = state.keep("subquery", _subquery(working, bind(policy["qry_sub"])))
+        matching, where = self._applied(rows, self.where)
+        bounds = matching.filter(where).agg(F.min(self.field).alias("low"), F.max(self.field).alias("high"))
+        self.low, self.high = state.keep("bounds", bounds).first()
+
+    def _applied(self, df: DataFrame, text: str) -> tuple[DataFrame, Column]:
+        """``df`` with a column for each ``column in []`` of a predicate, and the predicate over them."""
+        tests = list(_IN_SET.finditer(text)) if self.keys is not None else []
+        for i, test in enumerate(tests):
+            df = changes.in_subquery(df, test[1], self.keys, f"_set{i}")
+            text = text.replace(test[0], f"({test[2] or ''} _set{i})", 1)
+        return df, F.expr(text)
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        if self.low is None:
+            return df.withColumn("_scope", F.lit(False))
+        marked, checked = self._applied(df, self.checked)
+        scope = F.col(self.field).between(F.lit(self.low), F.lit(self.high)) & checked
+        return marked.select(*df.columns, F.coalesce(scope, F.lit(False)).alias("_scope"))
+
+    def prune(self, table: LiveTable) -> Column | None:
+        """The partitions that can hold rows in scope, if the partition value grows with the field."""
+        if self.low is None or table.partition_col != "event_day" or self.field != "event_time":
+            return None
+        return F.col("event_day").between(utc_day_of_millis(F.lit(self.low)), utc_day_of_millis(F.lit(self.high)))
+
+
+def _subquery(working: WorkingTables, text: str) -> DataFrame:
+    """The rows of a policy's subquery, over the working tables that it names."""
+    names = [name for name in dict.fromkeys(re.findall(r"(?i)\b(?:from|join)\s+(?:\w+\.)?(\w+)", text)) if working.exists(name)]
+    text = re.sub(r"(?i)\b(from|join)\s+\w+\.(\w+)", r"\1 \2", text)
+    tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in names)
+    escaped = text.replace("{", "{{").replace("}", "}}")
+    return working.spark.sql(f"WITH {tables} {escaped}", **{name: working.open(name).rows() for name in names})
+
+
+def run_policies(spark: SparkSession, root: str, as_of: datetime, work: str | None = None, policies: str = "move_policy",
+                 by_flags: bool = False, only: str = "true") -> list[tuple]:
+    """Run the retention policies of a table in id order; later policies see earlier results.
+
+    ``by_flags`` follows each policy's own rule for rows between its bounds; else only rows that match its
+    predicate are touched. ``only`` selects policies. With the ``work`` folder of a stopped run, finished
+    policies keep their outcome and the others go on from where they stopped.
+    """
     work = work or run_folder(spark, "policies")
-    policies = sorted((r.asDict() for r in bounded_rows(read_table(spark, root, "move_policy"), POLICY_ROWS, "move_policy")),
-                      key=lambda r: r["id"])
-    present = {name for name in LIVE_LAYOUT if fs.exists(spark, f"{root.rstrip('/')}/{name}.parquet")}
-    archives = {"match_event_archive"} if fs.exists(spark, f"{root.rstrip('/')}/match_event_archive.parquet") else set()
-    tables: dict[str, LiveTable] = {}
-    archive_paths: dict[str, str] = {}
-    results = []
-    for p in policies:
-        pid = p["id"]
-        if not p["is_enable"]:
-            results.append((pid, "disabled", None, 0, 0))
-            continue
-        if p["bak_status"] == 1 or p["del_status"] == 1:
-            results.append((pid, "unfinished", None, 0, 0))
-            continue
-        src = p["source_table"]
-        if src not in present or (p["is_bak"] and p["target_table"] not in archives):
-            results.append((pid, "missing", None, 0, 0))
-            continue
-        if src not in tables:
-            col, value = LIVE_LAYOUT[src]
-            tables[src] = LiveTable.stage(read_table(spark, root, src), f"{work}/{src}", col, value())
-        if p["is_bak"] and p["target_table"] not in archive_paths:
-            path = f"{work}/{p['target_table']}"
-            read_table(spark, root, p["target_table"]).write.mode("errorifexists").parquet(path)
-            archive_paths[p["target_table"]] = path
-        cutoff = cutoff_millis(as_of, int(p["where_days"]))
-        predicate = F.expr(p["qry_where"].replace("{}", str(cutoff)))
-        state = PolicyState(spark, f"{work}/policy-{pid}")
-        if p["is_bak"]:
-            out = archive_then_delete(tables[src], archive_paths[p["target_table"]], state, cutoff, as_of,
-                                      f"{work}/policy-{pid}")
-            archived, deleted = out["archived_rows"], out["deleted_rows"]
-        else:
-            # the policy's range key bounds the rows in scope; the predicate is rechecked inside the bounds
-            table = tables[src]
-            scope = changes.resolve_scope(table.rows(), p["field_name"], predicate)
-            bound = PARTITION_BOUNDS.get((src, p["field_name"]))
-            prune = bound(scope.lo, scope.hi) if bound and not scope.empty else None
-            deleted = 0 if scope.empty else table.remove(
-                lambda df, flag=scope.flag: df.withColumn("_doomed", flag), prune,
-                f"{work}/policy-{pid}/staging-{uuid.uuid4().hex[:8]}")
-            archived = 0
-            state.write(deleted_rows=deleted)
-        state.write(cutoff_ms=cutoff, start_time=datetime.now(timezone.utc).isoformat(), end_time=datetime.now(timezone.utc).isoformat())
-        results.append((pid, "done", cutoff, archived, deleted))
+    working, results = WorkingTables(spark, root, work), []
+    for row in read_table(spark, root, policies).filter(only).orderBy("id").toLocalIterator():
+        policy = row.asDict()
+        state = PolicyState(spark, f"{work}/policy-{policy['id']}")
+        outcome = state.read().get("outcome")
+        if outcome is None:
+            outcome = _run_policy(working, policy, state, as_of, by_flags)
+            state.write(outcome=outcome)
+        results.append(tuple(outcome))
     return results
 
 
-def run_retention_policies(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
+def _run_policy(working: WorkingTables, policy: dict, state: PolicyState, as_of: datetime, by_flags: bool) -> list:
+    if not policy["is_enable"]:
+        return [policy["id"], "disabled", None, 0, 0]
+    if policy["bak_status"] == 1 or policy["del_status"] == 1:
+        return [policy["id"], "unfinished", None, 0, 0]
+    if not working.exists(policy["source_table"]) or policy["is_bak"] and not working.exists(policy["target_table"]):
+        return [policy["id"], "missing", None, 0, 0]
+    table, cutoff = working.open(policy["source_table"]), cutoff_millis(as_of, int(policy["where_days"]))
+    state.write(cutoff_ms=cutoff, start_time=now().isoformat())
+    resumed = 0 if policy["is_bak"] else table.finish_change()
+    scope = PolicyScope(table, policy, cutoff, working, state, by_flags)
+    if policy["is_bak"]:
+        key = table.rows().columns[0] if "event_id" not in table.rows().columns else "event_id"
+        out = archive_then_delete(table, working.open(policy["target_table"]), state, scope, scope.prune(table), as_of, key=key)
+        archived, deleted = out["archived_rows"], out["deleted_rows"]
+    else:
+        doomed = lambda df: scope(df).withColumnRenamed("_scope", "_doomed")
+        staging = f"{state.folder}/staging-{uuid.uuid4().hex[:8]}"
+        archived, deleted = 0, resumed + (0 if scope.low is None else table.remove(doomed, scope.prune(table), staging))
+    state.write(archived_rows=archived, deleted_rows=deleted, end_time=now().isoformat())
+    return [policy["id"], "done", cutoff, archived, deleted]
+
+
+def run_retention_policies(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     """One outcome per retention policy: disabled, unfinished, missing or done with its counts."""
-    return spark.createDataFrame(run_policies(spark, root, as_of), RESULT_SCHEMA)
+    return spark.createDataFrame(run_policies(spark, root, as_of or now()), RESULT_SCHEMA)
+
+
+def run_scoped_policies(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Live and archived events after the policies on the event feed, each with its own predicates and subquery."""
+    work = run_folder(spark, "scoped-policies")
+    run_policies(spark, root, as_of or now(), work, "retention_policy", True, "is_enable and source_table = 'match_event'")
+    working = WorkingTables(spark, root, work)
+    return _live_and_archive(working.open("match_event"), working.open("match_event_archive"))
+
+
+def retention_policy_on_orders(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Recharge orders left after the enabled purge policies on them, whose age is a timestamp."""
+    work = run_folder(spark, "order-policies")
+    only = "is_enable and not is_bak and source_table = 'recharge_order'"
+    run_policies(spark, root, as_of or now(), work, "retention_policy", only=only)
+    return WorkingTables(spark, root, work).open("recharge_order").rows()
 
 
 # ---------------------------------------------------------------------------

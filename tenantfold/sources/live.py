@@ -6,23 +6,27 @@ partition column) finds the affected partitions and how many rows go; the
 surviving rows of those partitions are written to a staging folder, partially
 emptied partitions are replaced from it in one dynamic-overwrite write, and fully
 emptied ones are cleared. Untouched partitions are never rewritten, and no folder
-is rewritten while it is being read.
+is rewritten while it is being read. A note in the table's folder names the staging
+folder while partitions are replaced, so a stopped removal can be completed from it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenantfold.functions.keys import row_hash
 from tenantfold.sources import fs
 
 MS_PER_DAY = 86_400_000
+_CHANGE = "_CHANGE"  # notes a removal in progress; readers skip names that begin with an underscore
 
 
 def utc_day_of_millis(col: str | Column) -> Column:
@@ -31,6 +35,12 @@ def utc_day_of_millis(col: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(c / F.lit(MS_PER_DAY)).cast("int"))
 
 
+def _by_partition(df: DataFrame, partition_col: str, partitions: int | None = None) -> DataFrame:
+    """Rows dealt so that each task writes a contiguous run of partitions, and a large partition takes several tasks."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.withColumn("_spread", row_hash(df)).repartitionByRange(n, partition_col, "_spread").drop("_spread")
+
+
 @dataclass
 class LiveTable:
     spark: SparkSession
@@ -48,12 +58,9 @@ class LiveTable:
         row hash breaks ties, so a period holding a large share of the rows is
         written by several tasks rather than one.
         """
-        spark = df.sparkSession
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = df.withColumn(partition_col, partition_value)
-        rows = rows.withColumn("_spread", row_hash(rows)).repartitionByRange(n, partition_col, "_spread").drop("_spread")
+        rows = _by_partition(df.withColumn(partition_col, partition_value), partition_col, partitions)
         rows.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-        return cls(spark, path, partition_col, owned=True)
+        return cls(df.sparkSession, path, partition_col, owned=True)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -68,50 +75,89 @@ class LiveTable:
             return "__HIVE_DEFAULT_PARTITION__"
         return value.isoformat() if isinstance(value, date) else str(value)
 
-    def _partition_path(self, value) -> str:
-        return f"{self.path}/{self.partition_col}={self._text(value)}"
+    def _partition_path(self, name: str) -> str:
+        return f"{self.path}/{self.partition_col}={name}"
+
+    def _within(self, names: list[str]) -> Column:
+        """Whether a row lies in one of the partitions with these folder names; NULL has one too."""
+        text = F.coalesce(F.col(self.partition_col).cast("string"), F.lit(self._text(None)))
+        return text.isin(names)
+
+    def append(self, df: DataFrame, partition_value: Column) -> int:
+        """Add rows to their partitions; returns how many."""
+        counted = Observation()
+        rows = _by_partition(df.withColumn(self.partition_col, partition_value), self.partition_col)
+        rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(self.partition_col).parquet(self.path)
+        return int(counted.get["n"])
 
     def remove(self, flag: Callable[[DataFrame], DataFrame], prune: Column | None, staging: str) -> int:
         """Delete the rows that ``flag`` marks, rewriting only the partitions that hold them.
 
         ``flag(df)`` returns ``df`` with a boolean ``_doomed`` column (NULL counts as
-        false); it must mark the same rows each time it is applied. ``prune`` is a
-        predicate on the partition column bounding where doomed rows can be. Returns
-        the number of rows removed.
+        false). It is applied twice, first to count and then to save the rows that
+        stay, so pass one that is cheap and marks the same rows each time. ``prune``
+        is a predicate on the partition column bounding where doomed rows can be.
+        Returns the number of rows removed.
         """
         part = self.partition_col
         df = self.read()
         candidates = df.filter(prune) if prune is not None else df
         doomed = F.coalesce(F.col("_doomed"), F.lit(False))
-        per_partition = (
-            flag(candidates).groupBy(part).agg(F.count_if(doomed).alias("_n")).filter(F.col("_n") > 0).collect()
-        )
-        if not per_partition:
+        counts = flag(candidates).groupBy(part).agg(F.count_if(doomed).alias("_n")).filter(F.col("_n") > 0).collect()
+        if not counts:
             return 0
-        affected = [r[0] for r in per_partition]
-        removed = sum(int(r["_n"]) for r in per_partition)
-        keep = flag(df.filter(F.col(part).isin(affected))).filter(~doomed).drop("_doomed")
+        affected = [self._text(r[0]) for r in counts]
+        keep = flag(df.filter(self._within(affected))).filter(~doomed).drop("_doomed")
         keep.write.mode("errorifexists").partitionBy(part).parquet(staging)
-        surviving = {name.split("=", 1)[1] for name, is_dir, _ in fs.list_dir(self.spark, staging)
-                     if is_dir and name.startswith(f"{part}=")}
+        return self._change(affected, staging, sum(int(r["_n"]) for r in counts))
+
+    def remove_flagged(self, flagged: DataFrame, staging: str) -> int:
+        """Delete the rows with a true ``_doomed`` among ``flagged``, which holds whole partitions of this table.
+
+        For flags that take a join: the flagged rows are written to ``staging`` once,
+        and the counts and the rows that stay are both read from there.
+        """
+        flagged.write.mode("errorifexists").partitionBy(self.partition_col).parquet(staging)
+        written = self.spark.read.schema(flagged.schema).parquet(staging)
+        counts = written.groupBy(self.partition_col).agg(F.count_if("_doomed").alias("_n")).filter(F.col("_n") > 0).collect()
+        if not counts:
+            return 0
+        return self._change([self._text(r[0]) for r in counts], staging, sum(int(r["_n"]) for r in counts))
+
+    def finish_change(self) -> int:
+        """Complete a removal that was stopped while partitions were being replaced; returns the rows it removed."""
+        note = f"{self.path}/{_CHANGE}"
+        change = json.loads(fs.read_text(self.spark, note)) if fs.exists(self.spark, note) else {"done": True}
+        return 0 if change["done"] else self._replace(change)
+
+    def _change(self, affected: list[str], staging: str, removed: int) -> int:
+        change = {"affected": affected, "staging": staging, "removed": removed, "done": False}
+        # from here on the rows that stay are safe in the staging folder, and this note leads back to them
+        fs.write_text(self.spark, f"{self.path}/{_CHANGE}", json.dumps(change))
+        return self._replace(change)
+
+    def _replace(self, change: dict) -> int:
+        """Put the rows that stay in place of the affected partitions. Doing so again gives the same table."""
+        part = self.partition_col
+        schema = self.read().schema
+        staged = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("_doomed", T.BooleanType())]))
+        keep = staged.parquet(change["staging"]).filter(self._within(change["affected"]))
+        keep = keep.filter(~F.coalesce("_doomed", F.lit(False))).select(*schema.names)
+        surviving = {self._text(r[0]) for r in keep.select(part).distinct().collect()}
         if surviving:
-            (self.spark.read.schema(keep.schema).parquet(staging)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path))
-        emptied = [v for v in affected if self._text(v) not in surviving]
+            keep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path)
+        emptied = [name for name in change["affected"] if name not in surviving]
         if emptied:
             self._clear(emptied, keep.drop(part).schema)
-        return removed
+        fs.write_text(self.spark, f"{self.path}/{_CHANGE}", json.dumps(change | {"done": True}))
+        return change["removed"]
 
-    def _clear(self, values: list, schema) -> None:
+    def _clear(self, names: list[str], schema: T.StructType) -> None:
         """Empty whole partitions: remove them if this run created the table, else overwrite them with no rows."""
         if self.owned:
-            for v in values:
-                fs.remove_within(self.spark, self._partition_path(v), self.path)
+            for name in names:
+                fs.remove_within(self.spark, self._partition_path(name), self.path)
             return
         empty = self.spark.createDataFrame([], schema)
-
-        def clear(value) -> None:
-            empty.write.mode("overwrite").parquet(self._partition_path(value))
-
         with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(clear, values))
+            list(pool.map(lambda name: empty.write.mode("overwrite").parquet(self._partition_path(name)), names))

@@ -148,7 +148,7 @@ def test_retention_policies_run_in_order(spark, sf001):
     from tests.compare import duckdb_connection
 
     got = {r.id: (r.status, r.cutoff_ms, r.archived_rows, r.deleted_rows)
-           for r in retention.run_retention_policies(spark, sf001).collect()}
+           for r in retention.run_retention_policies(spark, sf001, retention.AS_OF).collect()}
     con = duckdb_connection(sf001)
     c30, c60 = retention.cutoff_millis(retention.AS_OF, 30), retention.cutoff_millis(retention.AS_OF, 60)
     expired = con.execute(f"SELECT count(*) FROM match_event WHERE event_time < {c30}").fetchone()[0]
