@@ -14,11 +14,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantfold.plans.cleansing import clean_blanks, resolution_minutes
+from tenantfold.runtime import cut_lineage
 from tenantfold.sources import fs
 from tenantfold.sources.periods import PERIOD_COL
 
@@ -31,7 +31,7 @@ def _source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if fs.is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -51,20 +51,16 @@ def ingest_orders_to_periods(spark: SparkSession, source_path: str, sink: str, c
     stream = _source(spark, source_path, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # kept for the two passes below (months touched, then the write); a lost block is re-read from its files
-        rows = batch.dropDuplicates(list(key)).withColumn(PERIOD_COL, F.date_format(time_col, "yyyyMM"))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            months = [r[0] for r in rows.select(PERIOD_COL).distinct().collect()]
-            if not months:
-                return
-            new = rows
-            if fs.exists(spark, sink):
-                written = spark.read.schema(rows.schema).parquet(sink).filter(F.col(PERIOD_COL).isin(months))
-                new = rows.join(written.select(*key), list(key), "left_anti")
-            new.sortWithinPartitions(PERIOD_COL).write.mode("append").partitionBy(PERIOD_COL).parquet(sink)
-        finally:
-            rows.unpersist()
+        # stored for the two passes below: the months it touches, then the write
+        rows = cut_lineage(batch.dropDuplicates(list(key)).withColumn(PERIOD_COL, F.date_format(time_col, "yyyyMM")))
+        months = [r[0] for r in rows.select(PERIOD_COL).distinct().collect()]
+        if not months:
+            return
+        new = rows
+        if fs.exists(spark, sink):
+            written = spark.read.schema(rows.schema).parquet(sink).filter(F.col(PERIOD_COL).isin(months))
+            new = rows.join(written.select(*key), list(key), "left_anti")
+        new.sortWithinPartitions(PERIOD_COL).write.mode("append").partitionBy(PERIOD_COL).parquet(sink)
 
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
 

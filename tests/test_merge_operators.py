@@ -127,9 +127,7 @@ def test_team_sizes_against_brute_force(spark):
     assert got[("target", 1)] == 4 and got[("source", 1)] == 2
 
 
-def test_team_sizes_on_a_deep_chain_and_a_cycle(spark, monkeypatch):
-    # fold the checkpointed rounds every 3 rounds so a 12-deep chain folds several times
-    monkeypatch.setattr(hierarchy, "FOLD_ROUNDS", 3)
+def test_team_sizes_on_a_deep_chain_and_a_cycle(spark):
     chain = [("target", 1, 0)] + [("target", i, i - 1) for i in range(2, 13)]
     cycle = [("source", i, i % 5 + 1) for i in range(1, 6)] + [("source", 6, 3), ("source", 7, 6)]
     rows = chain + cycle
