@@ -7,7 +7,6 @@ from tenantfold.functions.lists import (
     literal_split,
     shift_path_ids,
     template_tokens,
-    tokens_of,
 )
 from tenantfold.functions.tickets import parse_ticket_time
 
@@ -22,5 +21,4 @@ __all__ = [
     "shift_key",
     "shift_path_ids",
     "template_tokens",
-    "tokens_of",
 ]

@@ -31,11 +31,6 @@ def literal_split(col: str | Column, delim: str | Column) -> Column:
     return F.split(_as_col(col), _quoted(delim), -1)
 
 
-def tokens_of(col: str | Column, delim: str | Column) -> Column:
-    """Like :func:`literal_split`; an alias that reads better in predicates."""
-    return literal_split(col, delim)
-
-
 def _rewrite_tokens(col: str | Column, delim: str, fn, single_token: bool = False) -> Column:
     c = _as_col(col)
     rewritten = F.array_join(
@@ -80,6 +75,21 @@ def template_tokens(col: str | Column, delim: str, a: str | None, b: str | None,
     return _rewrite_tokens(col, delim, lambda t: F.concat(pa, t, pb, t, pc))
 
 
+def comparable_tokens(col: str | Column, delim: str | Column) -> Column:
+    """The tokens of a list, trimmed and in upper case. The list is split first: a delimiter may be a letter."""
+    return F.transform(literal_split(col, delim), lambda t: F.upper(F.trim(t)))
+
+
+def tokens_within(left: Column, right: Column) -> Column:
+    """True when every non-empty token of ``left`` is in ``right``; two NULLs give true, exactly one gives false."""
+    every = F.forall(left, lambda t: (t == F.lit("")) | F.array_contains(right, t))
+    return F.when(left.isNull() & right.isNull(), F.lit(True)).otherwise(F.coalesce(left.isNotNull() & right.isNotNull() & every, F.lit(False)))
+
+
+def is_blank(delim: Column) -> Column:
+    return delim.isNull() | (F.length(F.trim(delim)) == 0)
+
+
 def list_contains(
     left: str | Column,
     right: str | Column,
@@ -91,16 +101,9 @@ def list_contains(
     Empty left tokens always match. A blank or NULL left delimiter gives false;
     two NULL lists give true and exactly one NULL list gives false.
     """
-    lcol, rcol, ld = _as_col(left), _as_col(right), _lit(left_delim)
-    left_tokens = F.transform(literal_split(F.upper(F.trim(lcol)), ld), lambda t: F.trim(t))
-    right_tokens = F.transform(literal_split(F.upper(F.trim(rcol)), right_delim), lambda t: F.trim(t))
-    every = F.forall(left_tokens, lambda t: (t == F.lit("")) | F.array_contains(right_tokens, t))
-    return (
-        F.when(ld.isNull() | (F.length(F.trim(ld)) == 0), F.lit(False))
-        .when(lcol.isNull() & rcol.isNull(), F.lit(True))
-        .when(lcol.isNull() | rcol.isNull(), F.lit(False))
-        .otherwise(every)
-    )
+    ld = _lit(left_delim)
+    within = tokens_within(comparable_tokens(left, ld), comparable_tokens(right, right_delim))
+    return F.when(is_blank(ld), F.lit(False)).otherwise(within)
 
 
 def split_to_rows(df, col: str, delim: str, pos_col: str = "pos", token_col: str = "tag"):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -69,3 +71,29 @@ def align_columns(df: DataFrame, rules: list[dict]) -> DataFrame:
         out = add_or_modify_column(out, rule["name"], rule["dtype"], rule.get("default"),
                                    rule.get("comment"), rule.get("after"))
     return out
+
+
+_BOUNDS = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}
+
+
+def fits(value: Column, dtype: str) -> Column:
+    """Whether a type can hold a value unchanged; NULL and the empty string always fit."""
+    if match := re.fullmatch(r"(?:var)?char\((\d+)\)", dtype):
+        return F.char_length(value.cast("string")) <= int(match[1])  # characters, not bytes; blanks at the end count
+    if dtype in _BOUNDS:
+        wide, limit = value.cast("decimal(38,10)"), F.lit(1 << _BOUNDS[dtype]).cast("decimal(38,0)")
+        return (wide >= -limit) & (wide < limit) & (wide == F.floor(wide))
+    exact = value.cast("decimal(38,10)")
+    return exact.try_cast(dtype).isNotNull() & (exact.try_cast(dtype).cast("decimal(38,10)") == exact)
+
+
+def unfit_values(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """One row per column of ``types``: how many values it has, and how many the type cannot hold unchanged."""
+    counts = df.agg(*(
+        F.struct(
+            F.lit(name).alias("column_name"), F.lit(dtype).alias("target_type"), F.count(name).alias("filled"),
+            F.count_if(F.col(name).isNotNull() & ~F.coalesce(fits(F.col(name), dtype), F.lit(False))).alias("unfit"),
+        ).alias(name)
+        for name, dtype in types.items()
+    ))
+    return counts.select(F.inline(F.array(*types)))

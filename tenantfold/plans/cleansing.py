@@ -9,13 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantfold.catalog import read_table
-from tenantfold.functions.lists import affix_tokens, list_contains, literal_split, split_to_rows, template_tokens
+from tenantfold.functions.lists import (
+    affix_tokens,
+    comparable_tokens,
+    is_blank,
+    list_contains,
+    literal_split,
+    split_to_rows,
+    template_tokens,
+    tokens_within,
+)
 from tenantfold.functions.tickets import parse_ticket_time, whole_minutes_between
-from tenantfold.operators.joins import bounded_rows, broadcast_if_small
 
 PATH_DELIM = "_"   # agent paths: _41008_41377_
 TAG_DELIM = ","    # member tag lists: slots,live
-ACTIVITY_ROWS = 100_000  # promotions are configuration; refuse anything larger when inlining them
 
 
 # ------------------------------------------------------------------ lists
@@ -46,33 +53,22 @@ def _activities(spark: SparkSession, root: str) -> DataFrame:
 def match_tag_lists(spark: SparkSession, root: str) -> DataFrame:
     """For every member and every promotion: are the promotion's required tags all among the member's?
 
-    Promotions are a small configuration table, so their rows are inlined into the
-    plan as a literal array and each member row is expanded against it -- a
-    projection, with no join or shuffle of the member table.
+    The result has a row for each pair, so members are paired with all promotions; either
+    side's lists are split once, before the pairing.
     """
-    acts = bounded_rows(_activities(spark, root).select("activity_id", "required_tags", "tag_delim"),
-                        ACTIVITY_ROWS, "discount_activity")
-    members = read_table(spark, root, "member_user").select("tenant", "user_id", "tag_list")
-    if not acts:
-        return spark.createDataFrame([], "tenant string, user_id bigint, activity_id int, matches boolean")
-    literal = F.array(*[
-        F.struct(F.lit(a["activity_id"]).cast("int").alias("activity_id"),
-                 F.lit(a["required_tags"]).cast("string").alias("required_tags"),
-                 F.lit(a["tag_delim"]).cast("string").alias("tag_delim"))
-        for a in acts
-    ])
-    pairs = members.select("tenant", "user_id", "tag_list", F.explode(literal).alias("a"))
-    return pairs.select(
-        "tenant", "user_id", F.col("a.activity_id").alias("activity_id"),
-        list_contains(F.col("a.required_tags"), F.col("tag_list"), F.col("a.tag_delim"), TAG_DELIM).alias("matches"),
+    promotions = _activities(spark, root).select(
+        F.col("activity_id").cast("int").alias("activity_id"), is_blank(F.col("tag_delim")).alias("blank"),
+        comparable_tokens("required_tags", F.col("tag_delim")).alias("required"),
     )
+    members = read_table(spark, root, "member_user").select("tenant", "user_id", comparable_tokens("tag_list", TAG_DELIM).alias("held"))
+    matches = ~F.col("blank") & tokens_within(F.col("required"), F.col("held"))
+    return members.crossJoin(promotions).select("tenant", "user_id", "activity_id", matches.alias("matches"))
 
 
 def activity_eligible_members(spark: SparkSession, root: str) -> DataFrame:
     """Members of each enabled promotion: level in its level path and tags containing its required tags.
 
-    The (activity, level) pairs come from the small promotion table and are broadcast
-    behind a size check; members join them on their level, an equi-join.
+    Members join the (activity, level) pairs of the promotion table on their level.
     """
     acts = _activities(spark, root).filter(F.col("is_enable"))
     levels = acts.select(
@@ -82,7 +78,7 @@ def activity_eligible_members(spark: SparkSession, root: str) -> DataFrame:
     # a level qualifies when its decimal text is a token, so "07" or " 7" does not stand for level 7
     members = (read_table(spark, root, "member_user").filter(F.col("user_level_id").isNotNull())
                .withColumn("_level_text", F.col("user_level_id").cast("string")))
-    joined = members.join(broadcast_if_small(levels), members["_level_text"] == levels["level_token"])
+    joined = members.join(levels, members["_level_text"] == levels["level_token"])
     return (
         joined.filter(list_contains(F.col("required_tags"), F.col("tag_list"), F.col("tag_delim"), TAG_DELIM))
         .select(F.col("activity_id").cast("int"), "tenant", "user_id")

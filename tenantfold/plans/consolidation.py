@@ -8,6 +8,8 @@ what they read back.
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,10 @@ from tenantfold.operators import dimensions as dims
 from tenantfold.operators import keys as keyops
 from tenantfold.operators import names as nameops
 from tenantfold.operators import schema as schemaops
-from tenantfold.operators.joins import bounded_rows, broadcast_if_small
 from tenantfold.plans import merge as M
-from tenantfold.plans.specs import logical_name
+from tenantfold.plans.specs import SPECS, logical_name
 from tenantfold.runtime import run_folder
+from tenantfold.sources.periods import recent_periods
 
 NEW_LEVEL = "Newcomer"  # level every incoming member is put in by ``assign_level``
 
@@ -143,10 +145,10 @@ def audit_renames(spark: SparkSession, root: str) -> DataFrame:
     return nameops.audit_renames(_rename_map(spark, root))
 
 
-def rename_members(spark: SparkSession, root: str) -> DataFrame:
-    """Source members after renaming: account, system ID and update time."""
+def rename_members(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Source members after renaming: account, system ID and update time (``as_of``, by default now)."""
     src = tenant_rows(_members(spark, root), SOURCE)
-    renamed = nameops.rename_members(src, _rename_map(spark, root), M.AS_OF)
+    renamed = nameops.rename_members(src, _rename_map(spark, root), as_of or datetime.now())
     return renamed.select("user_id", "user_account", "user_system_id", "last_updated_time")
 
 
@@ -195,7 +197,7 @@ def _state(spark: SparkSession, label: str) -> M.MergeState:
     return M.MergeState(spark, run_folder(spark, label))
 
 
-def merge_members(spark: SparkSession, root: str) -> DataFrame:
+def merge_members(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     """Merged member table: target members plus remapped, renamed and shifted source members.
 
     Writes the offset, rename map and missing-level report to the run folder first;
@@ -211,13 +213,17 @@ def merge_members(spark: SparkSession, root: str) -> DataFrame:
     missing = dims.missing_dimension_values(tenant_rows(levels, SOURCE), tenant_rows(levels, TARGET),
                                             "member_level_id", "member_level_name")
     missing.write.mode("overwrite").parquet(f"{state.folder}/reports/missing_level_names")
-    merged = M.fold_members(members, levels, rename_map, offset)
+    merged = M.fold_members(members, levels, rename_map, offset, as_of=as_of)
     state.write_table("member_user", merged, members.count(), {"table": "member_user"})
     return state.read("member_user")
 
 
-def merge_recharge_orders(spark: SparkSession, root: str, months: tuple[str, ...] = M.RECENT_MONTHS) -> DataFrame:
-    """Merged recharge orders of the recent months, written as one table per month and read back."""
+def merge_recharge_orders(spark: SparkSession, root: str, months: tuple[str, ...] | None = None) -> DataFrame:
+    """Merged recharge orders of some yyyyMM months, written as one table per month and read back.
+
+    By default these are the months up to the present one that a merge carries over.
+    """
+    months = months or tuple(recent_periods(date.today(), M.CARRIED_MONTHS))
     state = _state(spark, "merge-orders")
     inputs = M.Inputs(spark, root)
     members, orders = inputs.table("member_user"), inputs.table("recharge_order")
@@ -281,7 +287,7 @@ def reconcile_merge_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def check_staged_tables(spark: SparkSession, root: str) -> DataFrame:
     """Per manifest row: staged for both tenants, row counts, and whether the source fits the target."""
-    manifest = [r.asDict() for r in bounded_rows(read_table(spark, root, "merge_manifest"), M.MANIFEST_ROWS, "merge_manifest")]
+    manifest = M.manifest_rows(read_table(spark, root, "merge_manifest"))
     rows = M.check_staged(M.Inputs(spark, root), manifest)
     return spark.createDataFrame(
         [(r["fid"], r["source_table"], r["target_table"], r["staged"], r["source_rows"], r["target_rows"], r["ok"]) for r in rows],
@@ -292,7 +298,7 @@ def check_staged_tables(spark: SparkSession, root: str) -> DataFrame:
 def preflight_merge(spark: SparkSession, root: str) -> DataFrame:
     """Per pending manifest table and column: present on each side and, if on both, of the same type."""
     inputs = M.Inputs(spark, root)
-    manifest = bounded_rows(read_table(spark, root, "merge_manifest"), M.MANIFEST_ROWS, "merge_manifest")
+    manifest = M.manifest_rows(read_table(spark, root, "merge_manifest"))
     out = None
     for m in manifest:
         if m["merge_status"] == 1:
@@ -315,14 +321,14 @@ ALIGN_RULES = (
 
 
 def align_columns(spark: SparkSession, root: str, rules: tuple[dict, ...] = ALIGN_RULES) -> DataFrame:
-    """Add or retype columns on both sides of every pending table pair; reports the aligned schemas.
+    """Add or retype columns on both sides of every pending table pair, and write the aligned tables.
 
-    One row per (fid, side, column) with the column's type after alignment; the
-    aligned tables themselves are projections the merge applies before writing.
+    One row per (fid, side, column) with the column's type and the folder of the
+    aligned table. A merge applies the same rules when it is given them.
     """
-    inputs = M.Inputs(spark, root)
-    manifest = bounded_rows(read_table(spark, root, "merge_manifest"), M.MANIFEST_ROWS, "merge_manifest")
-    rows = []
+    inputs, folder = M.Inputs(spark, root), run_folder(spark, "aligned")
+    manifest = M.manifest_rows(read_table(spark, root, "merge_manifest"))
+    rows, written = [], {}
     for m in manifest:
         if m["merge_status"] == 1:
             continue
@@ -330,10 +336,88 @@ def align_columns(spark: SparkSession, root: str, rules: tuple[dict, ...] = ALIG
             name, _ = logical_name(table)
             if not inputs.has(name):
                 continue
-            aligned = schemaops.align_columns(tenant_rows(inputs.table(name), tenant), list(rules))
-            rows += [(m["fid"], side, table, i, f.name, f.dataType.simpleString()) for i, f in enumerate(aligned.schema.fields)]
+            path = f"{folder}/{side}/{name}"
+            if path not in written:  # the months of a table are aligned together
+                schemaops.align_columns(tenant_rows(inputs.table(name), tenant), list(rules)).write.parquet(path)
+                written[path] = spark.read.parquet(path).schema.fields
+            rows += [(m["fid"], side, table, i, f.name, f.dataType.simpleString(), path) for i, f in enumerate(written[path])]
     return spark.createDataFrame(
-        rows, "fid int, side string, table_name string, position int, column_name string, data_type string")
+        rows, "fid int, side string, table_name string, position int, column_name string, data_type string, path string")
+
+
+# The withdrawal orders of the two tenants grew apart; these rules give both sides the same columns.
+WITHDRAW_RULES = (
+    {"name": "id", "dtype": "bigint"},
+    {"name": "order_code", "dtype": "string"},
+    {"name": "user_id", "dtype": "bigint"},
+    {"name": "user_account", "dtype": "string"},
+    {"name": "amount", "dtype": "decimal(20,4)"},
+    {"name": "status", "dtype": "int"},
+    {"name": "bank_branch", "dtype": "string"},
+    {"name": "creation_by", "dtype": "string"},
+    {"name": "last_updated_by", "dtype": "string"},
+    {"name": "creation_time", "dtype": "timestamp_ntz"},
+    {"name": "last_updated_time", "dtype": "timestamp_ntz"},
+)
+
+
+def merge_withdraw_orders(spark: SparkSession, root: str, rules: tuple[dict, ...] = WITHDRAW_RULES) -> DataFrame:
+    """Merged withdrawal orders of two tables with different columns: aligned and written first, then re-keyed."""
+    state, columns = _state(spark, "merge-withdrawals"), [rule["name"] for rule in rules]
+    sides = {}
+    for side in (TARGET, SOURCE):
+        aligned = schemaops.align_columns(read_table(spark, root, f"withdraw_order_{side}"), list(rules))
+        aligned.select(columns).write.parquet(f"{state.folder}/aligned/{side}")
+        sides[side] = spark.read.parquet(f"{state.folder}/aligned/{side}")
+    members = _members(spark, root)
+    rename_map = state.rename_map(members, read_table(spark, root, "rename_override"))
+    both = M.combined(sides[TARGET], sides[SOURCE])
+    merged = M.fold_table(both, SPECS["withdraw_order"], M.MODE_REKEY, state.offset(members), rename_map)
+    state.write_table("withdraw_order", merged, both.count(), {"table": "withdraw_order"})
+    return state.read("withdraw_order")
+
+
+def merge_copy_table(spark: SparkSession, root: str, table: str = "download_report") -> DataFrame:
+    """A table merged in copy mode: incoming rows appended with new IDs and otherwise untouched."""
+    state, rows = _state(spark, "merge-copy"), read_table(spark, root, table)
+    if not M.columns_fit(tenant_rows(rows, SOURCE).schema, tenant_rows(rows, TARGET).schema, strict=True):
+        raise RuntimeError(f"{table}: source columns do not fit the target")
+    state.write_table(table, M.fold_table(rows, SPECS[table], M.MODE_COPY), rows.count(), {"table": table})
+    return state.read(table)
+
+
+# Types of the surviving tenant's withdrawal orders that incoming values must fit.
+WITHDRAW_TYPES = {
+    "amount": "decimal(18,2)", "status": "tinyint", "user_account": "varchar(30)", "last_updated_by": "varchar(30)",
+    "bank_branch": "varchar(200)",
+}
+
+
+def count_unfit_values(spark: SparkSession, root: str, types: dict[str, str] = WITHDRAW_TYPES) -> DataFrame:
+    """Per column of the incoming withdrawal orders: how many values the target's type could not hold unchanged."""
+    return schemaops.unfit_values(read_table(spark, root, "withdraw_order_source"), types)
+
+
+def merged_fact_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Control check after the key shift: orders and settlements with a member, without one, or with a stranger's."""
+    members, offset = _members(spark, root), _offset(spark, root)
+    shift = F.when(F.col("tenant") == SOURCE, F.lit(offset)).otherwise(F.lit(0))
+    own = members.select("tenant", F.col("user_id").alias("key")).where("key is not null").distinct().withColumn("own", F.lit(True))
+    merged = members.select((F.col("user_id") + shift).alias("merged")).where("merged is not null").distinct().withColumn("owned", F.lit(True))
+    facts = (("recharge_order", "user_id"), ("commission_settlement", "member_id"))
+    keys = [
+        # counted per key first, so that a member with a large share of the rows is one row in the joins
+        read_table(spark, root, table).groupBy(F.lit(table).alias("table_name"), "tenant", F.col(key).alias("key")).count()
+        for table, key in facts
+    ]
+    joined = (
+        keys[0].unionByName(keys[1]).withColumn("merged", F.col("key") + shift).join(own, ["tenant", "key"], "left").join(merged, "merged", "left")
+    )
+    total = lambda where: F.coalesce(F.sum(F.when(where, F.col("count"))), F.lit(0)).cast("long")
+    return joined.groupBy("table_name", F.col("tenant").alias("origin")).agg(
+        F.sum("count").cast("long").alias("rows"), total(F.col("owned")).alias("owned"), total(F.col("owned").isNull()).alias("orphans"),
+        total(F.col("owned") & F.col("own").isNull()).alias("adopted"),
+    )
 
 
 def merged_segment_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -344,15 +428,14 @@ def merged_segment_summary(spark: SparkSession, root: str) -> DataFrame:
     offset = state.offset(members)
     rename_map = state.rename_map(members, read_table(spark, root, "rename_override"))
     merged_members = M.fold_members(members, levels, rename_map, offset, with_flags=True)
-    merged_orders = M.fold_orders(read_table(spark, root, "recharge_order"), rename_map, offset, months=None,
-                                  renumber=False)
+    # only keys, states and amounts are reported, so accounts need no renaming and rows no new IDs
+    merged_orders = M.fold_orders(read_table(spark, root, "recharge_order"), None, offset, None, renumber=False)
     per_member = merged_orders.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.when(F.col("status") == 1, F.col("amount"))).alias("revenue"),
     )
-    level_names = broadcast_if_small(
-        tenant_rows(levels, TARGET).select(F.col("member_level_id").alias("user_level_id"),
-                                           F.col("member_level_name").alias("level_name"))
+    level_names = tenant_rows(levels, TARGET).select(
+        F.col("member_level_id").alias("user_level_id"), F.col("member_level_name").alias("level_name")
     )
     return (
         merged_members.select("user_id", "user_level_id", "origin", "renamed")

@@ -35,19 +35,16 @@ from tenantfold.functions.keys import shift_embedded_id
 from tenantfold.operators.dedupe import additive_upsert, collapse_duplicates, duplicate_groups
 from tenantfold.operators.dimensions import remap_dimension
 from tenantfold.operators.ids import assign_ids_above, assign_ids_below
-from tenantfold.operators.joins import bounded_rows
 from tenantfold.operators.keys import key_offset, shift_keys, shift_paths
 from tenantfold.operators.names import audit_renames, build_rename_map, propagate_renames, rename_members
-from tenantfold.operators.schema import columns_fit
+from tenantfold.operators.schema import align_columns, columns_fit
 from tenantfold.plans.specs import SPECS, TableSpec, logical_name
 from tenantfold.sources import fs
 from tenantfold.sources.store import is_complete, mark_complete, read_marker
 
 SUFFIX = "a1"                        # appended to clashing account names
 ORIGIN = "merged"                    # registration source stamped on incoming members
-AS_OF = datetime(2027, 1, 1, 0, 0)   # update time stamped on renamed members
-RECENT_MONTHS = ("202610", "202611", "202612")  # the order months a merge carries over
-MANIFEST_ROWS = 100_000              # a merge manifest is configuration; refuse anything larger
+CARRIED_MONTHS = 3                   # how many order months, up to the run's, a merge carries over
 FAMILY_PERIOD = "_period"            # month partition column of a written table family
 
 MODE_COPY, MODE_REKEY, MODE_ADDITIVE = "copy", "rekey", "additive"
@@ -57,6 +54,14 @@ class MergeBlocked(RuntimeError):
     """The rename map has unresolved or twice-given names; nothing was written."""
 
 
+class CountMismatch(RuntimeError):
+    """A merged table holds another number of rows than its two sides give; it is not marked complete."""
+
+    def __init__(self, table: str, actual: int, expected: int):
+        super().__init__(f"{table}: wrote {actual} rows, expected {expected}")
+        self.actual, self.expected = actual, expected
+
+
 def merge_mode(init_type: int, sum_type: bool) -> str:
     if init_type == 1:
         return MODE_REKEY
@@ -82,9 +87,10 @@ def rekey_rows(source: DataFrame, spec: TableSpec, offset: int, rename_map: Data
 
 
 def fold_members(members: DataFrame, levels: DataFrame, rename_map: DataFrame, offset: int,
-                 origin: str = ORIGIN, as_of: datetime = AS_OF, with_flags: bool = False) -> DataFrame:
+                 origin: str = ORIGIN, as_of: datetime | None = None, with_flags: bool = False) -> DataFrame:
     """Target members unchanged plus source members remapped, stamped, renamed and shifted.
 
+    ``as_of`` is the update time of renamed members, by default the present.
     With ``with_flags`` the result also carries ``origin`` ('target' or 'source') and ``renamed``.
     """
     spec = SPECS["member_user"]
@@ -94,7 +100,7 @@ def fold_members(members: DataFrame, levels: DataFrame, rename_map: DataFrame, o
                           "member_level_id", "member_level_name")
     src = src.withColumn("datasource_key", F.lit(origin).cast(source.schema["datasource_key"].dataType))
     before = src.withColumn("_old_account", F.col("user_account"))
-    src = rename_members(before, rename_map, as_of)
+    src = rename_members(before, rename_map, as_of or datetime.now())
     if with_flags:
         # a new name is free in both tenants, so it never equals the old one
         src = src.withColumn("renamed", ~F.col("user_account").eqNullSafe(F.col("_old_account")))
@@ -130,10 +136,9 @@ def orders_in_months(orders: DataFrame, months: tuple[str, ...] | None, time_col
     return orders.filter(cond)
 
 
-def fold_orders(orders: DataFrame, rename_map: DataFrame, offset: int,
-                months: tuple[str, ...] | None = RECENT_MONTHS, with_origin: bool = False,
+def fold_orders(orders: DataFrame, rename_map: DataFrame | None, offset: int, months: tuple[str, ...] | None, with_origin: bool = False,
                 renumber: bool = True) -> DataFrame:
-    """Target orders of the months unchanged plus source ones re-keyed, renamed and renumbered.
+    """Target orders of the months (all if None) unchanged plus source ones re-keyed, renamed and renumbered.
 
     Source rows of all the months are numbered together above the target's largest ID
     in those months, ascending with their original ID. ``renumber=False`` keeps the
@@ -154,12 +159,17 @@ def renumber_rows(target: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFr
     return rows
 
 
+def combined(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Two separately stored sides as one table with a tenant column."""
+    return target.withColumn("tenant", F.lit(TARGET)).unionByName(source.withColumn("tenant", F.lit(SOURCE)))
+
+
 def fold_table(df: DataFrame, spec: TableSpec, mode: str, offset: int | None = None,
                rename_map: DataFrame | None = None, months: tuple[str, ...] | None = None,
                with_origin: bool = False, renumber: bool = True) -> DataFrame:
     """One dependent table (both tenants' rows in ``df``) merged in its mode; the tenant column is dropped.
 
-    * ``copy``: the source rows are appended as they are.
+    * ``copy``: the source rows are appended as they are, but for new surrogate IDs per ``spec``.
     * ``rekey``: accounts renamed, keys, paths and codes shifted, surrogate IDs renumbered per ``spec``.
     * ``additive``: the rows are re-keyed first when an offset is given, then target repeats are
       collapsed and source measures added into matching business keys (see :func:`fold_additive`).
@@ -170,7 +180,7 @@ def fold_table(df: DataFrame, spec: TableSpec, mode: str, offset: int | None = N
     target = tenant_rows(scoped, TARGET)
     source = tenant_rows(scoped, SOURCE)
     if mode == MODE_COPY:
-        return target.unionByName(source, allowMissingColumns=True)
+        return target.unionByName(renumber_rows(target, source, spec), allowMissingColumns=True)
     if offset is not None:
         source = rekey_rows(source, spec, offset, rename_map)
     if mode == MODE_ADDITIVE:
@@ -238,6 +248,14 @@ class MergeState:
         fs.write_text(self.spark, path, json.dumps({"max_user_id": row["max_user_id"], "key_offset": row["key_offset"]}))
         return int(row["key_offset"])
 
+    # time -------------------------------------------------------------------
+    def run_time(self, as_of: datetime | None) -> datetime:
+        """The update time that the merge stamps: ``as_of``, by default when its first run began."""
+        path = f"{self.folder}/run_time"
+        if not fs.exists(self.spark, path):
+            fs.write_text(self.spark, path, (as_of or datetime.now()).isoformat())
+        return datetime.fromisoformat(fs.read_text(self.spark, path))
+
     # rename map -------------------------------------------------------------
     def rename_map(self, members: DataFrame, overrides: DataFrame, suffix: str = SUFFIX) -> DataFrame:
         folder = f"{self.folder}/rename_map"
@@ -287,10 +305,10 @@ class MergeState:
     def _seal(self, name: str, folder: str, expected_rows: int | None, outcome: dict) -> dict:
         actual = self.spark.read.parquet(folder).count()
         if expected_rows is not None and actual != expected_rows:
-            raise RuntimeError(f"{name}: wrote {actual} rows, expected {expected_rows}")
+            raise CountMismatch(name, actual, expected_rows)
         info = dict(outcome, target_rows_after=actual, expected_rows=expected_rows)
         mark_complete(self.spark, folder, info)
-        self.log(info)
+        self.log_once(info)
         return info
 
     def read(self, name: str) -> DataFrame:
@@ -331,10 +349,16 @@ class MergeState:
         """Every outcome logged by this run, as rows."""
         return self.spark.read.json(f"{self.folder}/merge_log")
 
-    def log(self, info: dict) -> None:
+    def log(self, info: dict, name: str | None = None) -> None:
         row = {"logged": datetime.now(timezone.utc).isoformat(), **{k: info.get(k) for k in sorted(info)}}
-        fs.write_text(self.spark, f"{self.folder}/merge_log/{info.get('table', 'entry')}-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}.json",
-                      json.dumps(row, default=str))
+        name = name or f"{info['table']}-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}"
+        fs.write_text(self.spark, f"{self.folder}/merge_log/{name}.json", json.dumps(row, default=str))
+
+    def log_once(self, info: dict) -> None:
+        """Log a finished table, unless this or a stopped run has."""
+        name = f"{info['table']}-done"
+        if not fs.exists(self.spark, f"{self.folder}/merge_log/{name}.json"):
+            self.log(info, name)
 
 
 # ---------------------------------------------------------------- the dataset merge
@@ -343,15 +367,16 @@ class MergeState:
 class Inputs:
     """The dataset folder of one run: tables, existence and per-(tenant, month) row counts, each looked up once."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, rules: tuple[dict, ...] = ()):
+        self.spark, self.root, self.rules = spark, root, list(rules)
         self._tables: dict[str, DataFrame] = {}
         self._exists: dict[str, bool] = {}
         self._counts: dict[str, dict] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            self._tables[name] = align_columns(df, self.rules) if "tenant" in df.columns else df
         return self._tables[name]
 
     def has(self, name: str) -> bool:
@@ -402,84 +427,85 @@ def preflight(inputs: Inputs, entry) -> bool:
     return columns_fit(src, tgt, strict=bool(entry["force_check"]))
 
 
-def merge_dataset(spark: SparkSession, root: str, state_folder: str,
-                  on_table_done: Callable[[dict], None] | None = None) -> list[dict]:
-    """Run (or resume) the whole consolidation described by the manifest; one outcome per pending entry."""
-    inputs = Inputs(spark, root)
-    state = MergeState(spark, state_folder)
-    manifest = sorted((r.asDict() for r in bounded_rows(inputs.table("merge_manifest"), MANIFEST_ROWS, "merge_manifest")),
-                      key=lambda r: r["fid"])
-    pending = [m for m in manifest if m["merge_status"] != 1]
+def manifest_rows(manifest: DataFrame) -> list[dict]:
+    """The merge manifest in the order of its entries, fetched part by part."""
+    return [r.asDict() for r in manifest.orderBy("fid").toLocalIterator()]
+
 
+def merge_dataset(spark: SparkSession, root: str, state_folder: str, on_table_done: Callable[[dict], None] | None = None,
+                  rules: tuple[dict, ...] = (), only_if_all_fit: bool = False, as_of: datetime | None = None) -> list[dict]:
+    """Run (or resume) the whole consolidation described by the manifest; one outcome per pending entry.
+
+    ``rules`` are column rules applied to both sides of every table first. An entry that
+    cannot be merged is skipped, unless ``only_if_all_fit`` refuses the whole run for it.
+    A table whose row count turns out wrong is reported as failed, and the others go on.
+    """
+    inputs, state = Inputs(spark, root, rules), MergeState(spark, state_folder)
+    pending = [m for m in manifest_rows(inputs.table("merge_manifest")) if m["merge_status"] != 1]
     staged = {s["fid"]: s for s in check_staged(inputs, pending)}
-    members, levels = inputs.table("member_user"), inputs.table("member_level")
+    if only_if_all_fit and (unfit := [s["source_table"] for s in staged.values() if not s["ok"]]):
+        raise MergeBlocked(f"not ready to merge: {', '.join(unfit)}")
+    members = inputs.table("member_user")
     offset = state.offset(members)
     rename_map = state.rename_map(members, inputs.table("rename_override"))
     audit = state.rename_audit()
     if audit["blocked"]:
         raise MergeBlocked(f"rename map blocked: {audit}")
 
-    def member_first(m):
-        return (0 if logical_name(m["target_table"])[0] == "member_user" else 1, m["fid"])
+    names = {m["fid"]: logical_name(m["target_table"]) for m in pending}
+    order_months = tuple(sorted(p for name, p in names.values() if name == "recharge_order" and p)) or None
 
-    outcomes = []
-    order_months = tuple(sorted(p for p in (logical_name(m["target_table"])[1] for m in pending
-                                            if logical_name(m["target_table"])[0] == "recharge_order") if p))
-    for m in sorted(pending, key=member_first):
-        name, period = logical_name(m["target_table"])
-        table_key = f"{name}_{period}" if period else name
-        mode = merge_mode(m["init_type"], bool(m["sum_type"]))
-        base = dict(fid=m["fid"], table=table_key, target_table=m["target_table"], mode=mode)
-        if state.done(table_key):
-            outcomes.append(state.outcome(table_key))
-            continue
-        if not preflight(inputs, m) or not staged[m["fid"]]["staged"]:
-            info = dict(base, status="skipped", source_rows=staged[m["fid"]]["source_rows"],
-                        target_rows_before=staged[m["fid"]]["target_rows"],
-                        target_rows_after=staged[m["fid"]]["target_rows"])
-            outcomes.append(info)
-            state.log(info)
-            continue
-        src_rows, tgt_rows = staged[m["fid"]]["source_rows"], staged[m["fid"]]["target_rows"]
-        base.update(status="done", source_rows=src_rows, target_rows_before=tgt_rows)
-        df = inputs.table(name)
+    def write(m: dict, name: str, period: str | None, base: dict) -> dict | None:
+        """Merge one table and mark it complete; None if nothing declares what its columns mean."""
+        key, df, rows = base["table"], inputs.table(name), base["source_rows"] + base["target_rows_before"]
+        months = (period,) if period else None
         if name == "member_user":
-            merged = fold_members(df, levels, rename_map, offset)
-            expected = tgt_rows + src_rows
-        elif name == "commission_settlement" and mode == MODE_REKEY:
-            merged = fold_settlements(df, rename_map, offset)
-            expected = tgt_rows + src_rows
-        elif name == "recharge_order" and mode == MODE_REKEY:
+            merged = fold_members(df, inputs.table("member_level"), rename_map, offset, as_of=state.run_time(as_of))
+            return state.write_table(key, merged, rows, base)
+        if name == "recharge_order" and base["mode"] == MODE_REKEY:
             # the months are numbered together once; each month's table is one partition of that result
-            family = state.family("recharge_order",
-                                  lambda: fold_orders(df, rename_map, offset, months=order_months or None))
+            family = state.family(name, lambda: fold_orders(df, rename_map, offset, order_months))
             if period:
-                info = state.seal_family_month(table_key, family.drop(FAMILY_PERIOD), tgt_rows + src_rows, base)
-                state.mark_merged(m["fid"])
+                return state.seal_family_month(key, family.drop(FAMILY_PERIOD), rows, base)
+            return state.write_table(key, family_month(family, None), rows, base)
+        if name == "download_report" and base["mode"] == MODE_ADDITIVE:
+            report = fold_report(df)
+            return state.write_table(key, report.result, expected_additive_rows(report, df), base)
+        if base["mode"] != MODE_COPY and name not in SPECS:
+            return None
+        spec = SPECS.get(name) or TableSpec(name, "id", period_col="creation_time")
+        merged = fold_table(df, spec, base["mode"], offset, rename_map, months=months)
+        return state.write_table(key, merged, None if base["mode"] == MODE_ADDITIVE else rows, base)
+
+    outcomes = []
+    for m in sorted(pending, key=lambda m: (names[m["fid"]][0] != "member_user", m["fid"])):
+        name, period = names[m["fid"]]
+        counts = staged[m["fid"]]
+        base = dict(
+            fid=m["fid"], table=f"{name}_{period}" if period else name, target_table=m["target_table"],
+            mode=merge_mode(m["init_type"], bool(m["sum_type"])), status="done", source_rows=counts["source_rows"],
+            target_rows_before=counts["target_rows"],
+        )
+        if state.done(base["table"]):
+            # a run may have stopped between the table's marker and these two notes
+            outcomes.append(state.outcome(base["table"]))
+            state.log_once(outcomes[-1])
+            state.mark_merged(m["fid"])
+            continue
+        info = None
+        if counts["staged"] and preflight(inputs, m):
+            try:
+                info = write(m, name, period, base)
+            except CountMismatch as wrong:
+                info = dict(base, status="failed", target_rows_after=wrong.actual, expected_rows=wrong.expected)
+                state.log(info)
                 outcomes.append(info)
-                if on_table_done is not None:
-                    on_table_done(info)
                 continue
-            merged = family_month(family, period)
-            expected = tgt_rows + src_rows
-        elif name == "download_report" and mode == MODE_ADDITIVE:
-            rm = fold_report(df)
-            merged = rm.result
-            expected = expected_additive_rows(rm, df)
-        elif mode == MODE_COPY:
-            spec = SPECS.get(name) or TableSpec(name, "id", period_col="creation_time")
-            merged = fold_table(df, spec, MODE_COPY, months=(period,) if period else None)
-            expected = tgt_rows + src_rows
-        elif name in SPECS:
-            spec = SPECS[name]
-            merged = fold_table(df, spec, mode, offset, rename_map, months=(period,) if period else None)
-            expected = None if mode == MODE_ADDITIVE else tgt_rows + src_rows
-        else:
-            info = dict(base, status="skipped", target_rows_after=tgt_rows)
+        if info is None:
+            info = dict(base, status="skipped", target_rows_after=counts["target_rows"])
+            state.log(info)
             outcomes.append(info)
-            state.log(dict(info, reason="no declared key roles for this table"))
             continue
-        info = state.write_table(table_key, merged, expected, base)
         state.mark_merged(m["fid"])
         outcomes.append(info)
         if on_table_done is not None:

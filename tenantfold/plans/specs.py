@@ -40,6 +40,10 @@ SPECS: dict[str, TableSpec] = {
         "recharge_order", "id", shift_cols=("user_id",), code_cols=(("order_code", "user_id"),),
         account_cols=("user_account",), new_ids="above", period_col="creation_time",
     ),
+    "withdraw_order": TableSpec(
+        "withdraw_order", "id", shift_cols=("user_id",), code_cols=(("order_code", "user_id"),),
+        account_cols=("user_account",), new_ids="above", period_col="creation_time",
+    ),
     "download_report": TableSpec(
         "download_report", "id", sum_keys=("bundle_version_id", "report_date"), sum_cols=REPORT_MEASURES,
         new_ids="above",

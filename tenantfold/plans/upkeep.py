@@ -16,8 +16,6 @@ from tenantfold.operators import schema as schemaops
 from tenantfold.runtime import run_folder
 from tenantfold.sources import layout, periods, store
 
-SCAN_AS_OF = date(2026, 12, 15)        # run date of the recent-period scan
-EXPORT_AS_OF = datetime(2027, 1, 1, 3, 0, 0)  # snapshot time of the export
 EXPORT_ROWS_PER_FILE = 200_000
 COMPACT_MIN_WASTE_MB = 10.0
 CLUSTER_COLUMNS = ("match_id", "event_time")
@@ -28,10 +26,10 @@ RELOCATED_TABLES = ("member_user", "recharge_order", "download_report", "commiss
 REPORTED_TABLES = ("member_user", "recharge_order", "match_event", "match_event_archive")
 
 
-def scan_recent_periods(spark: SparkSession, root: str, as_of: date = SCAN_AS_OF, months: int = 3) -> DataFrame:
+def scan_recent_periods(spark: SparkSession, root: str, as_of: date | None = None, months: int = 3) -> DataFrame:
     """Recharge orders of the last three calendar months (current one included), with their period."""
     return periods.scan_periods(read_table(spark, root, "recharge_order"), "creation_time",
-                                periods.recent_periods(as_of, months))
+                                periods.recent_periods(as_of or date.today(), months))
 
 
 def write_period_partitions(spark: SparkSession, root: str) -> DataFrame:
@@ -83,10 +81,10 @@ def cluster_table(spark: SparkSession, root: str, cols: tuple[str, ...] = CLUSTE
     return layout.read_current(spark, table_root)
 
 
-def export_snapshot(spark: SparkSession, root: str, as_of: datetime = EXPORT_AS_OF) -> DataFrame:
+def export_snapshot(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     """Every table exported to one snapshot folder in bounded files, with rows written and read back."""
     tables = {name: read_table(spark, root, name) for name in EXPORTED_TABLES}
-    return layout.export_snapshot(spark, tables, run_folder(spark, "export"), as_of, EXPORT_ROWS_PER_FILE)
+    return layout.export_snapshot(spark, tables, run_folder(spark, "export"), as_of or datetime.now(), EXPORT_ROWS_PER_FILE)
 
 
 def relocate_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_additive_merge_conserves_measures(spark, sf001):
 
 def test_archiving_keeps_every_row_live_or_archived(spark, sf001):
     events = read_table(spark, sf001, "match_event")
-    after = retention.archive_expired_events(spark, sf001)
+    after = retention.archive_expired_events(spark, sf001, retention.AS_OF)
     columns = events.columns
     live = after.filter(F.col("place") == "live").select(*columns)
     archived = after.filter(F.col("place") == "archive").select(*columns)

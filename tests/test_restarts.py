@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from tenantfold.streaming import jobs
 from tests.compare import normalized
 
 
+MERGED_AT = datetime(2027, 1, 1)
+
+
 class Stop(RuntimeError):
     pass
 
@@ -24,7 +28,7 @@ def rows_of(df):
 @pytest.fixture(scope="module")
 def clean_merge(spark, sf001):
     clean = tempfile.mkdtemp(prefix="merge-clean-")
-    return clean, M.merge_dataset(spark, sf001, clean)
+    return clean, M.merge_dataset(spark, sf001, clean, as_of=MERGED_AT)
 
 
 # stopped after the members and settlements, and after the first of the monthly order tables
@@ -40,7 +44,7 @@ def test_dataset_merge_resumes_after_a_stop(spark, sf001, clean_merge, stop_afte
             raise Stop()
 
     with pytest.raises(Stop):
-        M.merge_dataset(spark, sf001, stopped, on_table_done=stop)
+        M.merge_dataset(spark, sf001, stopped, on_table_done=stop, as_of=MERGED_AT)
     stopped_state, clean_state = M.MergeState(spark, stopped), M.MergeState(spark, clean)
     finished = {t: stopped_state.outcome(t) for t in done}
     resumed_out = M.merge_dataset(spark, sf001, stopped)
@@ -73,17 +77,17 @@ def test_family_months_are_sealed_in_place(spark):
 
 
 def test_archive_resumes_after_stop_between_copy_and_delete(spark, sf001):
-    clean = rows_of(retention.archive_expired_events(spark, sf001))
+    clean = rows_of(retention.archive_expired_events(spark, sf001, retention.AS_OF))
     work = tempfile.mkdtemp(prefix="archive-stop-")
 
     def stop():
         raise Stop()
 
     with pytest.raises(Stop):
-        retention.archive_expired_events(spark, sf001, work=work, after_copy=stop)
+        retention.archive_expired_events(spark, sf001, retention.AS_OF, work=work, after_copy=stop)
     status = retention.PolicyState(spark, f"{work}/policy").read()
     assert status["copied"] and status["del_status"] == 1
-    resumed = retention.archive_expired_events(spark, sf001, work=work)
+    resumed = retention.archive_expired_events(spark, sf001, retention.AS_OF, work=work)
     assert rows_of(resumed) == clean
     assert retention.PolicyState(spark, f"{work}/policy").read()["del_status"] == 0
     archive = resumed.filter(F.col("place") == "archive")
@@ -135,3 +139,16 @@ def test_dataset_merge_records_status_and_log(spark, sf001):
     assert manifest.filter(F.col("merge_status") != 1).count() == 0
     logged = {r.fid for r in state.merge_log().select("fid").collect()}
     assert logged == {o["fid"] for o in outcomes}
+
+
+def test_merge_notes_are_completed_after_a_stop(spark, sf001, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="merge-notes-")
+    with monkeypatch.context() as patch:
+        patch.setattr(M.MergeState, "log_once", lambda self, info: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            M.merge_dataset(spark, sf001, folder)
+    state, manifest = M.MergeState(spark, folder), spark.read.parquet(f"{sf001}/merge_manifest.parquet")
+    done = {o["fid"] for o in M.merge_dataset(spark, sf001, folder) if o["status"] == "done"}
+    merged = {r.fid for r in state.manifest(manifest).filter("merge_status = 1").collect()}
+    assert done and done <= merged
+    assert {r.fid for r in state.merge_log().filter("status = 'done'").collect()} == done
