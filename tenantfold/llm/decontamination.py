@@ -100,27 +100,35 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = LENGTH,
     found = tables.shipped_if_small(found, 24 + F.size("alignments") * 40 + F.octet_length(F.to_json("alignments")))
     rest = [c for c in docs.columns if c not in _RESULTS]
     rows = docs.select(F.struct(*docs.columns).alias("row")).join(found, F.col("row")["doc_id"] == F.col("id"), "left")
-    rows = rows.withColumn("terms", terms(F.col("row")["text"]))
 
-    def exact(a: Column) -> Column:
+    def exact(words: Column, a: Column) -> Column:
         """Positions in the document at which a passage of the aligned item starts."""
         starts = F.sequence(F.lit(0), F.size(a["words"]) - a["length"])
         same = lambda i: (a["shift"] + i >= 0) & (
-            F.slice(F.col("terms"), F.greatest(a["shift"] + i, F.lit(0)) + 1, a["length"]) == F.slice(a["words"], i + 1, a["length"])
+            F.slice(words, F.greatest(a["shift"] + i, F.lit(0)) + 1, a["length"]) == F.slice(a["words"], i + 1, a["length"])
         )
         return F.transform(F.filter(starts, same), lambda i: a["shift"] + i)
 
-    def near(a: Column) -> Column:
+    def near(words: Column, a: Column) -> Column:
         """Whether enough words of some passage stand in their places."""
-        aligned = F.transform(a["words"], lambda w, i: F.get(F.col("terms"), a["shift"] + i).eqNullSafe(w))
+        aligned = F.transform(a["words"], lambda w, i: F.get(words, a["shift"] + i).eqNullSafe(w))
         enough = lambda i: F.size(F.filter(F.slice(aligned, i + 1, a["length"]), lambda same: same)) >= F.least(F.lit(near_words), a["length"])
         return F.exists(F.sequence(F.lit(0), F.size(a["words"]) - a["length"]), enough)
 
-    matched = F.transform(
-        "alignments",
-        lambda a: F.struct(a["item_id"].alias("item_id"), a["length"].alias("length"), exact(a).alias("starts"), near(a).alias("near")),
-    )
-    hits = rows.select("row", F.size(F.coalesce("terms", F.array())).alias("n_words"), F.coalesce(matched, F.array()).alias("matched"))
+    def matched(words: Column) -> Column:
+        """The aligned items with their exact starts; documents without alignments have none."""
+        return F.transform(
+            "alignments",
+            lambda a: F.struct(a["item_id"].alias("item_id"), a["length"].alias("length"), exact(words, a).alias("starts"), near(words, a).alias("near")),
+        )
+
+    # The words are bound as the one element of an array: where the optimizer moves a filter on the result down
+    # to the texts, they are still split once a row and not once for every comparison.
+    compared = F.transform(
+        F.array(F.coalesce(terms(F.col("row")["text"]), F.array())),
+        lambda words: F.struct(F.size(words).alias("n_words"), F.coalesce(matched(words), F.array()).alias("matched")),
+    )[0]
+    hits = rows.select("row", compared.alias("found")).select("row", "found.n_words", "found.matched")
     covered = F.flatten(
         F.transform("matched", lambda m: F.flatten(F.transform(m["starts"], lambda s: F.sequence(s, s + m["length"] - 1))))
     )
