@@ -40,6 +40,11 @@ class Scope:
         return self.lo is None
 
 
+def matching_scope(key: str, where) -> Scope:
+    """All rows that match one predicate and have a key: no bounds are needed, and nothing is read."""
+    return Scope(key, None, None, F.col(key).isNotNull() & _pred(where))
+
+
 def resolve_scope(df: DataFrame, key: str, where=None, apply_where=None, recheck: bool = True) -> Scope:
     """Bounds and predicate of a bulk change (one aggregate reaches the driver)."""
     first, second = _pred(where), _pred(apply_where)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantfold.catalog import SOURCE, TARGET, lower_key, ntz, tenant_rows
+from tenantfold.functions.keys import row_hash
 from tenantfold.runtime import cut_lineage
 
 MAX_SHORT_BYTES = 12  # names longer than this (in bytes) take the truncating rules
@@ -224,12 +225,16 @@ def rename_members(
 
 
 def propagate_renames(df: DataFrame, account_col: str, rename_map: DataFrame) -> DataFrame:
-    """Replace ``account_col`` by its new name where it matches a renamed old name (ignoring case)."""
+    """Replace ``account_col`` by its new name where it matches a renamed old name (ignoring case).
+
+    Rows without an account match nothing; a key of their own spreads them over the tasks.
+    """
+    apart = F.concat(F.lit("\x00"), row_hash(df).cast("string"))
     m = rename_map.filter(F.col("new_user_account").isNotNull()).select(
         lower_key("old_user_account").alias("_lk"), F.col("new_user_account").alias("_new")
     )
     return (
-        df.join(m, lower_key(account_col) == F.col("_lk"), "left")
+        df.join(m, F.coalesce(lower_key(account_col), apart) == F.col("_lk"), "left")
         .withColumn(account_col, F.coalesce(F.col("_new"), F.col(account_col)))
         .select(*df.columns)
     )

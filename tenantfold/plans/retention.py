@@ -18,7 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenantfold.catalog import ntz, read_table, table_path
@@ -294,7 +294,7 @@ def bulk_update_orders(spark: SparkSession, root: str) -> DataFrame:
     """Old pending recharge orders marked failed with a remark; every other row unchanged."""
     orders = read_table(spark, root, "recharge_order")
     where = (F.col("status") == 0) & (F.col("creation_time") < ntz("2026-12-01 00:00:00"))
-    scope = changes.resolve_scope(orders, "id", where)
+    scope = changes.matching_scope("id", where)
     return changes.update_where(
         orders,
         [("status", F.lit(2)), ("remark", F.lit("expired unpaid")), ("last_updated_time", ntz("2027-01-01 00:00:00"))],
@@ -306,14 +306,12 @@ def bulk_delete_orders(spark: SparkSession, root: str) -> DataFrame:
     """Recharge orders left after deleting failed orders created before 2026; the count is recorded."""
     orders = read_table(spark, root, "recharge_order")
     where = (F.col("status") == 2) & (F.col("creation_time") < ntz("2026-01-01 00:00:00"))
-    scope = changes.resolve_scope(orders, "id", where)
+    scope, counted = changes.matching_scope("id", where), Observation()
     work = run_folder(spark, "bulk-delete")
-    kept = changes.delete_where(orders, scope)
+    kept = changes.delete_where(orders.observe(counted, F.count_if(scope.flag).alias("n")), scope)
     kept.write.mode("errorifexists").parquet(f"{work}/recharge_order")
-    result = spark.read.parquet(f"{work}/recharge_order")
-    fs.write_text(spark, f"{work}/deleted_rows.json",
-                  json.dumps({"deleted_rows": changes.select_scope(orders, scope).count()}))
-    return result
+    fs.write_text(spark, f"{work}/deleted_rows.json", json.dumps({"deleted_rows": int(counted.get["n"])}))
+    return spark.read.parquet(f"{work}/recharge_order")
 
 
 # ------------------------------------------------------------------ policy runner

@@ -11,10 +11,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantfold.catalog import read_table, table_path
+from tenantfold.catalog import ntz, read_table, table_path
 from tenantfold.operators import schema as schemaops
 from tenantfold.runtime import run_folder
 from tenantfold.sources import layout, periods, store
+from tenantfold.sources.live import utc_day_of_millis
 
 EXPORT_ROWS_PER_FILE = 200_000
 COMPACT_MIN_WASTE_MB = 10.0
@@ -41,6 +42,23 @@ def write_period_partitions(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.sum("amount").cast("decimal(38,2)").alias("amount_sum"))
 
 
+def load_event_days(spark: SparkSession, root: str, until: str = "2026-12-01 00:00:00") -> DataFrame:
+    """Load the event feed into day partitions in two runs, rows created before ``until`` first.
+
+    Reports, per day, the rows stored and those refused because their day was already loaded.
+    """
+    folder = run_folder(spark, "event-days")
+    events, day = read_table(spark, root, "match_event"), utc_day_of_millis("event_time")
+    early = F.coalesce(F.col("creation_time") < ntz(until), F.lit(False))
+    for number, part in enumerate((events.filter(early), events.filter(~early))):
+        periods.load_new_days(part, f"{folder}/match_event", day, f"{folder}/refused/{number}")
+    stored = periods.read_days(spark, f"{folder}/match_event").select("month", "day", F.lit(1).alias("stored"))
+    refused = spark.read.parquet(f"{folder}/refused/*").select("month", "day", F.lit(0).alias("stored"))
+    return stored.unionByName(refused).groupBy("month", "day").agg(
+        F.sum("stored").cast("long").alias("stored_rows"), F.count_if(F.col("stored") == 0).alias("refused_rows")
+    )
+
+
 def append_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Live events appended to (a copy of) the archive by column name; archived_time stays NULL."""
     target = f"{run_folder(spark, 'append')}/match_event_archive"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tenantfold.functions.keys import row_hash
 from tenantfold.sources import fs
-from tenantfold.sources.store import current_version, is_complete, mark_complete, publish, read_marker, write_version
+from tenantfold.sources.store import current_version, publish, read_marker, write_version
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024  # files smaller than this count as waste
 MB = 1024 * 1024
@@ -212,19 +212,20 @@ def relocate_tables(spark: SparkSession, tables: dict[str, str], new_root: str)
     fs.mkdirs(spark, new_root)
     rows, retired = [], {}
     for name, old_path in tables.items():
-        new_path = f"{new_root.rstrip('/')}/{name}"
-        if is_complete(spark, new_path):
-            done = read_marker(spark, new_path)
+        table_root = f"{new_root.rstrip('/')}/{name}"
+        copy = current_version(spark, table_root)
+        if copy:
+            done = read_marker(spark, copy)
             retired[name] = done["retired"]
             rows.append((name, int(done["rows"]), True))
             continue
         copied, seen = observed(spark.read.parquet(old_path))
-        copied.write.mode("errorifexists").parquet(new_path)
+        new_path = write_version(copied, table_root)  # a folder of its own, so a half-made copy is never in the way
         a, b = _as_fingerprint(seen.get), fingerprint(spark.read.parquet(new_path))
         verified = a == b
         if verified:
             retired[name] = {"old": old_path, "new": new_path, "retired": datetime.now(timezone.utc).isoformat()}
-            mark_complete(spark, new_path, {"rows": a[0], "retired": retired[name]})
+            publish(spark, table_root, new_path, {"rows": a[0], "retired": retired[name]})
         rows.append((name, a[0], verified))
     fs.write_text(spark, f"{new_root.rstrip('/')}/_RELOCATED.json", json.dumps(retired, sort_keys=True))
     return spark.createDataFrame(rows, "table_name string, rows bigint, verified boolean")

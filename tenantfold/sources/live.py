@@ -35,7 +35,7 @@ def utc_day_of_millis(col: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(c / F.lit(MS_PER_DAY)).cast("int"))
 
 
-def _by_partition(df: DataFrame, partition_col: str, partitions: int | None = None) -> DataFrame:
+def by_partition(df: DataFrame, partition_col: str, partitions: int | None = None) -> DataFrame:
     """Rows dealt so that each task writes a contiguous run of partitions, and a large partition takes several tasks."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.withColumn("_spread", row_hash(df)).repartitionByRange(n, partition_col, "_spread").drop("_spread")
@@ -58,7 +58,7 @@ class LiveTable:
         row hash breaks ties, so a period holding a large share of the rows is
         written by several tasks rather than one.
         """
-        rows = _by_partition(df.withColumn(partition_col, partition_value), partition_col, partitions)
+        rows = by_partition(df.withColumn(partition_col, partition_value), partition_col, partitions)
         rows.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
         return cls(df.sparkSession, path, partition_col, owned=True)
 
@@ -86,7 +86,7 @@ class LiveTable:
     def append(self, df: DataFrame, partition_value: Column) -> int:
         """Add rows to their partitions; returns how many."""
         counted = Observation()
-        rows = _by_partition(df.withColumn(self.partition_col, partition_value), self.partition_col)
+        rows = by_partition(df.withColumn(self.partition_col, partition_value), self.partition_col)
         rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(self.partition_col).parquet(self.path)
         return int(counted.get["n"])
 

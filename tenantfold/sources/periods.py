@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantfold.catalog import ntz
 from tenantfold.sources import fs
+from tenantfold.sources.live import by_partition
 
 PERIOD_COL = "period"  # yyyyMM of the period timestamp
 
@@ -75,6 +76,30 @@ def write_period_partitions(df: DataFrame, path: str, time_col: str) -> list[str
     clash = sorted(p for p in incoming if existing.get(p, 0) > 0)
     if clash:
         raise FileExistsError(f"periods already hold data and are not replaced: {', '.join(clash)}")
-    # no shuffle: each task writes the periods it holds, one open file at a time
-    rows.sortWithinPartitions(PERIOD_COL).write.mode("append").partitionBy(PERIOD_COL).parquet(path)
+    by_partition(rows, PERIOD_COL).write.mode("append").partitionBy(PERIOD_COL).parquet(path)
     return sorted(incoming)
+
+
+def load_new_days(df: DataFrame, path: str, day: Column, refused_path: str) -> None:
+    """Append rows into day partitions within months (``month=yyyyMM/day=...``), but only into days without any.
+
+    Rows of days that hold data already go to ``refused_path`` instead, so nothing is
+    lost or replaced. Rows without a day form one more. The schema must be the table's.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn("day", day).withColumn("month", F.date_format("day", "yyyyMM"))
+    refused = rows.limit(0)
+    if fs.exists(spark, path):
+        stored = read_days(spark, path)
+        if dict(stored.dtypes) != dict(rows.dtypes):
+            raise ValueError(f"schema of the rows does not match the table at {path}")
+        held = stored.select(F.col("day").alias("_held")).distinct()
+        on_held_day = F.col("day").eqNullSafe(F.col("_held"))
+        refused, rows = rows.join(held, on_held_day, "left_semi"), rows.join(held, on_held_day, "left_anti")
+    refused.write.mode("errorifexists").parquet(refused_path)
+    by_partition(rows, "day").write.mode("append").partitionBy("month", "day").parquet(path)
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    """A table of day partitions, with the month as text."""
+    return spark.read.parquet(path).withColumns({"month": F.col("month").cast("string"), "day": F.col("day").cast("date")})

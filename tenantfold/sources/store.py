@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenantfold.sources import fs
@@ -74,10 +74,6 @@ def append_by_name(spark: SparkSession, target_path: str, rows: DataFrame, defau
         (F.col(f.name) if f.name in rows.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
         for f in target_schema.fields
     ])
-    staged = f"{target_path.rstrip('/')}_append-{uuid.uuid4().hex[:8]}"
-    aligned.write.mode("errorifexists").parquet(staged)
-    batch = spark.read.parquet(staged)
-    n = batch.count()
-    if n:
-        batch.write.mode("append").parquet(target_path)
-    return n
+    counted = Observation()
+    aligned.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(target_path)
+    return int(counted.get["n"])

@@ -10,9 +10,9 @@ from decimal import Decimal as D
 import pytest
 
 from tenantfold.functions.lists import list_contains
-from tenantfold.operators import changes, hierarchy
+from tenantfold.operators import changes, dedupe, hierarchy
 from tenantfold.operators.schema import unfit_values
-from tenantfold.plans import checks, consolidation
+from tenantfold.plans import checks, consolidation, upkeep
 from tenantfold.streaming import jobs
 
 
@@ -135,3 +135,19 @@ def test_streams_read_files_and_folders_alike(spark, dataset):
         jobs.ingest_orders_to_periods(spark, path, f"{root}/sink{i}", f"{root}/state{i}")
         found.append(sorted(r.id for r in jobs.read_period_sink(spark, f"{root}/sink{i}").collect()))
     assert found[0] == found[1] == list(range(40))
+
+
+def test_days_are_loaded_once(spark, dataset):
+    day = 86_400_000
+    early, late = datetime(2026, 11, 1), datetime(2026, 12, 1)
+    rows = [(1, 0, early), (2, day - 1, early), (3, 5, late), (4, day, late), (4, day, late), (5, None, early), (6, None, late)]
+    root = dataset(match_event=(rows, "event_id long, event_time long, creation_time timestamp_ntz"))
+    got = {r.day: (r.month, r.stored_rows, r.refused_rows) for r in upkeep.load_event_days(spark, root).collect()}
+    assert got == {date(1970, 1, 1): ("197001", 2, 1), date(1970, 1, 2): ("197001", 2, 0), None: (None, 1, 1)}
+
+
+def test_exact_duplicates(spark):
+    rows = [(1, None), (1, None), (1, "a"), (2, "b"), (2, "b"), (2, "b")]
+    df = spark.createDataFrame(rows, "k int, v string")
+    assert tuple(dedupe.exact_duplicate_counts(df, "t").first()) == ("t", 6, 3, 3)
+    assert tuple(dedupe.exact_duplicate_counts(df.limit(0), "t").first()) == ("t", 0, 0, 0)

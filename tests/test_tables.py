@@ -133,10 +133,11 @@ def test_relocation_rerun_reuses_verified_copies(spark):
     spark.range(0, 40).write.parquet(f"{folder}/old/a")
     spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string").write.parquet(f"{folder}/old/b")
     tables = {"a": f"{folder}/old/a", "b": f"{folder}/old/b"}
-    # a first run that stopped after copying "a" only
+    # a first run that stopped after copying "a" and while copying "b"
     layout.relocate_tables(spark, {"a": tables["a"]}, f"{folder}/new")
+    spark.read.parquet(tables["b"]).limit(1).write.parquet(f"{folder}/new/b/v-half")
     out = {r.table_name: (r.rows, r.verified) for r in layout.relocate_tables(spark, tables, f"{folder}/new").collect()}
     assert out == {"a": (40, True), "b": (3, True)}
-    assert layout.fingerprint(spark.read.parquet(f"{folder}/new/b")) == layout.fingerprint(spark.read.parquet(tables["b"]))
+    assert layout.fingerprint(layout.read_current(spark, f"{folder}/new/b")) == layout.fingerprint(spark.read.parquet(tables["b"]))
     with open(f"{folder}/new/_RELOCATED.json") as f:
         assert sorted(json.load(f)) == ["a", "b"]
