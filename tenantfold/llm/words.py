@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 # the bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return
 BLANKS = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15 | 5  # odd, and 1 modulo 4, so that powers keep nearly all bits apart
 _BLOCK = 1 << 20
 
