@@ -33,6 +33,7 @@ from tenantfold.runtime import run_folder
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 CACHED_PIECES = 3_000_000  # per worker; then the cache starts anew
+ENCODED_AT_ONCE = 4096
 
 _BLOCKS = "part int, block int, n_tokens long, wide boolean, doc_ids array<long>, ids binary, ends binary"
 
@@ -162,7 +163,9 @@ class Encoder:
         return ids, total[marks + np.arange(len(marks))]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # a few at a time: what the tokenizer returns besides the ids takes a hundred times their memory
+        parts = (texts[i : i + ENCODED_AT_ONCE] for i in range(0, len(texts), ENCODED_AT_ONCE))
+        return [x.ids for part in parts for x in self._tokenizer.encode_batch(part, add_special_tokens=False)]
 
     def _look_up(self, raw: bytes, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The cache entry of every piece; new pieces are encoded first."""
