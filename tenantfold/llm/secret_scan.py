@@ -1,11 +1,12 @@
 """Secrets in texts: known formats, and hard-to-guess values where a credential is named.
 
 Three formats are always reported: values assigned to names such as ``password`` or ``api_key``, cloud
-access keys, and long hexadecimal strings. Besides, a value that follows a looser mention of a credential
-("pwd: ...", "passphrase is ...") is reported if it would take an attacker many guesses. Dynamic
-programming finds the cheapest way to put the value together from common words, dates, repeats, keyboard
+access keys, and long hexadecimal strings. Besides, a value that follows any mention of a credential
+("pwd: ...", "password is ...") is reported if it would take an attacker many guesses, also where a known
+format covers only part of it. Dynamic programming finds the cheapest way to put the value together from common words, dates, repeats, keyboard
 walks and brute force; the costs are decimal logarithms of guesses. So "pin: 12345678" is left alone and
-"pwd: kX9#vq2Lm" is found.
+"pwd: kX9#vq2Lm" is found. Letters that follow each other as in English words cost what a large dictionary
+does, so "password is required" is left alone too. About one in ten random strings of letters reads like that.
 
 Spans are counted in characters, with the end excluded. Defined results for unusual input: a null or empty
 text has no secrets; repeated rows are scanned alike; other columns are passed through, and a column named
@@ -33,7 +34,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _MENTION = re.compile(
-    r"""(?<![A-Za-z])(?:pwd|pass|passphrase|passcode|pin|credentials?|login|auth|key)["']?"""
+    r"""(?:password|passwd|secret|token|api_?key|(?<![A-Za-z])(?:pwd|pass|passphrase|passcode|pin|credentials?|login|auth|key))["']?"""
     r"""(?:\x20*[:=]|\x20is(?=\x20))\x20*["']?([!#-&(-~]{6,})""",
     re.ASCII | re.IGNORECASE,
 )
@@ -52,6 +53,21 @@ _DATE = re.compile(
     r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d"
 )
 
+# For each letter from a to z, all letters by how often they follow it in English words.
+_FOLLOWERS = (
+    "tlrncspidbmgukyvwfxzheoajq leaiuosrctmjpdygbnfhzvwxkq oetahkliurcsmdypfgvnqwzbjx eiaousrldcbgmyntfphjvkwqxz "
+    "rsndcltamxegpvfiywbqokuhzj ioeafrtulsydcmngpbqhjkwxvz eirsaolnuhmgctpydfwbxzqjvk eaiortuynlmsdwkphfcjxbgqvz "
+    "notcslbemavdgrfpzxkuijhqwy oaecdupsibmfnqrthkwgjlvzxy eisaotlnurwhdpgkymfbcjzqvx ieaolyustdfcmpbgvkrnxzhwjq "
+    "aepiobumsdlktygncrvxfhjqwz tgsedaciofunkvlypbjrmzhwqx nrmlupscdtgwovbfakiexyhjzq eraolptiuhsnycdmkgfwbvjqxz "
+    "ucltdgijopabefhkmnqrsvwxyz eiaostmyrcdugnlpkfbvwhjzqx teisuhocaplykmfrvnwgdzbqjx eiraoshtuylcmpfdkwbnzjgvqx "
+    "ntrslmbepiacgdfokzxuvyhjwq eiaogscnrmpudtvyklbxzfhjqw aieohrnsldcgmwbfpxktyqujvz tpeicadhsymoxvbfnzlruwgjkq "
+    "psnetiomlacrbgudkwfzhvjqxy eiaomhluyzstbwdfknrcgjpqvx"
+).split()
+_PLACES = {letter + other: place for letter, others in zip("abcdefghijklmnopqrstuvwxyz", _FOLLOWERS) for place, other in enumerate(others)}
+_WORD_PLACE = 9  # words stay below this place on average, and most random letters above
+_WORD_LETTERS = 15
+_WORD_GUESSES = log10(500_000)
+
 
 def _neighbours() -> set[str]:
     """Pairs of keys that touch, on the same row or one row below."""
@@ -68,6 +84,13 @@ def _neighbours() -> set[str]:
 _NEAR = _neighbours()
 
 
+def _like_words(low: str) -> bool:
+    """Whether a value is made of letters that follow each other as in English words."""
+    if len(low) < 2 or not (low.isascii() and low.isalpha()):
+        return False
+    return sum(_PLACES[low[i : i + 2]] for i in range(len(low) - 1)) < _WORD_PLACE * (len(low) - 1)
+
+
 def guesses(value: str, ranks: dict[str, int]) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` takes."""
     n, low = len(value), value.lower()
@@ -95,7 +118,7 @@ def guesses(value: str, ranks: dict[str, int]) -> float:
         for end, cost in steps:
             if here + cost < best[end]:
                 best[end] = here + cost
-    return best[n]
+    return min(best[n], _WORD_GUESSES * -(-n // _WORD_LETTERS)) if _like_words(low) else best[n]
 
 
 def secrets_in(text: str, ranks: dict[str, int], threshold: float) -> list[tuple[str, int, int]]:
@@ -111,13 +134,11 @@ def secrets_in(text: str, ranks: dict[str, int], threshold: float) -> list[tuple
         for m in _MENTION.finditer(text):
             value = m[1].rstrip(".,;:!?)]}")
             start, end = m.start(1), m.start(1) + len(value)
-            if value.isalpha():
-                continue
             if taken is None:
                 taken = bytearray(len(text))
                 for _, a, b in found:
                     taken[a:b] = b"\1" * (b - a)
-            if not any(taken[start:end]) and guesses(value, ranks) >= threshold:
+            if not all(taken[start:end]) and guesses(value, ranks) >= threshold:
                 found.append(("value", start, end))
     order = {kind: i for i, kind in enumerate([*KINDS, "value"])}
     return sorted(found, key=lambda s: (s[1], order[s[0]]))
