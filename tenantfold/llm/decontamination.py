@@ -1,10 +1,11 @@
 """Benchmark passages in training texts, found through a positional index of their rarest words.
 
 A passage is ``length`` successive words of a benchmark item, or a whole shorter item. First the corpus
-frequency of every benchmark word is counted. Each passage is then represented by its two rarest words, and
-only their places in the corpus are stored as postings (word, document, position). Shifted by the word's
-position in the item, the postings of one match fall on the same alignment of item and document; alignments
-on which fewer than two rare words meet cannot hold a passage. The others are compared word by word.
+frequency of every benchmark word is counted. Each passage is then represented by its rarest words, two more
+than may differ in a near match, and only their places in the corpus are stored as postings (word, document,
+position). Shifted by the word's position in the item, the postings of one match fall on the same alignment of
+item and document; alignments on which fewer than two rare words meet cannot hold a passage, not even with any
+of its words replaced. The others are compared word by word.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case. Everything is DataFrame
 expressions. Defined results for unusual input: null and empty texts have no words and no hits; documents
@@ -45,39 +46,45 @@ def _items(benchmark: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _anchors(items: DataFrame, docs: DataFrame) -> DataFrame:
-    """(item, place, term): the two rarest words of every passage whose words all occur in the corpus."""
+def _anchors(items: DataFrame, docs: DataFrame, near_words: int) -> DataFrame:
+    """(item, place, term): the rarest words of every passage, without those that the corpus lacks.
+
+    Words that the corpus lacks are the rarest, and count as places that differ.
+    """
     placed = items.select("item", "length", F.size("words").alias("size"), F.posexplode("words").alias("place", "term"))
     wanted = cut_lineage(placed.select("term").distinct())
     wanted = tables.shipped_if_small(wanted, 16 + F.octet_length("term"))
     counts = docs.select(F.explode(terms("text")).alias("term")).join(wanted, "term").groupBy("term").count()
     starts = F.sequence(F.greatest(F.lit(0), F.col("place") - F.col("length") + 1), F.least("place", F.col("size") - F.col("length")))
-    passages = placed.join(counts, "term").withColumn("start", F.explode(starts))
+    passages = placed.join(counts, "term", "left").withColumn("start", F.explode(starts))
     passage = Window.partitionBy("item", "start")
+    may_differ = F.greatest(F.lit(0), F.col("length") - near_words)
     return (
-        passages.withColumn("found", F.count(F.lit(1)).over(passage))
-        .withColumn("rank", F.row_number().over(passage.orderBy("count", "term", "place")))
-        .where("found = length and rank <= 2")
+        passages.withColumn("rank", F.row_number().over(passage.orderBy(F.asc_nulls_first("count"), "term", "place")))
+        .where((F.col("rank") <= may_differ + 2) & F.col("count").isNotNull())
         .select("item", "place", "term", "length")
         .distinct()
     )
 
 
-def _alignments(docs: DataFrame, items: DataFrame) -> DataFrame:
+def _alignments(docs: DataFrame, items: DataFrame, near_words: int) -> DataFrame:
     """(id, alignments): for each document, the items that may match and where their first word would stand."""
-    anchors = cut_lineage(_anchors(items, docs))
+    anchors = cut_lineage(_anchors(items, docs, near_words))
     rare = tables.shipped_if_small(anchors.select("term").distinct(), 16 + F.octet_length("term"))
-    postings = cut_lineage(
+    # Dealt out by document, postings meet their anchors and are counted where they lie: there are many more
+    # alignments than postings, and only those with two rare words leave the task.
+    postings = (
         docs.where("doc_id is not null")
         .select(F.col("doc_id").alias("id"), F.posexplode(terms("text")).alias("position", "term"))
         .join(rare, "term")
+        .repartition(tables.partitions(docs.sparkSession), "id")
     )
     anchors = tables.shipped_if_small(anchors, 40 + F.octet_length("term"))
     met = (
         postings.join(anchors, "term")
         .groupBy("id", "item", (F.col("position") - F.col("place")).alias("shift"))
-        .agg(F.count_distinct("place").alias("met"), F.first("length").alias("length"))
-        .where("met >= least(2, length)")
+        .agg(F.count(F.lit(1)).alias("met"), F.first("length").alias("length"))
+        .where(F.col("met") >= F.least(F.lit(2), F.lit(near_words), "length"))
     )
     items = tables.shipped_if_small(items, 40 + F.octet_length(F.concat_ws("    ", "words")))
     return (
@@ -92,11 +99,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = LENGTH,
     """``docs`` with ``n_words``, ``n_hit`` (words inside benchmark passages), ``items`` and ``near_items``.
 
     ``items`` are the ids of the items with an exact passage in the text, as sorted strings. ``near_items`` are
-    those of which ``near_words`` of some passage's words stand in their places, two of its rarest among them.
+    those of which ``near_words`` of some passage's words stand in their places, whichever these are.
     """
     items = cut_lineage(_items(benchmark, length))
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = cut_lineage(_alignments(slim, items))
+    found = cut_lineage(_alignments(slim, items, near_words))
     found = tables.shipped_if_small(found, 24 + F.size("alignments") * 40 + F.octet_length(F.to_json("alignments")))
     rest = [c for c in docs.columns if c not in _RESULTS]
     rows = docs.select(F.struct(*docs.columns).alias("row")).join(found, F.col("row")["doc_id"] == F.col("id"), "left")
@@ -145,7 +152,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = LENGTH,
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the texts that hold an exact benchmark passage."""
     plain = tables.unclashing(docs, "doc_id", "text")
-    return find_benchmark(plain, benchmark).where("n_hit = 0").select(plain.columns).toDF(*docs.columns)
+    exact = find_benchmark(plain, benchmark, near_words=LENGTH)  # near matches are kept, so none are looked for
+    return exact.where("n_hit = 0").select(plain.columns).toDF(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

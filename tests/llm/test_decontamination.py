@@ -52,3 +52,33 @@ def test_near_match_and_missing_ids(spark):
     assert got == {1: (12, 10, ["7"], ["7"]), 2: (12, 0, [], ["7"]), None: (10, 0, [], []), 3: (5, 0, [], [])}
     for a, b in ((docs.limit(0), benchmark), (docs, benchmark.limit(0))):
         assert find_benchmark(a, b).where("n_hit > 0").count() == 0
+
+
+def test_near_matches_with_any_words_replaced(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(40)]
+    items = [(i, [*rng.choices(vocabulary, k=rng.choice([5, 9, 12])), f"rare{i}", f"seldom{i}"]) for i in range(12)]
+    rows = [(1000, " ".join(w for _, own in items[:6] for w in own if w[0] != "w"))]  # the rare words of some items occur
+    for n in range(150):
+        words = list(rng.choice(items)[1])
+        for place in rng.sample(range(len(words)), rng.randrange(5)):
+            words[place] = "new"
+        rows.append((n, " ".join([*rng.choices(vocabulary, k=8), *words, "rare1", "end"])))
+    long_id, long = next(item for item in items if len(item[1]) > 10)
+    rows.append((2000, " ".join("new" if w == f"rare{long_id}" else w for w in long)))
+
+    def near(text):
+        words = text.split()
+        alike = lambda own, i, size, shift: sum(0 <= shift + j < len(words) and words[shift + j] == own[j] for j in range(i, i + size))
+        return sorted(
+            str(k) for k, own in items if any(
+                alike(own, i, min(10, len(own)), shift) >= min(7, len(own))
+                for i in range(len(own) - min(10, len(own)) + 1) for shift in range(-len(own), len(words))
+            )
+        )
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(own)) for k, own in items], "item_id long, text string")
+    got = {r.doc_id: r.near_items for r in find_benchmark(docs, benchmark).collect()}
+    assert got == {i: near(text) for i, text in rows}
+    assert str(long_id) in got[2000]
