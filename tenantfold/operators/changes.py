@@ -13,6 +13,8 @@ scan and the filter reaches Parquet.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,19 +100,32 @@ def filter_by_subquery(df: DataFrame, col: str, keys: DataFrame, negate: bool =
     return df.join(members, F.col(col) == F.col("_k"), "left_semi")
 
 
-def insert_ignore(target: DataFrame, rows: DataFrame, key: str, surrogate: str | None = None,
+def held_in(rows: DataFrame, held: DataFrame, columns: list[str], negate: bool = False) -> DataFrame:
+    """Rows of which ``held`` has a row equal in every one of ``columns`` (negated: has none).
+
+    Values themselves are compared, so a microsecond or a trailing space makes rows differ; NULL equals NULL.
+    """
+    other = held.select(*(F.col(c).alias(f"_held_{c}") for c in columns))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in columns))
+    return rows.join(other, same, "left_anti" if negate else "left_semi")
+
+
+def insert_ignore(target: DataFrame, rows: DataFrame, key: str | list[str], surrogate: str | None = None,
                   keep_surrogate: bool = True) -> DataFrame:
     """Rows of ``rows`` to insert: key not in ``target`` and first of its key in the input.
 
-    Rows with a NULL key always insert. Returns only the new rows. With
-    ``keep_surrogate=False`` the ``surrogate`` column is renumbered after the
-    target's largest value (dense, in ``surrogate`` order).
+    The key is one column or several. Rows with a NULL in it always insert. Returns only
+    the new rows. With ``keep_surrogate=False`` the ``surrogate`` column is renumbered
+    after the target's largest value (dense, in ``surrogate`` order).
     """
-    null_rows = rows.filter(F.col(key).isNull())
+    keys = [key] if isinstance(key, str) else list(key)
+    whole = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    null_rows = rows.filter(~whole)
+    taken = target.select(*(F.col(k).alias(f"_taken_{k}") for k in keys))
     fresh = (
-        rows.filter(F.col(key).isNotNull())
-        .join(target.select(F.col(key).alias("_k")), F.col(key) == F.col("_k"), "left_anti")
-        .dropDuplicates([key])
+        rows.filter(whole)
+        .join(taken, reduce(and_, (F.col(k) == F.col(f"_taken_{k}") for k in keys)), "left_anti")
+        .dropDuplicates(keys)
     )
     out = fresh.unionByName(null_rows)
     if surrogate is not None and not keep_surrogate:

@@ -17,6 +17,8 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +55,11 @@ def expired(key: str, cutoff: int) -> Column:
     return F.col(key) < F.lit(cutoff)
 
 
+def _literal(value) -> Column:
+    """A key as a literal; times are zone-free, like those of the platform tables."""
+    return ntz(value) if isinstance(value, datetime) else F.lit(value)
+
+
 def _naive(as_of: datetime) -> datetime:
     return as_of.astimezone(timezone.utc).replace(tzinfo=None) if as_of.tzinfo else as_of
 
@@ -91,33 +98,58 @@ class PolicyState:
 # ------------------------------------------------------------------ working tables
 
 
-def layout_of(df: DataFrame) -> tuple[str, Column]:
-    """Partition column and value of a live table: its event day or month, so that old rows lie together."""
-    if "event_time" in df.columns:
-        return "event_day", utc_day_of_millis("event_time")
-    if "creation_time" in df.columns:
-        return "period", F.date_format("creation_time", "yyyyMM")
-    return "bucket", F.pmod(row_hash(df), F.lit(64)).cast("int")
+@dataclass(frozen=True)
+class Layout:
+    """How a working table is partitioned: by the day or month of a time column, so that old rows lie together."""
+
+    partition: str
+    field: str | None                 # the time column
+    value: Callable[[Column], Column]  # its partition
+
+    def of(self, df: DataFrame) -> Column:
+        return self.value(F.col(self.field)) if self.field else F.pmod(row_hash(df), F.lit(64)).cast("int")
+
+    def between(self, field: str, low, high) -> Column | None:
+        """The partitions that can hold rows with ``field`` from ``low`` to ``high``; None if the layout cannot tell."""
+        if field != self.field or low is None:
+            return None
+        text = F.col(self.partition).cast("string")
+        return text.between(*(self.value(_literal(bound)).cast("string") for bound in (low, high)))
+
+
+BY_DAY = Layout("event_day", "event_time", utc_day_of_millis)
+BY_MONTH = Layout("period", "creation_time", lambda time: F.date_format(time, "yyyyMM"))
+SPREAD = Layout("bucket", None, None)
+
+
+def layout_of(columns: list[str]) -> Layout:
+    return next((layout for layout in (BY_DAY, BY_MONTH) if layout.field in columns), SPREAD)
+
+
+def row_key(columns: list[str]) -> list[str]:
+    """The columns that identify a row of a platform table: its event id, else its id within the tenant."""
+    return ["event_id"] if "event_id" in columns else [c for c in ("tenant", "id") if c in columns] or columns[:1]
 
 
-@dataclass
 class WorkingTables:
-    """The tables a run changes, each copied from the dataset folder once, also if the run is stopped and repeated."""
+    """The tables a run changes, each copied once from the dataset folder or from ``given`` frames, also if the run is repeated."""
 
-    spark: SparkSession
-    root: str
-    work: str
+    def __init__(self, spark: SparkSession, root: str | None, work: str, given: dict[str, DataFrame] | None = None):
+        self.spark, self.root, self.work, self.given = spark, root, work, given or {}
 
     def exists(self, name: str | None) -> bool:
-        return bool(name) and fs.exists(self.spark, table_path(self.root, name))
+        return name in self.given or bool(self.root and name) and fs.exists(self.spark, table_path(self.root, name))
+
+    def source(self, name: str) -> DataFrame:
+        return self.given[name] if name in self.given else read_table(self.spark, self.root, name)
 
     def open(self, name: str) -> LiveTable:
         note = f"{self.work}/{name}.json"
         if not fs.exists(self.spark, note):  # written last, so a half-made copy is never taken for a table
-            source = read_table(self.spark, self.root, name)
-            column, value = layout_of(source)
-            table = LiveTable.stage(source, f"{self.work}/{name}-{uuid.uuid4().hex[:8]}", column, value)
-            fs.write_text(self.spark, note, json.dumps({"path": table.path, "partition": column}))
+            source = self.source(name)
+            layout = layout_of(source.columns)
+            table = LiveTable.stage(source, f"{self.work}/{name}-{uuid.uuid4().hex[:8]}", layout.partition, layout.of(source))
+            fs.write_text(self.spark, note, json.dumps({"path": table.path, "partition": layout.partition}))
             return table
         known = json.loads(fs.read_text(self.spark, note))
         return LiveTable(self.spark, known["path"], known["partition"])
@@ -128,47 +160,28 @@ class WorkingTables:
 
 def archive_mismatches(live: DataFrame, archive: DataFrame, cutoff: int, key: str = "event_id",
                        time_col: str = "event_time") -> DataFrame:
-    """Distinct keys of expired live rows whose archived copy exists but differs."""
-    flagged = compare_with_archive(live.withColumn("_scope", expired(time_col, cutoff)), archive, key)
-    return flagged.filter("_scope and _archived and not _doomed").select(key).distinct()
-
-
-def compare_with_archive(live: DataFrame, archive: DataFrame, key: str) -> DataFrame:
-    """Add ``_archived`` (the row's key is in the archive) and ``_doomed`` (an equal row is) to rows with ``_scope``.
-
-    Rows are told apart by two hashes of all their values, so the join carries neither
-    side's wide columns from the archive. Rows out of scope join nothing.
-    """
+    """Distinct keys of expired live rows whose archived copy exists but differs in some column."""
     columns = [c for c in live.columns if c in archive.columns]
-    stored = archive.groupBy(F.col(key).alias("_key")).agg(F.collect_set(_same(archive, columns)).alias("_stored"))
-    probe = F.when(F.col("_scope"), F.col(key))
-    return (
-        live.join(stored, probe == F.col("_key"), "left")
-        .withColumn("_archived", F.col("_key").isNotNull())
-        .withColumn("_doomed", F.coalesce(F.array_contains("_stored", _same(live, columns)), F.lit(False)))
-        .drop("_key", "_stored")
-    )
+    stored = archive.select(*(F.col(c).alias(f"_held_{c}") for c in columns))
+    differs = ~reduce(and_, (F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in columns))
+    expired_rows = live.filter(expired(time_col, cutoff))
+    return expired_rows.join(stored, (F.col(key) == F.col(f"_held_{key}")) & differs, "left_semi").select(key).distinct()
 
 
-def _same(df: DataFrame, columns: list[str]) -> Column:
-    """A digest that is equal for rows equal in ``columns``, NULLs included."""
-    return F.sha2(F.to_json(F.struct(*(df[c] for c in columns)), {"ignoreNullFields": "false"}), 256)
+def copy_missing(rows: DataFrame, dest: LiveTable, as_of: datetime, key: list[str]) -> int:
+    """Append the rows whose key ``dest`` lacks (one per key); returns rows added.
 
-
-def copy_to_archive(live: DataFrame, archive: LiveTable, in_scope: Flag, as_of: datetime, key: str = "event_id") -> int:
-    """Append live rows in scope whose key is not archived yet (one per key); returns rows added.
-
-    The archive's files are listed when the plan is made, so the new files are never
-    read back by this job. A stop during the append leaves some rows archived; the
+    The files of ``dest`` are listed when the plan is made, so the new files are never
+    read back by this job. A stop during the append leaves some rows copied; the
     rerun skips their keys and adds the rest.
     """
-    stored = archive.rows()
-    new_rows = changes.insert_ignore(stored, in_scope(live).filter("_scope").drop("_scope"), key)
-    if "archived_time" in stored.columns:
+    stored = dest.rows()
+    new_rows = changes.insert_ignore(stored, rows, key)
+    if "archived_time" in stored.columns and "archived_time" not in rows.columns:
         new_rows = new_rows.withColumn("archived_time", ntz(_naive(as_of)))
     missing = [F.lit(None).cast(t).alias(c) for c, t in stored.dtypes if c not in new_rows.columns]
     new_rows = new_rows.select("*", *missing).select(*stored.columns)
-    return archive.append(new_rows, layout_of(new_rows)[1])
+    return dest.append(new_rows, layout_of(stored.columns).of(new_rows))
 
 
 def before_day(cutoff: int, partition_col: str = "event_day") -> Column:
@@ -176,40 +189,33 @@ def before_day(cutoff: int, partition_col: str = "event_day") -> Column:
     return F.col(partition_col) <= utc_day_of_millis(F.lit(cutoff))
 
 
-def delete_archived(table: LiveTable, archive: DataFrame, in_scope: Flag, prune: Column | None, staging: str,
-                    key: str = "event_id") -> int:
-    """Remove live rows in scope that the archive holds identically; returns rows removed.
+def move_rows(source: LiveTable, dest: LiveTable, state: PolicyState, in_scope: Flag, prune: Column | None,
+              as_of: datetime, after_copy: Callable[[], None] | None = None) -> dict:
+    """Copy the rows in scope that ``dest`` lacks, then delete from ``source`` those that ``dest`` holds identically.
 
-    Live rows and archive are joined once. The flagged rows stay in ``staging``, from which
-    :func:`not_deleted` reports rows in scope that had to stay.
+    Archiving moves live rows to the archive; a restore moves archived ones back. ``prune`` bounds the partitions
+    of ``source`` with rows in scope. Where both tables have the same layout it bounds the comparison as well,
+    because equal rows lie in equal partitions. Resumable through ``state``; keys of rows in scope that had to stay
+    are written to its folder ``not_deleted``.
     """
-    rows = table.read() if prune is None else table.read().filter(prune)
-    return table.remove_flagged(compare_with_archive(in_scope(rows), archive, key), staging)
-
-
-def not_deleted(spark: SparkSession, staging: str, key: str = "event_id") -> DataFrame:
-    """Keys of rows in scope that a delete left in place, because the archive holds no equal row."""
-    return spark.read.parquet(staging).filter("_scope and not _doomed").select(key).distinct()
-
-
-def archive_then_delete(table: LiveTable, archive: LiveTable, state: PolicyState, in_scope: Flag, prune: Column | None,
-                        as_of: datetime, after_copy: Callable[[], None] | None = None, key: str = "event_id") -> dict:
-    """Archive rows in scope, then delete those archived identically. Resumable through ``state``."""
+    pruned = lambda table: table.read() if prune is None or table.partition_col != source.partition_col else table.read().filter(prune)
+    key = row_key(source.rows().columns)
     status = state.read()
     if not status.get("copied"):
         if not status["bak_status"]:
-            status = state.write(bak_status=1, archive_before=archive.rows().count())
-        copy_to_archive(table.rows(), archive, in_scope, as_of, key)
-        # counted from the archive, so that rows which a stopped copy had added count as well
-        archived = archive.rows().count() - status["archive_before"]
+            status = state.write(bak_status=1, archive_before=dest.rows().count())
+        rows = in_scope(pruned(source).drop(source.partition_col)).filter("_scope").drop("_scope")
+        copy_missing(rows, dest, as_of, key)
+        # counted from the table, so that rows which a stopped copy had added count as well
+        archived = dest.rows().count() - status["archive_before"]
         status = state.write(bak_status=0, copied=True, archived_rows=archived)
-    resumed = table.finish_change()
+    resumed = source.finish_change()
     state.write(del_status=1)
     if after_copy is not None:
         after_copy()
     staging = f"{state.folder}/delete-staging-{uuid.uuid4().hex[:8]}"
-    deleted = resumed + delete_archived(table, archive.rows(), in_scope, prune, staging, key)
-    not_deleted(table.spark, staging, key).write.mode("overwrite").parquet(f"{state.folder}/not_deleted")
+    deleted = resumed + source.remove_held(in_scope, pruned(dest), prune, staging)
+    LiveTable.not_removed(source.spark, staging).select(*key).distinct().write.mode("overwrite").parquet(f"{state.folder}/not_deleted")
     state.write(del_status=0, copied=False, deleted_rows=status.get("deleted_rows", 0) + deleted, finished=now().isoformat())
     return {"archived_rows": status["archived_rows"], "deleted_rows": deleted}
 
@@ -221,9 +227,12 @@ def _expired_events(cutoff: int) -> Flag:
     return lambda df: df.withColumn("_scope", F.coalesce(expired("event_time", cutoff), F.lit(False)))
 
 
-def _live_and_archive(live: LiveTable, archive: LiveTable) -> DataFrame:
-    live_rows = live.rows().select(F.lit("live").alias("place"), *EVENT_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("archived_time"))
-    return live_rows.unionByName(archive.rows().select(F.lit("archive").alias("place"), *EVENT_COLUMNS, "archived_time"))
+def live_and_archive(live: LiveTable, archive: LiveTable) -> DataFrame:
+    """The rows of both tables, with the ``place`` they are in."""
+    live_rows, archived = live.rows(), archive.rows()
+    columns = [c for c in live_rows.columns if c in archived.columns]
+    live_rows = live_rows.select(F.lit("live").alias("place"), *columns, F.lit(None).cast("timestamp_ntz").alias("archived_time"))
+    return live_rows.unionByName(archived.select(F.lit("archive").alias("place"), *columns, "archived_time"))
 
 
 def purge_expired_events(spark: SparkSession, root: str, as_of: datetime | None = None, days: int = PURGE_DAYS) -> DataFrame:
@@ -246,8 +255,8 @@ def archive_expired_events(spark: SparkSession, root: str, as_of: datetime | Non
     work = work or run_folder(spark, "archive")
     working, cutoff = WorkingTables(spark, root, work), cutoff_millis(as_of, days)
     live, archive = working.open("match_event"), working.open("match_event_archive")
-    archive_then_delete(live, archive, PolicyState(spark, f"{work}/policy"), _expired_events(cutoff), before_day(cutoff), as_of, after_copy)
-    return _live_and_archive(live, archive)
+    move_rows(live, archive, PolicyState(spark, f"{work}/policy"), _expired_events(cutoff), before_day(cutoff), as_of, after_copy)
+    return live_and_archive(live, archive)
 
 
 def archive_mismatch_report(spark: SparkSession, root: str, as_of: datetime | None = None, days: int = ARCHIVE_DAYS) -> DataFrame:
@@ -370,14 +379,12 @@ class PolicyScope:
         if self.low is None:
             return df.withColumn("_scope", F.lit(False))
         marked, checked = self._applied(df, self.checked)
-        scope = F.col(self.field).between(F.lit(self.low), F.lit(self.high)) & checked
+        scope = F.col(self.field).between(_literal(self.low), _literal(self.high)) & checked
         return marked.select(*df.columns, F.coalesce(scope, F.lit(False)).alias("_scope"))
 
     def prune(self, table: LiveTable) -> Column | None:
         """The partitions that can hold rows in scope, if the partition value grows with the field."""
-        if self.low is None or table.partition_col != "event_day" or self.field != "event_time":
-            return None
-        return F.col("event_day").between(utc_day_of_millis(F.lit(self.low)), utc_day_of_millis(F.lit(self.high)))
+        return layout_of(table.rows().columns).between(self.field, self.low, self.high)
 
 
 def _subquery(working: WorkingTables, text: str) -> DataFrame:
@@ -389,17 +396,18 @@ def _subquery(working: WorkingTables, text: str) -> DataFrame:
     return working.spark.sql(f"WITH {tables} {escaped}", **{name: working.open(name).rows() for name in names})
 
 
-def run_policies(spark: SparkSession, root: str, as_of: datetime, work: str | None = None, policies: str = "move_policy",
-                 by_flags: bool = False, only: str = "true") -> list[tuple]:
+def run_policies(spark: SparkSession, root: str | None, as_of: datetime, work: str | None = None, policies: str = "move_policy",
+                 by_flags: bool = False, only: str = "true", given: dict[str, DataFrame] | None = None) -> list[tuple]:
     """Run the retention policies of a table in id order; later policies see earlier results.
 
     ``by_flags`` follows each policy's own rule for rows between its bounds; else only rows that match its
     predicate are touched. ``only`` selects policies. With the ``work`` folder of a stopped run, finished
-    policies keep their outcome and the others go on from where they stopped.
+    policies keep their outcome and the others go on from where they stopped. Tables in ``given`` are taken
+    from there instead of the dataset folder.
     """
     work = work or run_folder(spark, "policies")
-    working, results = WorkingTables(spark, root, work), []
-    for row in read_table(spark, root, policies).filter(only).orderBy("id").toLocalIterator():
+    working, results = WorkingTables(spark, root, work, given), []
+    for row in working.source(policies).filter(only).orderBy("id").toLocalIterator():
         policy = row.asDict()
         state = PolicyState(spark, f"{work}/policy-{policy['id']}")
         outcome = state.read().get("outcome")
@@ -422,8 +430,7 @@ def _run_policy(working: WorkingTables, policy: dict, state: PolicyState, as_of:
     resumed = 0 if policy["is_bak"] else table.finish_change()
     scope = PolicyScope(table, policy, cutoff, working, state, by_flags)
     if policy["is_bak"]:
-        key = table.rows().columns[0] if "event_id" not in table.rows().columns else "event_id"
-        out = archive_then_delete(table, working.open(policy["target_table"]), state, scope, scope.prune(table), as_of, key=key)
+        out = move_rows(table, working.open(policy["target_table"]), state, scope, scope.prune(table), as_of)
         archived, deleted = out["archived_rows"], out["deleted_rows"]
     else:
         doomed = lambda df: scope(df).withColumnRenamed("_scope", "_doomed")
@@ -443,7 +450,7 @@ def run_scoped_policies(spark: SparkSession, root: str, as_of: datetime | None =
     work = run_folder(spark, "scoped-policies")
     run_policies(spark, root, as_of or now(), work, "retention_policy", True, "is_enable and source_table = 'match_event'")
     working = WorkingTables(spark, root, work)
-    return _live_and_archive(working.open("match_event"), working.open("match_event_archive"))
+    return live_and_archive(working.open("match_event"), working.open("match_event_archive"))
 
 
 def retention_policy_on_orders(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
@@ -454,6 +461,39 @@ def retention_policy_on_orders(spark: SparkSession, root: str, as_of: datetime |
     return WorkingTables(spark, root, work).open("recharge_order").rows()
 
 
+def run_archive_policies(policies: DataFrame, tables: dict[str, DataFrame], as_of: datetime | None = None, work: str | None = None) -> DataFrame:
+    """Live and archived rows of one table after its archive policies, which all name the same pair of ``tables``.
+
+    The folder ``work`` (a fresh one by default) holds the outcome of each policy and the keys that it had to leave.
+    """
+    spark = policies.sparkSession
+    work = work or run_folder(spark, "archive-policies")
+    given = dict(tables, policies=policies)
+    run_policies(spark, None, as_of or now(), work, "policies", given=given)
+    working = WorkingTables(spark, None, work, given)
+    live, archive = policies.select("source_table", "target_table").distinct().first()
+    return live_and_archive(working.open(live), working.open(archive))
+
+
+def restore_from_archive(live: DataFrame, archive: DataFrame, since: datetime, until: datetime, time_col: str = "creation_time",
+                         work: str | None = None) -> DataFrame:
+    """Live and archived rows after bringing archived rows of a span of time back into the live table.
+
+    Rows from ``since`` up to, but not including, ``until`` are added to the live table where it lacks them.
+    Live rows never change. An archived row is dropped only if a live row equals it; keys of the others are in the
+    folder ``work``, below ``restore/not_deleted``, and the counts are in ``restore/status.json``.
+    """
+    spark = live.sparkSession
+    work = work or run_folder(spark, "restore")
+    working = WorkingTables(spark, None, work, {"live": live, "archive": archive})
+    live_table, archive_table = working.open("live"), working.open("archive")
+    wanted = (F.col(time_col) >= ntz(since)) & (F.col(time_col) < ntz(until))
+    in_scope = lambda df: df.withColumn("_scope", F.coalesce(wanted, F.lit(False)))
+    prune = layout_of(archive.columns).between(time_col, since, until)
+    move_rows(archive_table, live_table, PolicyState(spark, f"{work}/restore"), in_scope, prune, until)
+    return live_and_archive(live_table, archive_table)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantfold.functions.keys import row_hash
+from tenantfold.operators import changes
 from tenantfold.sources import fs
 
 MS_PER_DAY = 86_400_000
@@ -47,6 +48,7 @@ class LiveTable:
     path: str
     partition_col: str
     owned: bool = False  # created by this run, so emptied partition folders may simply be removed
+    _listed: DataFrame | None = field(default=None, repr=False, compare=False)
 
     @classmethod
     def stage(cls, df: DataFrame, path: str, partition_col: str, partition_value: Column,
@@ -63,7 +65,10 @@ class LiveTable:
         return cls(df.sparkSession, path, partition_col, owned=True)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """The table as of now. Its many folders are listed once between two changes."""
+        if self._listed is None:
+            self._listed = self.spark.read.parquet(self.path)
+        return self._listed
 
     def rows(self) -> DataFrame:
         """The table's rows without the partition column."""
@@ -88,6 +93,7 @@ class LiveTable:
         counted = Observation()
         rows = by_partition(df.withColumn(self.partition_col, partition_value), self.partition_col)
         rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(self.partition_col).parquet(self.path)
+        self._listed = None
         return int(counted.get["n"])
 
     def remove(self, flag: Callable[[DataFrame], DataFrame], prune: Column | None, staging: str) -> int:
@@ -111,18 +117,32 @@ class LiveTable:
         keep.write.mode("errorifexists").partitionBy(part).parquet(staging)
         return self._change(affected, staging, sum(int(r["_n"]) for r in counts))
 
-    def remove_flagged(self, flagged: DataFrame, staging: str) -> int:
-        """Delete the rows with a true ``_doomed`` among ``flagged``, which holds whole partitions of this table.
+    def remove_held(self, in_scope: Callable[[DataFrame], DataFrame], held: DataFrame, prune: Column | None, staging: str) -> int:
+        """Delete rows in scope of which ``held`` has an equal row; returns how many.
 
-        For flags that take a join: the flagged rows are written to ``staging`` once,
-        and the counts and the rows that stay are both read from there.
+        ``in_scope(df)`` returns ``df`` with a boolean ``_scope`` column. Rows in scope that stay are kept in
+        ``staging`` (see :meth:`not_removed`). Only partitions that lose rows are written again.
         """
-        flagged.write.mode("errorifexists").partitionBy(self.partition_col).parquet(staging)
-        written = self.spark.read.schema(flagged.schema).parquet(staging)
-        counts = written.groupBy(self.partition_col).agg(F.count_if("_doomed").alias("_n")).filter(F.col("_n") > 0).collect()
+        part, df = self.partition_col, self.read()
+        scope = in_scope(df if prune is None else df.filter(prune)).filter("_scope").drop("_scope")
+        columns = [c for c in df.columns if c in held.columns and c != part]
+        gone = changes.held_in(scope, held, columns).groupBy(part).agg(F.count(F.lit(1)).alias("_removed"))
+        stay = changes.held_in(scope, held, columns, negate=True).withColumn("_removed", F.lit(None).cast("long"))
+        stay.unionByName(gone, allowMissingColumns=True).write.mode("errorifexists").parquet(f"{staging}/scope")
+        judged = self.spark.read.schema(stay.schema).parquet(f"{staging}/scope")
+        counts = judged.where("_removed is not null").select(part, "_removed").collect()  # one row per partition
         if not counts:
             return 0
-        return self._change([self._text(r[0]) for r in counts], staging, sum(int(r["_n"]) for r in counts))
+        affected = [self._text(r[0]) for r in counts]
+        outside = in_scope(df.filter(self._within(affected))).filter("not _scope").drop("_scope")
+        kept = judged.where("_removed is null").drop("_removed").filter(self._within(affected))
+        outside.unionByName(by_partition(kept, part)).write.mode("errorifexists").partitionBy(part).parquet(f"{staging}/rows")
+        return self._change(affected, f"{staging}/rows", sum(int(r[1]) for r in counts))
+
+    @staticmethod
+    def not_removed(spark: SparkSession, staging: str) -> DataFrame:
+        """Rows in scope of a :meth:`remove_held` that it left in place."""
+        return spark.read.parquet(f"{staging}/scope").where("_removed is null").drop("_removed")
 
     def finish_change(self) -> int:
         """Complete a removal that was stopped while partitions were being replaced; returns the rows it removed."""
@@ -139,16 +159,14 @@ class LiveTable:
     def _replace(self, change: dict) -> int:
         """Put the rows that stay in place of the affected partitions. Doing so again gives the same table."""
         part = self.partition_col
-        schema = self.read().schema
-        staged = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("_doomed", T.BooleanType())]))
-        keep = staged.parquet(change["staging"]).filter(self._within(change["affected"]))
-        keep = keep.filter(~F.coalesce("_doomed", F.lit(False))).select(*schema.names)
+        keep = self.spark.read.schema(self.read().schema).parquet(change["staging"])
         surviving = {self._text(r[0]) for r in keep.select(part).distinct().collect()}
         if surviving:
             keep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path)
         emptied = [name for name in change["affected"] if name not in surviving]
         if emptied:
             self._clear(emptied, keep.drop(part).schema)
+        self._listed = None
         fs.write_text(self.spark, f"{self.path}/{_CHANGE}", json.dumps(change | {"done": True}))
         return change["removed"]
 

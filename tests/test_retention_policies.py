@@ -6,6 +6,7 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenantfold.plans import retention
 from tenantfold.plans.retention import WorkingTables, run_policies
@@ -119,3 +120,61 @@ def test_stop_while_partitions_are_replaced(spark, dataset, monkeypatch, archivi
             run_policies(spark, root, AS_OF, work)
     assert run_policies(spark, root, AS_OF, work) == [(1, "done", CUTOFF, int(archiving), 2)]
     assert left(spark, root, work) == [3, 4, 5, 6, 7, 8, 9, 9]
+
+
+ORDER = "tenant string, id long, status int, remark string, creation_time timestamp_ntz"
+MICRO = datetime(2025, 11, 5, 12, 0, 0, 123456)
+
+
+def test_one_microsecond_keeps_a_row(spark, dataset):
+    root = dataset([policy(1, is_bak=True, target_table="match_event_archive")])
+    events = spark.read.parquet(f"{root}/match_event.parquet").where("event_id = 2")
+    archived = spark.read.parquet(f"{root}/match_event_archive.parquet").where("event_id = 2")
+    later = "creation_time + make_dt_interval(0, 0, 0, 0.000001)"
+    off = tempfile.mkdtemp(prefix="retention-micro-")
+    events.write.parquet(f"{off}/match_event.parquet")
+    archived.withColumn("creation_time", F.expr(later)).write.parquet(f"{off}/match_event_archive.parquet")
+    assert [r.event_id for r in retention.archive_mismatch_report(spark, off, AS_OF).collect()] == [2]
+    left_over = retention.archive_expired_events(spark, off, AS_OF, days=30).where("place = 'live'").collect()
+    assert [r.event_id for r in left_over] == [2]
+    assert retention.archive_mismatch_report(spark, root, AS_OF, days=30).collect() == [(3,)]
+
+
+def test_orders_are_known_by_tenant_and_id(spark):
+    orders = [("a", 1, 1, None, MICRO), ("a", 1, 1, None, MICRO), ("b", 1, 1, "x", MICRO), ("a", 2, 2, "y", MICRO), ("a", 3, 1, "z", MICRO)]
+    archived = [("a", 1, 1, None, MICRO, MICRO), ("a", 3, 1, "z ", MICRO, MICRO)]
+    live, archive = spark.createDataFrame(orders, ORDER), spark.createDataFrame(archived, ORDER + ", archived_time timestamp_ntz")
+    own = policy(1, is_bak=True, source_table="live", target_table="archive", field_name="creation_time", qry_where="status=1 and creation_time<{}")
+    work = tempfile.mkdtemp(prefix="retention-orders-")
+    run = lambda: sorted(
+        (r.place, r.tenant, r.id, r.remark)
+        for r in retention.run_archive_policies(spark.createDataFrame([own], POLICY), {"live": live, "archive": archive}, AS_OF, work).collect()
+    )
+    want = [("archive", "a", 1, None), ("archive", "a", 3, "z "), ("archive", "b", 1, "x"), ("live", "a", 2, "y"), ("live", "a", 3, "z")]
+    assert run() == want
+    assert run() == want  # a finished policy neither copies nor deletes again
+    assert spark.read.parquet(f"{work}/policy-1/not_deleted").collect() == [("a", 3)]
+
+
+def test_restore_brings_back_what_the_live_table_lacks(spark):
+    next_month = datetime(2025, 12, 1)
+    live = spark.createDataFrame([("a", 1, 1, None, MICRO), ("a", 2, 1, "kept", MICRO), ("a", 2, 1, "kept", MICRO)], ORDER)
+    archived = [("a", 1, 1, None, MICRO), ("a", 2, 1, "other", MICRO), ("b", 2, 1, "new", MICRO), ("a", 9, 1, "later", next_month), ("a", 8, 1, "no time", None)]
+    archive = spark.createDataFrame([(*r, MICRO) for r in archived], ORDER + ", archived_time timestamp_ntz")
+    both = retention.restore_from_archive(live, archive, datetime(2025, 11, 1), next_month)
+    places = lambda df: sorted((r.place, r.tenant, r.id, r.remark) for r in df.collect())
+    assert places(both) == [
+        ("archive", "a", 2, "other"), ("archive", "a", 8, "no time"), ("archive", "a", 9, "later"),
+        ("live", "a", 1, None), ("live", "a", 2, "kept"), ("live", "a", 2, "kept"), ("live", "b", 2, "new"),
+    ]
+    again = [both.where(f"place = '{place}'").drop("place") for place in ("live", "archive")]
+    assert places(retention.restore_from_archive(again[0].drop("archived_time"), again[1], datetime(2025, 11, 1), next_month)) == places(both)
+
+
+def test_delete_reads_only_archive_days_in_scope(spark):
+    rows = spark.range(60).selectExpr("id as event_id", f"id * {DAY} as event_time")
+    live = LiveTable.stage(rows, tempfile.mkdtemp() + "/live", "event_day", retention.BY_DAY.of(rows))
+    prune = retention.BY_DAY.between("event_time", 5 * DAY, 9 * DAY)
+    assert live.read().where(prune).inputFiles() and live.read().where(prune).count() == 5
+    plan = live.read().where(prune)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [" in plan and "event_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
