@@ -213,8 +213,8 @@ def merge_members(spark: SparkSession, root: str, as_of: datetime | None = None)
     missing = dims.missing_dimension_values(tenant_rows(levels, SOURCE), tenant_rows(levels, TARGET),
                                             "member_level_id", "member_level_name")
     missing.write.mode("overwrite").parquet(f"{state.folder}/reports/missing_level_names")
-    merged = M.fold_members(members, levels, rename_map, offset, as_of=as_of)
-    state.write_table("member_user", merged, members.count(), {"table": "member_user"})
+    added = M.incoming_members(members, levels, rename_map, offset, as_of=as_of)
+    state.write_table("member_user", added, members.count(), {"table": "member_user", "kept": M.Inputs(spark, root).kept_side("member_user")})
     return state.read("member_user")
 
 
@@ -232,11 +232,12 @@ def merge_recharge_orders(spark: SparkSession, root: str, months: tuple[str, ...
     if not M.columns_fit(tenant_rows(orders, SOURCE).schema, tenant_rows(orders, TARGET).schema, strict=True):
         raise RuntimeError("recharge_order: source columns do not fit the target")
     # numbered once for all months and written partitioned by month; each month's table is its partition folder
-    family = state.family("recharge_order", lambda: M.fold_orders(orders, rename_map, offset, months))
+    added = lambda: M.incoming_rows(orders, SPECS["recharge_order"], M.MODE_REKEY, offset, rename_map, months)
+    family = state.family("recharge_order", added)
     for month in months:
         expected = sum(inputs.rows("recharge_order", t, month) for t in (TARGET, SOURCE))
         state.seal_family_month(f"recharge_order_{month}", family.drop(M.FAMILY_PERIOD), expected,
-                                {"table": f"recharge_order_{month}"})
+                                {"table": f"recharge_order_{month}", "kept": inputs.kept_side("recharge_order", (month,))})
     out = None
     for month in months:
         t = state.read(f"recharge_order_{month}")
@@ -261,8 +262,9 @@ def merge_commission_settlement(spark: SparkSession, root: str) -> DataFrame:
     settlements = read_table(spark, root, "commission_settlement")
     offset = state.offset(members)
     rename_map = state.rename_map(members, read_table(spark, root, "rename_override"))
-    merged = M.fold_settlements(settlements, rename_map, offset)
-    state.write_table("commission_settlement", merged, settlements.count(), {"table": "commission_settlement"})
+    added = M.incoming_rows(settlements, SPECS["commission_settlement"], M.MODE_REKEY, offset, rename_map)
+    kept = M.Inputs(spark, root).kept_side("commission_settlement")
+    state.write_table("commission_settlement", added, settlements.count(), {"table": "commission_settlement", "kept": kept})
     return state.read("commission_settlement")
 
 
@@ -382,7 +384,8 @@ def merge_copy_table(spark: SparkSession, root: str, table: str = "download_repo
     state, rows = _state(spark, "merge-copy"), read_table(spark, root, table)
     if not M.columns_fit(tenant_rows(rows, SOURCE).schema, tenant_rows(rows, TARGET).schema, strict=True):
         raise RuntimeError(f"{table}: source columns do not fit the target")
-    state.write_table(table, M.fold_table(rows, SPECS[table], M.MODE_COPY), rows.count(), {"table": table})
+    added, kept = M.incoming_rows(rows, M.described(table, rows.columns), M.MODE_COPY), M.Inputs(spark, root).kept_side(table)
+    state.write_table(table, added, rows.count(), {"table": table, "kept": kept})
     return state.read(table)
 
 

@@ -14,6 +14,10 @@ Order of work, as one data team would run it:
    business keys, new keys inserted) -- and written with a completion marker that
    carries its outcome row.
 
+The target's rows do not change in the first two modes. So only the incoming rows are
+written, and a merged table is the stored target together with the folder of those rows
+(:meth:`MergeState.read`). Tables that do not depend on each other are merged side by side.
+
 A rerun with the same state folder reads the offset and the rename map back and
 skips every table whose marker exists, so nothing is shifted or added twice.
 Each table is one lazy plan (scan, join, project, union or aggregate, write);
@@ -24,7 +28,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +43,7 @@ from tenantfold.operators.ids import assign_ids_above, assign_ids_below
 from tenantfold.operators.keys import key_offset, shift_keys, shift_paths
 from tenantfold.operators.names import audit_renames, build_rename_map, propagate_renames, rename_members
 from tenantfold.operators.schema import align_columns, columns_fit
-from tenantfold.plans.specs import SPECS, TableSpec, logical_name
+from tenantfold.plans.specs import SPECS, TableSpec, described, logical_name, named_columns
 from tenantfold.sources import fs
 from tenantfold.sources.store import is_complete, mark_complete, read_marker
 
@@ -46,6 +51,7 @@ SUFFIX = "a1"                        # appended to clashing account names
 ORIGIN = "merged"                    # registration source stamped on incoming members
 CARRIED_MONTHS = 3                   # how many order months, up to the run's, a merge carries over
 FAMILY_PERIOD = "_period"            # month partition column of a written table family
+TABLES_AT_ONCE = 4                   # independent tables merged side by side
 
 MODE_COPY, MODE_REKEY, MODE_ADDITIVE = "copy", "rekey", "additive"
 
@@ -86,16 +92,14 @@ def rekey_rows(source: DataFrame, spec: TableSpec, offset: int, rename_map: Data
     return shift_paths(out, list(spec.path_cols), offset)
 
 
-def fold_members(members: DataFrame, levels: DataFrame, rename_map: DataFrame, offset: int,
-                 origin: str = ORIGIN, as_of: datetime | None = None, with_flags: bool = False) -> DataFrame:
-    """Target members unchanged plus source members remapped, stamped, renamed and shifted.
+def incoming_members(members: DataFrame, levels: DataFrame, rename_map: DataFrame, offset: int, origin: str = ORIGIN,
+                     as_of: datetime | None = None, with_flags: bool = False) -> DataFrame:
+    """Source members as the target will hold them: remapped, stamped, renamed and shifted.
 
     ``as_of`` is the update time of renamed members, by default the present.
-    With ``with_flags`` the result also carries ``origin`` ('target' or 'source') and ``renamed``.
+    With ``with_flags`` the result also carries ``origin`` ('source') and ``renamed``.
     """
-    spec = SPECS["member_user"]
-    target = tenant_rows(members, TARGET)
-    source = tenant_rows(members, SOURCE)
+    spec, source = SPECS["member_user"], tenant_rows(members, SOURCE)
     src = remap_dimension(source, "user_level_id", tenant_rows(levels, SOURCE), tenant_rows(levels, TARGET),
                           "member_level_id", "member_level_name")
     src = src.withColumn("datasource_key", F.lit(origin).cast(source.schema["datasource_key"].dataType))
@@ -103,19 +107,18 @@ def fold_members(members: DataFrame, levels: DataFrame, rename_map: DataFrame, o
     src = rename_members(before, rename_map, as_of or datetime.now())
     if with_flags:
         # a new name is free in both tenants, so it never equals the old one
-        src = src.withColumn("renamed", ~F.col("user_account").eqNullSafe(F.col("_old_account")))
-    src = src.drop("_old_account")
-    src = shift_keys(src, list(spec.shift_cols), offset)
-    src = shift_paths(src, list(spec.path_cols), offset)
-    if with_flags:
-        target = target.withColumn("renamed", F.lit(False)).withColumn("origin", F.lit(TARGET))
-        src = src.withColumn("origin", F.lit(SOURCE))
-    return target.unionByName(src.select(*target.columns))
+        src = src.withColumn("renamed", ~F.col("user_account").eqNullSafe(F.col("_old_account"))).withColumn("origin", F.lit(SOURCE))
+    src = shift_keys(src.drop("_old_account"), list(spec.shift_cols), offset)
+    return shift_paths(src, list(spec.path_cols), offset)
 
 
-def fold_settlements(settlements: DataFrame, rename_map: DataFrame, offset: int) -> DataFrame:
-    """Target settlements unchanged plus source ones re-keyed with IDs counting down below the target's."""
-    return fold_table(settlements, SPECS["commission_settlement"], MODE_REKEY, offset, rename_map)
+def fold_members(members: DataFrame, levels: DataFrame, rename_map: DataFrame, offset: int,
+                 origin: str = ORIGIN, as_of: datetime | None = None, with_flags: bool = False) -> DataFrame:
+    """Target members unchanged plus the incoming ones (see :func:`incoming_members`)."""
+    target = tenant_rows(members, TARGET)
+    if with_flags:
+        target = target.withColumn("renamed", F.lit(False)).withColumn("origin", F.lit(TARGET))
+    return target.unionByName(incoming_members(members, levels, rename_map, offset, origin, as_of, with_flags))
 
 
 def month_bounds(period: str) -> tuple[str, str]:
@@ -164,6 +167,16 @@ def combined(target: DataFrame, source: DataFrame) -> DataFrame:
     return target.withColumn("tenant", F.lit(TARGET)).unionByName(source.withColumn("tenant", F.lit(SOURCE)))
 
 
+def incoming_rows(df: DataFrame, spec: TableSpec, mode: str, offset: int | None = None, rename_map: DataFrame | None = None,
+                  months: tuple[str, ...] | None = None, renumber: bool = True) -> DataFrame:
+    """The source rows of one table (both tenants' rows in ``df``) as the target will hold them, in ``copy`` or ``rekey`` mode."""
+    scoped = orders_in_months(df, months, spec.period_col or "creation_time") if months else df
+    source = tenant_rows(scoped, SOURCE)
+    if mode == MODE_REKEY and offset is not None:
+        source = rekey_rows(source, spec, offset, rename_map)
+    return renumber_rows(tenant_rows(scoped, TARGET), source, spec) if renumber else source
+
+
 def fold_table(df: DataFrame, spec: TableSpec, mode: str, offset: int | None = None,
                rename_map: DataFrame | None = None, months: tuple[str, ...] | None = None,
                with_origin: bool = False, renumber: bool = True) -> DataFrame:
@@ -178,19 +191,14 @@ def fold_table(df: DataFrame, spec: TableSpec, mode: str, offset: int | None = N
     """
     scoped = orders_in_months(df, months, spec.period_col or "creation_time") if months else df
     target = tenant_rows(scoped, TARGET)
-    source = tenant_rows(scoped, SOURCE)
-    if mode == MODE_COPY:
-        return target.unionByName(renumber_rows(target, source, spec), allowMissingColumns=True)
-    if offset is not None:
-        source = rekey_rows(source, spec, offset, rename_map)
     if mode == MODE_ADDITIVE:
-        return fold_additive(target, source, spec).result
-    if renumber:
-        source = renumber_rows(target, source, spec)
+        source = tenant_rows(scoped, SOURCE)
+        return fold_additive(target, source if offset is None else rekey_rows(source, spec, offset, rename_map), spec).result
+    source = incoming_rows(scoped, spec, mode, offset, rename_map, renumber=renumber)
     if with_origin:
         target = target.withColumn("origin", F.lit(TARGET))
         source = source.withColumn("origin", F.lit(SOURCE))
-    return target.unionByName(source.select(*target.columns))
+    return target.unionByName(source, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -222,14 +230,6 @@ def fold_report(report: DataFrame) -> ReportMerge:
     return fold_additive(tenant_rows(report, TARGET), tenant_rows(report, SOURCE), SPECS["download_report"])
 
 
-def family_month(family: DataFrame, period: str | None) -> DataFrame:
-    """One yyyyMM month of a family written by :meth:`MergeState.family` (all rows if ``period`` is None)."""
-    if period is None:
-        return family.drop(FAMILY_PERIOD)
-    # the partition value may be read back as a number; compared as text it still prunes the listing
-    return family.filter(F.col(FAMILY_PERIOD).cast("string") == F.lit(period)).drop(FAMILY_PERIOD)
-
-
 # ---------------------------------------------------------------- run state
 
 
@@ -286,7 +286,10 @@ class MergeState:
         return read_marker(self.spark, self.table_folder(name))
 
     def write_table(self, name: str, df: DataFrame, expected_rows: int | None, outcome: dict) -> dict:
-        """Write a merged table, verify its row count, then mark it complete with its outcome."""
+        """Write a merged table, verify its row count, then mark it complete with its outcome.
+
+        If ``outcome`` has a stored side (``kept``, see :func:`kept_side`), ``df`` holds only the rows to add to it.
+        """
         folder = self.table_folder(name)
         df.write.mode("overwrite").parquet(folder)
         return self._seal(name, folder, expected_rows, outcome)
@@ -303,7 +306,8 @@ class MergeState:
         return self._seal(name, folder, expected_rows, outcome)
 
     def _seal(self, name: str, folder: str, expected_rows: int | None, outcome: dict) -> dict:
-        actual = self.spark.read.parquet(folder).count()
+        kept = outcome.get("kept")
+        actual = self.spark.read.parquet(folder).count() + (kept["rows"] if kept else 0)
         if expected_rows is not None and actual != expected_rows:
             raise CountMismatch(name, actual, expected_rows)
         info = dict(outcome, target_rows_after=actual, expected_rows=expected_rows)
@@ -312,16 +316,23 @@ class MergeState:
         return info
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_folder(name))
+        """A merged table: what was written, after the stored target rows that it was added to."""
+        folder = self.table_folder(name)
+        written, kept = self.spark.read.parquet(folder), read_marker(self.spark, folder).get("kept")
+        if not kept:
+            return written
+        target = tenant_rows(self.spark.read.parquet(kept["path"]), TARGET)
+        if kept["months"]:
+            target = orders_in_months(target, tuple(kept["months"]), kept["period_col"])
+        return target.unionByName(written, allowMissingColumns=True)
 
     def family(self, name: str, build: Callable[[], DataFrame], time_col: str = "creation_time") -> DataFrame:
-        """All months of a monthly table family, merged together once and written partitioned by month.
+        """The rows of all months of a monthly table family, worked out together once and written partitioned by month.
 
         The family is written to the run folder (a lineage cut that survives lost
         executors) and marked complete; a rerun reads it back instead of rebuilding it,
         so every month keeps the numbering of the first run. Each month's table is then
-        its partition folder, sealed by :meth:`seal_family_month` (or a partition-pruned
-        read of it, :func:`family_month`).
+        its partition folder, sealed by :meth:`seal_family_month`.
         """
         folder = self.family_folder(name)
         if not is_complete(self.spark, folder):
@@ -365,35 +376,46 @@ class MergeState:
 
 
 class Inputs:
-    """The dataset folder of one run: tables, existence and per-(tenant, month) row counts, each looked up once."""
+    """The tables of one run: frames, existence and per-(tenant, month) row counts, each looked up once.
 
-    def __init__(self, spark: SparkSession, root: str, rules: tuple[dict, ...] = ()):
-        self.spark, self.root, self.rules = spark, root, list(rules)
+    Tables in ``given`` are taken from there, all others from the dataset folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rules: tuple[dict, ...] = (), given: dict[str, DataFrame] | None = None):
+        self.spark, self.root, self.rules, self.given = spark, root, list(rules), given or {}
         self._tables: dict[str, DataFrame] = {}
         self._exists: dict[str, bool] = {}
         self._counts: dict[str, dict] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            df = read_table(self.spark, self.root, name)
+            df = self.given[name] if name in self.given else read_table(self.spark, self.root, name)
             self._tables[name] = align_columns(df, self.rules) if "tenant" in df.columns else df
         return self._tables[name]
 
     def has(self, name: str) -> bool:
         if name not in self._exists:
-            self._exists[name] = fs.exists(self.spark, table_path(self.root, name))
+            self._exists[name] = name in self.given or fs.exists(self.spark, table_path(self.root, name))
         return self._exists[name]
 
     def rows(self, name: str, tenant: str, period: str | None, period_col: str = "creation_time") -> int:
         """Rows of one tenant (of one yyyyMM period if given); one grouped count per table, reused."""
         if name not in self._counts:
-            grouped = self.table(name).groupBy("tenant", F.date_format(period_col, "yyyyMM").alias("p")).count()
+            month = F.date_format(period_col, "yyyyMM") if period_col in self.table(name).columns else F.lit(None)
+            grouped = self.table(name).groupBy("tenant", month.alias("p")).count()
             self._counts[name] = {(r["tenant"], r["p"]): int(r["count"]) for r in grouped.collect()}
         counts = self._counts[name]
         if period is None:
             return sum(n for (t, _), n in counts.items() if t == tenant)
         return counts.get((tenant, period), 0)
 
+    def kept_side(self, name: str, months: tuple[str, ...] | None = None, period_col: str = "creation_time") -> dict | None:
+        """Where the target's rows of a table are stored as the merge will leave them; None if they are not."""
+        if name in self.given or self.rules:
+            return None
+        rows = sum(self.rows(name, TARGET, month, period_col) for month in months or (None,))
+        return {"path": table_path(self.root, name), "months": months, "period_col": period_col, "rows": rows}
+
 
 def check_staged(inputs: Inputs, manifest: list) -> list[dict]:
     """Per manifest row: both sides staged, row counts, and whether source columns fit the target."""
@@ -432,53 +454,73 @@ def manifest_rows(manifest: DataFrame) -> list[dict]:
     return [r.asDict() for r in manifest.orderBy("fid").toLocalIterator()]
 
 
+def table_spec(name: str, columns: list[str], entry: dict) -> TableSpec | None:
+    """What the columns of a table mean to its merge: as declared for the table, else by their names.
+
+    An additive entry names its business key and measures itself; None if it names none that the table has.
+    """
+    spec = SPECS.get(name) or described(name, columns)
+    if merge_mode(entry["init_type"], bool(entry["sum_type"])) != MODE_ADDITIVE:
+        return spec
+    keys, measures = (named_columns(entry[field], columns) for field in ("sum_field_by_key", "sum_field"))
+    return replace(spec, sum_keys=keys, sum_cols=measures) if keys and measures else None
+
+
 def merge_dataset(spark: SparkSession, root: str, state_folder: str, on_table_done: Callable[[dict], None] | None = None,
-                  rules: tuple[dict, ...] = (), only_if_all_fit: bool = False, as_of: datetime | None = None) -> list[dict]:
+                  rules: tuple[dict, ...] = (), only_if_all_fit: bool = False, as_of: datetime | None = None,
+                  given: dict[str, DataFrame] | None = None, at_once: int = TABLES_AT_ONCE) -> list[dict]:
     """Run (or resume) the whole consolidation described by the manifest; one outcome per pending entry.
 
     ``rules`` are column rules applied to both sides of every table first. An entry that
     cannot be merged is skipped, unless ``only_if_all_fit`` refuses the whole run for it.
     A table whose row count turns out wrong is reported as failed, and the others go on.
+    Tables in ``given`` (the manifest, too) are taken from there instead of the dataset folder.
+    After the members, up to ``at_once`` tables are merged side by side; under Spark's fair
+    scheduler each has a pool of its own. The months of one table share its numbering and
+    follow each other.
     """
-    inputs, state = Inputs(spark, root, rules), MergeState(spark, state_folder)
+    inputs, state = Inputs(spark, root, rules, given), MergeState(spark, state_folder)
     pending = [m for m in manifest_rows(inputs.table("merge_manifest")) if m["merge_status"] != 1]
     staged = {s["fid"]: s for s in check_staged(inputs, pending)}
     if only_if_all_fit and (unfit := [s["source_table"] for s in staged.values() if not s["ok"]]):
         raise MergeBlocked(f"not ready to merge: {', '.join(unfit)}")
-    members = inputs.table("member_user")
-    offset = state.offset(members)
-    rename_map = state.rename_map(members, inputs.table("rename_override"))
-    audit = state.rename_audit()
-    if audit["blocked"]:
-        raise MergeBlocked(f"rename map blocked: {audit}")
+    offset = rename_map = None
+    if any(merge_mode(m["init_type"], bool(m["sum_type"])) == MODE_REKEY for m in pending):
+        members = inputs.table("member_user")
+        offset = state.offset(members)
+        rename_map = state.rename_map(members, inputs.table("rename_override"))
+        audit = state.rename_audit()
+        if audit["blocked"]:
+            raise MergeBlocked(f"rename map blocked: {audit}")
 
     names = {m["fid"]: logical_name(m["target_table"]) for m in pending}
     order_months = tuple(sorted(p for name, p in names.values() if name == "recharge_order" and p)) or None
 
     def write(m: dict, name: str, period: str | None, base: dict) -> dict | None:
-        """Merge one table and mark it complete; None if nothing declares what its columns mean."""
+        """Merge one table and mark it complete; None if its entry does not say how."""
         key, df, rows = base["table"], inputs.table(name), base["source_rows"] + base["target_rows_before"]
-        months = (period,) if period else None
+        months, spec = (period,) if period else None, table_spec(name, df.columns, m)
+        if spec is None:
+            return None
+        if base["mode"] == MODE_ADDITIVE:
+            scoped = orders_in_months(df, months, spec.period_col or "creation_time") if months else df
+            report = fold_additive(tenant_rows(scoped, TARGET), tenant_rows(scoped, SOURCE), spec)
+            report.duplicate_groups.write.mode("overwrite").parquet(f"{state.folder}/reports/{key}_duplicate_keys")
+            return state.write_table(key, report.result, expected_additive_rows(report, scoped, spec), base)
+        kept = inputs.kept_side(name, months, spec.period_col or "creation_time")
+        whole = lambda added, scope=None: added if kept else tenant_rows(
+            orders_in_months(df, scope, spec.period_col or "creation_time"), TARGET).unionByName(added, allowMissingColumns=True)
+        base = dict(base, kept=kept)
         if name == "member_user":
-            merged = fold_members(df, inputs.table("member_level"), rename_map, offset, as_of=state.run_time(as_of))
-            return state.write_table(key, merged, rows, base)
-        if name == "recharge_order" and base["mode"] == MODE_REKEY:
+            added = incoming_members(df, inputs.table("member_level"), rename_map, offset, as_of=state.run_time(as_of))
+            return state.write_table(key, whole(added), rows, base)
+        if name == "recharge_order" and base["mode"] == MODE_REKEY and period:
             # the months are numbered together once; each month's table is one partition of that result
-            family = state.family(name, lambda: fold_orders(df, rename_map, offset, order_months))
-            if period:
-                return state.seal_family_month(key, family.drop(FAMILY_PERIOD), rows, base)
-            return state.write_table(key, family_month(family, None), rows, base)
-        if name == "download_report" and base["mode"] == MODE_ADDITIVE:
-            report = fold_report(df)
-            return state.write_table(key, report.result, expected_additive_rows(report, df), base)
-        if base["mode"] != MODE_COPY and name not in SPECS:
-            return None
-        spec = SPECS.get(name) or TableSpec(name, "id", period_col="creation_time")
-        merged = fold_table(df, spec, base["mode"], offset, rename_map, months=months)
-        return state.write_table(key, merged, None if base["mode"] == MODE_ADDITIVE else rows, base)
+            added = lambda: whole(incoming_rows(df, spec, MODE_REKEY, offset, rename_map, order_months), order_months)
+            return state.seal_family_month(key, state.family(name, added).drop(FAMILY_PERIOD), rows, base)
+        return state.write_table(key, whole(incoming_rows(df, spec, base["mode"], offset, rename_map, months), months), rows, base)
 
-    outcomes = []
-    for m in sorted(pending, key=lambda m: (names[m["fid"]][0] != "member_user", m["fid"])):
+    def merge_entry(m: dict) -> dict:
         name, period = names[m["fid"]]
         counts = staged[m["fid"]]
         base = dict(
@@ -488,10 +530,10 @@ def merge_dataset(spark: SparkSession, root: str, state_folder: str, on_table_do
         )
         if state.done(base["table"]):
             # a run may have stopped between the table's marker and these two notes
-            outcomes.append(state.outcome(base["table"]))
-            state.log_once(outcomes[-1])
+            info = state.outcome(base["table"])
+            state.log_once(info)
             state.mark_merged(m["fid"])
-            continue
+            return info
         info = None
         if counts["staged"] and preflight(inputs, m):
             try:
@@ -499,23 +541,34 @@ def merge_dataset(spark: SparkSession, root: str, state_folder: str, on_table_do
             except CountMismatch as wrong:
                 info = dict(base, status="failed", target_rows_after=wrong.actual, expected_rows=wrong.expected)
                 state.log(info)
-                outcomes.append(info)
-                continue
+                return info
         if info is None:
             info = dict(base, status="skipped", target_rows_after=counts["target_rows"])
             state.log(info)
-            outcomes.append(info)
-            continue
+            return info
         state.mark_merged(m["fid"])
-        outcomes.append(info)
         if on_table_done is not None:
             on_table_done(info)
-    return outcomes
+        return info
+
+    def merge_family(name: str) -> list[dict]:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"merge-{name}")
+        return [merge_entry(m) for m in pending if names[m["fid"]][0] == name]
+
+    first = [merge_entry(m) for m in pending if names[m["fid"]][0] == "member_user"]
+    others = dict.fromkeys(names[m["fid"]][0] for m in pending if names[m["fid"]][0] != "member_user")
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        parts = [pool.submit(merge_family, name) for name in others]
+        try:
+            rest = [info for part in parts for info in part.result()]
+        except BaseException:
+            pool.shutdown(wait=False, cancel_futures=True)  # tables in work are finished, others not begun
+            raise
+    return first + sorted(rest, key=lambda info: info["fid"])
 
 
-def expected_additive_rows(rm: ReportMerge, report: DataFrame) -> int:
+def expected_additive_rows(rm: ReportMerge, report: DataFrame, spec: TableSpec = SPECS["download_report"]) -> int:
     """Collapsed target rows + distinct new non-NULL source keys + NULL-key source rows."""
-    spec = SPECS["download_report"]
     keys = list(spec.sum_keys)
     source = tenant_rows(report, SOURCE)
     not_null = F.lit(True)

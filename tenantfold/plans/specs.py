@@ -1,7 +1,8 @@
 """What each table of the platform means to a merge: keys, paths, codes, accounts, measures.
 
 Parquet has no primary key, unique index or auto-increment, so these roles are
-declared here instead of being read from a catalog.
+declared here instead of being read from a catalog. Tables that nobody declared get
+their roles by column names, which mean the same all over the platform.
 """
 
 from __future__ import annotations
@@ -50,6 +51,31 @@ SPECS: dict[str, TableSpec] = {
     ),
 }
 
+# Column names with the same meaning in every table of the platform ("platfrom" is how it spells them).
+KEY_COLUMNS = ("user_id", "member_id", "parent_id", "task_id")
+PATH_COLUMNS = ("proxy_link_code",)
+ACCOUNT_COLUMNS = ("user_account", "member_account")
+CODE_COLUMNS = ("order_code", "recharge_order_code", "platfrom_order_code")  # each embeds the row's user_id
+
+
+def named_columns(text: str | None, columns: list[str]) -> tuple[str, ...]:
+    """The columns that a comma list such as ``,a,b,`` names, in any case; none if the table lacks one of them."""
+    by_name = {c.lower(): c for c in columns}
+    wanted = [name.strip().lower() for name in (text or "").split(",") if name.strip()]
+    return tuple(by_name[name] for name in wanted) if all(name in by_name for name in wanted) else ()
+
+
+def described(name: str, columns: list[str]) -> TableSpec:
+    """The roles that the column names of an undeclared table give them. A table with an ``id`` gets new ones."""
+    present = lambda names: tuple(c for c in columns if c.lower() in names)
+    key, surrogate = present(("user_id",)), present(("id",))
+    return TableSpec(
+        name, surrogate[0] if surrogate else columns[0], shift_cols=present(KEY_COLUMNS), path_cols=present(PATH_COLUMNS),
+        code_cols=tuple((code, key[0]) for code in present(CODE_COLUMNS)) if key else (), account_cols=present(ACCOUNT_COLUMNS),
+        new_ids="above" if surrogate else None, period_col=next(iter(present(("creation_time",))), None),
+    )
+
+
 _PERIOD = re.compile(r"^(?P<base>.+)_(?P<period>\d{6})$")
 
 

@@ -15,7 +15,7 @@ EXTRA_TABLES = ("customer", "orders", "lineitem", "nation", "part")
 
 def duckdb_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in (*TABLES, "agent_member"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
