@@ -5,13 +5,15 @@ Two documents are linked if their sets of ``SHINGLE``-word shingles have a Jacca
 
 1. Each set gets a HyperMinHash sketch: shingles fall into registers by hash, and a register keeps the leading
    zeros and the next bits of its smallest hash. Documents with equal sets are one class from here on.
-2. Registers form bands. Classes that agree on a band are candidates, each tied only to the smallest class of
-   that band, so a band which many documents share costs one tie for each of them.
-3. Inside the groups that these ties form, pairs not yet in one component are compared: first by an estimate
-   from the registers, corrected for chance agreement, then on their full sets. A group too large for one task is
-   dealt in parts, and what stays apart from its largest component is compared with all of it.
+2. Registers form bands. Classes that agree on a band are candidates. A band is led by its smallest class; each
+   class is tied to the smallest leader of its bands, and so are its other leaders, each pair of leaders once.
+3. Inside the groups that these ties form, pairs not yet in one component are compared if they share one of their
+   rarest shingles, as all similar pairs do and texts with common boilerplate do not: first by an estimate from the
+   registers, corrected for chance agreement, then on their full sets. A group too large for one task is dealt in
+   parts, and what stays apart from its largest component is compared with all of it.
 
-Two linked documents share no band, and could be missed, less than once in a million pairs.
+Two linked documents share no band, and could be missed, less than once in a million pairs: the lower ``percent`` is,
+the fewer registers make a band.
 
 Words are split at ASCII white space, with A-Z in lower case. Defined results for unusual input: a text with
 fewer words than a shingle is one shingle; a null text, or one without words, has none and is linked with
@@ -32,8 +34,8 @@ from tenantfold.runtime import cut_lineage
 
 SHINGLE = 5
 PERCENT = 80
-BANDS, ROWS = 44, 8
-REGISTERS = BANDS * ROWS
+REGISTERS = 352
+MISSED = 1e-6  # the share of linked pairs that may have no band in common
 TASK_SHINGLES = 2_000_000  # of one group that a single task compares
 
 _MANTISSA = 10
@@ -104,6 +106,11 @@ def registers(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return filled.reshape(len(counts), REGISTERS)
 
 
+def band_rows(percent: int) -> int:
+    """The most registers a band can have, so that pairs of this similarity miss each other at most once in ``1 / MISSED``."""
+    return next((r for r in range(16, 1, -1) if (1 - (percent / 100) ** r) ** (REGISTERS // r) < MISSED), 1)
+
+
 def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     """Jaccard similarity of one sketch to each of many, without the agreement that chance brings."""
     return ((one == many).mean(axis=1) - _CHANCE) / (1 - _CHANCE)
@@ -147,10 +154,13 @@ def _links(texts: DataFrame, classes: DataFrame, shingle: int, percent: int, tas
     """(a, b): links that hold every group of similar classes together."""
     # a smaller set has no room for a difference
     roomy = classes.where(F.col("n_shingles") * (100 - percent) >= percent).select("class", "registers")
-    bands = roomy.mapInArrow(_bands, "band long, class long")
+    rows = band_rows(percent)
+    bands = roomy.mapInArrow(lambda batches: _bands(batches, rows), "band long, class long")
     shared = bands.groupBy("band").agg(F.min("class").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    ties = bands.join(shared.select("band", "first"), "band").where("class != first")
-    groups = components(ties.select(F.col("first").alias("a"), F.col("class").alias("b")).distinct())
+    led = bands.join(shared.select("band", "first"), "band").groupBy("class").agg(F.collect_set("first").alias("leaders"))
+    smallest = F.array_min("leaders").alias("a")
+    ties = led.select(smallest, F.col("class").alias("b")).union(led.select(smallest, F.explode("leaders").alias("b")))
+    groups = components(ties.where("a != b").distinct())
 
     sized = groups.join(classes.select(F.col("class").alias("node"), "n_shingles"), "node")
     parts = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / task_shingles).cast("int").alias("parts"))
@@ -205,13 +215,15 @@ def _sketched(batches, shingle: int):
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "registers"])
 
 
-def _bands(batches):
+def _bands(batches, rows: int):
+    count = REGISTERS // rows
     for batch in batches:
-        sketches = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint64).reshape(-1, BANDS, ROWS // 4)
-        keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-        for part in range(ROWS // 4):
-            keys = words.mix(keys ^ sketches[:, :, part])
-        classes = np.repeat(batch.column("class").to_numpy(), BANDS)
+        sketches = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        sketches = sketches[:, : count * rows].reshape(-1, count, rows).astype(np.uint64)
+        keys = np.arange(1, count + 1, dtype=np.uint64)
+        for part in range(0, rows, 4):  # four registers fill a number
+            keys = words.mix(keys ^ sum(sketches[:, :, part + i] << np.uint64(16 * i) for i in range(min(4, rows - part))))
+        classes = np.repeat(batch.column("class").to_numpy(), count)
         yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(classes)], ["band", "class"])
 
 
@@ -230,15 +242,40 @@ def _linked(group: pa.Table, shingle: int, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
 
+class _Rarest:
+    """Which rows of a group share one of their rarest shingles: all pairs that are similar enough do.
+
+    Two sets with a similarity of t have a shingle in common among the ``size - ceil(t * size) + 1`` rarest of each.
+    """
+
+    def __init__(self, sets: np.ndarray, counts: np.ndarray, percent: int):
+        row, begins = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
+        frequency = np.bincount(sets)
+        order = np.lexsort((sets, frequency[sets], row))
+        rare = np.arange(len(sets)) - begins[row] < (counts + (-percent * counts) // 100 + 1)[row]
+        shingle, row = sets[order][rare], row[rare]
+        shared = np.bincount(shingle, minlength=len(frequency))[shingle] > 1
+        self.shingle, self.row = shingle[shared], row[shared]
+        by_shingle = np.argsort(self.shingle, kind="stable")
+        self.rows_of = self.row[by_shingle]
+        self.first, self.last = (np.searchsorted(self.shingle[by_shingle], self.shingle, side) for side in ("left", "right"))
+        self.of_row = np.searchsorted(self.row, np.arange(len(counts) + 1))
+
+    def near(self, row: int) -> np.ndarray:
+        own = range(self.of_row[row], self.of_row[row + 1])
+        return np.unique(np.concatenate([self.rows_of[self.first[i] : self.last[i]] for i in own])) if own else np.empty(0, np.int64)
+
+
 def _spanning_links(sets, counts, sketches, name, asks, percent: int) -> list[tuple[int, int]]:
     """Links between rows of one group: enough to join all that are linked, skipping pairs already joined."""
     _, sets = np.unique(sets, return_inverse=True)
     _, label = np.unique(name, return_inverse=True)
-    begins = np.cumsum(counts) - counts
+    begins, rarest = np.cumsum(counts) - counts, _Rarest(sets, counts, percent)
     marked = np.zeros(len(sets), bool)
     links = []
     for row in np.flatnonzero(asks & (counts > 0)):
-        other = np.flatnonzero(label != label[row])
+        other = rarest.near(row)
+        other = other[label[other] != label[row]]
         size, sizes = counts[row], counts[other]
         other = other[(np.minimum(sizes, size) * 100 >= percent * np.maximum(sizes, size)) & (sizes > 0)]
         # six standard deviations of the estimate, which has no more independent registers than shingles

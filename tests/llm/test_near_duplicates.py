@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tenantfold.llm.components import components
-from tenantfold.llm.near_duplicates import drop_near_duplicates, estimate, find_groups, registers, shingle_sets
+from tenantfold.llm.near_duplicates import (
+    MISSED, REGISTERS, _Rarest, band_rows, drop_near_duplicates, estimate, find_groups, registers, shingle_sets,
+)
 
 
 def shingles(text, n):
@@ -64,6 +67,30 @@ def test_estimate_follows_similarity():
         assert abs(found - len(a & b) / len(a | b)) < 0.13  # five standard deviations
 
 
+def test_boilerplate_is_not_compared():
+    rng = random.Random(4)
+    common = [f"c{i}" for i in range(90)]
+    texts = [" ".join(common + [f"own{i}x{k}" for k in range(40)]) for i in range(300)]
+    texts += copies(rng, texts[7], 30, 2)
+    sets, counts = shingle_sets(pa.array(texts), 3)
+    _, sets = np.unique(sets, return_inverse=True)
+    rarest = _Rarest(sets, counts, 85)
+    assert max(len(rarest.near(row)) for row in range(300) if row != 7) == 0
+    assert set(range(300, 330)) <= set(rarest.near(7))
+
+
+def test_bands_follow_the_threshold():
+    assert [band_rows(p) for p in (90, 85, 80, 50)] == [10, 8, 6, 3]
+    for percent in (60, 80, 85, 95):
+        assert (1 - (percent / 100) ** band_rows(percent)) ** (REGISTERS // band_rows(percent)) < MISSED
+
+
+def test_long_texts(spark):
+    text = " ".join(str(i * i % 9973) for i in range(200_000))
+    docs = spark.createDataFrame([(1, text), (2, text.replace("17", "18")), (3, text + " end")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in find_groups(docs).collect()} == {1: 1, 2: 2, 3: 1}
+
+
 def test_odd_tables(spark):
     text = "one two three four five six seven eight"
     rows = [(4, text, "x"), (4, text, "x"), (None, text, "x"), (2, text.upper(), "x"), (9, "else", "x")]
