@@ -1,11 +1,12 @@
-"""Benchmark passages in training texts, found through a positional index of their rarest words.
+"""Benchmark passages in training texts, found through a positional index of their rarest terms.
 
-A passage is ``length`` successive words of a benchmark item, or a whole shorter item. First the corpus
-frequency of every benchmark word is counted. Each passage is then represented by its rarest words, two more
-than may differ in a near match, and only their places in the corpus are stored as postings (word, document,
-position). Shifted by the word's position in the item, the postings of one match fall on the same alignment of
-item and document; alignments on which fewer than two rare words meet cannot hold a passage, not even with any
-of its words replaced. The others are compared word by word.
+A passage is ``length`` successive words of a benchmark item, or a whole shorter item. Its terms are its pairs of
+neighbouring words, which are far rarer than words. First the corpus frequency of every benchmark term is counted.
+A replaced word breaks two pairs at most, so each passage is represented by its rarest terms, two more than a near
+match may break, and only their places in the corpus are stored as postings (term, document, position). Shifted by
+the term's position in the item, the postings of one match fall on the same alignment of item and document;
+alignments on which fewer than two terms meet cannot hold a passage, not even with any of its words replaced. The
+others are compared word by word. Where so many words may differ that no pair need be left, terms are single words.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case. Everything is DataFrame
 expressions. Defined results for unusual input: null and empty texts have no words and no hits; documents
@@ -16,6 +17,8 @@ columns are passed through, unless named like a result column, which replaces th
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,48 +37,68 @@ def terms(text: Column | str) -> Column:
     return F.array_remove(F.split(F.translate(text, _UPPER, _LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _items(benchmark: DataFrame, length: int) -> DataFrame:
-    """Items with words: their words, and the length and starts of their passages."""
+def _items(benchmark: DataFrame, length: int, near_words: int) -> DataFrame:
+    """Items with words: their words, the length of their passages, and how these are looked up.
+
+    ``span`` is the number of words in a term, ``terms`` how many terms stand for a passage, and ``need`` how many of
+    them meet in any match.
+    """
     size = F.least(F.lit(length), F.size("words"))
+    differ = F.greatest(F.lit(0), F.col("length") - near_words)
+    left = F.col("length") - 1 - 2 * differ  # pairs that are left at least
     return (
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), terms("text").alias("words"))
         .where("item_id is not null and size(words) > 0")
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "words"))
         .withColumn("length", size)
+        .withColumns({"span": F.when(left > 0, 2).otherwise(1), "need": F.when(left > 0, F.least(F.lit(2), left)).otherwise(F.least(F.lit(2), F.lit(near_words), "length"))})
+        .withColumn("terms", F.when(left > 0, 2 * differ).otherwise(differ) + F.col("need"))
     )
 
 
-def _anchors(items: DataFrame, docs: DataFrame, near_words: int) -> DataFrame:
-    """(item, place, term): the rarest words of every passage, without those that the corpus lacks.
+def _placed(words: Column | str, span: int) -> Column:
+    """Every term of so many words with its position, as rows."""
+    words = F.col(words) if isinstance(words, str) else words
+    pairs = lambda words: F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.posexplode(words if span == 1 else F.transform(F.array(words), pairs)[0])
+
 
-    Words that the corpus lacks are the rarest, and count as places that differ.
+def _anchors(items: DataFrame, docs: DataFrame, spans: list[int]) -> DataFrame:
+    """(item, place, term, need): the rarest terms of every passage, without those that the corpus lacks.
+
+    Terms that the corpus lacks are the rarest, and count as places that differ.
     """
-    placed = items.select("item", "length", F.size("words").alias("size"), F.posexplode("words").alias("place", "term"))
+    fields = ["item", "length", F.size("words").alias("size"), "span", "terms", "need"]
+    placed = _union([items.where(F.col("span") == span).select(*fields, _placed("words", span).alias("place", "term")) for span in spans]).where("term is not null")
     wanted = cut_lineage(placed.select("term").distinct())
     wanted = tables.shipped_if_small(wanted, 16 + F.octet_length("term"))
-    counts = docs.select(F.explode(terms("text")).alias("term")).join(wanted, "term").groupBy("term").count()
-    starts = F.sequence(F.greatest(F.lit(0), F.col("place") - F.col("length") + 1), F.least("place", F.col("size") - F.col("length")))
+    counts = _union([docs.select(_placed(terms("text"), span).alias("place", "term")).select("term") for span in spans]).join(wanted, "term").groupBy("term").count()
+    starts = F.sequence(F.greatest(F.lit(0), F.col("place") + F.col("span") - F.col("length")), F.least("place", F.col("size") - F.col("length")))
     passages = placed.join(counts, "term", "left").withColumn("start", F.explode(starts))
     passage = Window.partitionBy("item", "start")
-    may_differ = F.greatest(F.lit(0), F.col("length") - near_words)
     return (
         passages.withColumn("rank", F.row_number().over(passage.orderBy(F.asc_nulls_first("count"), "term", "place")))
-        .where((F.col("rank") <= may_differ + 2) & F.col("count").isNotNull())
-        .select("item", "place", "term", "length")
+        .where((F.col("rank") <= F.col("terms")) & F.col("count").isNotNull())
+        .select("item", "place", "term", "need")
         .distinct()
     )
 
 
-def _alignments(docs: DataFrame, items: DataFrame, near_words: int) -> DataFrame:
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _alignments(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(id, alignments): for each document, the items that may match and where their first word would stand."""
-    anchors = cut_lineage(_anchors(items, docs, near_words))
+    spans = sorted(r.span for r in items.select("span").distinct().collect()) or [2]  # 1, 2 or both
+    anchors = cut_lineage(_anchors(items, docs, spans))
     rare = tables.shipped_if_small(anchors.select("term").distinct(), 16 + F.octet_length("term"))
     # Dealt out by document, postings meet their anchors and are counted where they lie: there are many more
-    # alignments than postings, and only those with two rare words leave the task.
+    # alignments than postings, and only those with enough terms leave the task.
+    ids = docs.where("doc_id is not null")
     postings = (
-        docs.where("doc_id is not null")
-        .select(F.col("doc_id").alias("id"), F.posexplode(terms("text")).alias("position", "term"))
+        _union([ids.select(F.col("doc_id").alias("id"), _placed(terms("text"), span).alias("position", "term")) for span in spans])
         .join(rare, "term")
         .repartition(tables.partitions(docs.sparkSession), "id")
     )
@@ -83,12 +106,12 @@ def _alignments(docs: DataFrame, items: DataFrame, near_words: int) -> DataFrame
     met = (
         postings.join(anchors, "term")
         .groupBy("id", "item", (F.col("position") - F.col("place")).alias("shift"))
-        .agg(F.count(F.lit(1)).alias("met"), F.first("length").alias("length"))
-        .where(F.col("met") >= F.least(F.lit(2), F.lit(near_words), "length"))
+        .agg(F.count(F.lit(1)).alias("met"), F.first("need").alias("need"))
+        .where("met >= need")
     )
-    items = tables.shipped_if_small(items, 40 + F.octet_length(F.concat_ws("    ", "words")))
+    items = tables.shipped_if_small(items.select("item", "item_id", "length", "words"), 40 + F.octet_length(F.concat_ws("    ", "words")))
     return (
-        met.drop("length")
+        met.drop("need")
         .join(items, "item")
         .groupBy("id")
         .agg(F.collect_list(F.struct("item_id", "shift", "length", "words")).alias("alignments"))
@@ -101,9 +124,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = LENGTH,
     ``items`` are the ids of the items with an exact passage in the text, as sorted strings. ``near_items`` are
     those of which ``near_words`` of some passage's words stand in their places, whichever these are.
     """
-    items = cut_lineage(_items(benchmark, length))
+    items = cut_lineage(_items(benchmark, length, near_words))
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = cut_lineage(_alignments(slim, items, near_words))
+    found = cut_lineage(_alignments(slim, items))
     found = tables.shipped_if_small(found, 24 + F.size("alignments") * 40 + F.octet_length(F.to_json("alignments")))
     rest = [c for c in docs.columns if c not in _RESULTS]
     rows = docs.select(F.struct(*docs.columns).alias("row")).join(found, F.col("row")["doc_id"] == F.col("id"), "left")
