@@ -58,67 +58,64 @@ def intervals(digests: list[str], levels: int) -> tuple[list[list[str]], str]:
     return proofs, nodes[0]
 
 
-_BUCKET = "tree string, bucket long, total long, first long, proofs array<array<string>>, top string"
+_BUCKET = "tree string, bucket long, total long, leaves array<struct<id: long, leaf: string, proof: array<string>>>, top string"
+_LEAVES = pa.list_(pa.struct([("id", pa.int64()), ("leaf", pa.string()), ("proof", pa.list_(pa.string()))]))
 
 
 def _buckets(batches, band: int):
+    """Every bucket of ranks with the proofs of its leaves up to the node that covers it."""
     for batch in batches:
-        columns = batch.to_pydict()
-        out = {name: columns[name] for name in ("tree", "bucket", "total")} | {"first": [], "proofs": [], "top": []}
-        for bucket, total, leaves in zip(columns["bucket"], columns["total"], columns["leaves"]):
+        rows = batch.to_pydict()
+        proven, tops = [], []
+        for total, leaves in zip(rows["total"], rows["leaves"]):
             # the last band ends where one node covers the whole tree
-            levels = min(band, (total - 1).bit_length())
-            proofs, top = intervals([leaf["digest"] for leaf in leaves], levels)
-            out["first"].append(bucket << band)
-            out["proofs"].append(proofs)
-            out["top"].append(top)
-        yield pa.RecordBatch.from_pydict(out, pa.schema([
-            ("tree", pa.string()), ("bucket", pa.int64()), ("total", pa.int64()), ("first", pa.int64()),
-            ("proofs", pa.list_(pa.list_(pa.string()))), ("top", pa.string()),
-        ]))
+            proofs, top = intervals([leaf["digest"] for leaf in leaves], min(band, (total - 1).bit_length()))
+            proven.append([{"id": leaf["id"], "leaf": leaf["digest"], "proof": proof} for leaf, proof in zip(leaves, proofs)])
+            tops.append(top)
+        columns = [*(batch.column(c) for c in ("tree", "bucket", "total")), pa.array(proven, _LEAVES), pa.array(tops, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["tree", "bucket", "total", "leaves", "top"])
 
 
 def prove(leaves: DataFrame, band: int = BAND) -> DataFrame:
-    """(tree, rank, proof, top) for ``leaves`` (tree, rank, total, digest), ranked 0, 1, ... in each of their trees."""
+    """(tree, rank, id, leaf, proof, top) for ``leaves`` (tree, rank, total, digest, id), ranked 0, 1, ... in each of their trees."""
     bands, nodes = [], leaves
     while True:
         bucket = F.shiftright("rank", band).alias("bucket")
-        grouped = nodes.groupBy("tree", bucket, "total").agg(F.array_sort(F.collect_list(F.struct("rank", "digest"))).alias("leaves"))
+        grouped = nodes.groupBy("tree", bucket, "total").agg(F.array_sort(F.collect_list(F.struct("rank", "digest", "id"))).alias("leaves"))
         built = cut_lineage(grouped.mapInArrow(lambda batches: _buckets(batches, band), _BUCKET))
         bands.append(built)
         if not built.where(F.col("total") > 1 << band).limit(1).count():
             break
         # a tree that one bucket covers is done; it stays as the single leaf of the bands above
-        nodes = built.select("tree", F.col("bucket").alias("rank"), F.ceil(F.col("total") / (1 << band)).alias("total"), F.col("top").alias("digest"))
-    above = None
+        above = F.ceil(F.col("total") / (1 << band)).alias("total")
+        nodes = built.select("tree", F.col("bucket").alias("rank"), above, F.col("top").alias("digest"), F.lit(None).cast("long").alias("id"))
+    proven = None
     for built in reversed(bands):
-        each = built.select("tree", "bucket", "top", "first", F.posexplode("proofs").alias("place", "proof"))
-        each = each.withColumn("rank", F.col("first") + F.col("place"))
-        if above is not None:
-            outer = above.select(F.col("tree").alias("_tree"), F.col("rank").alias("_rank"), F.col("proof").alias("_rest"), F.col("top").alias("_top"))
+        each = built.select("tree", "bucket", "top", F.posexplode("leaves").alias("place", "own"))
+        each = each.select("tree", "bucket", "top", (F.shiftleft("bucket", band) + F.col("place")).alias("rank"), "own.*")
+        if proven is not None:
+            outer = proven.select(F.col("tree").alias("_tree"), F.col("rank").alias("_rank"), F.col("proof").alias("_rest"), F.col("top").alias("_top"))
             each = each.join(outer, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col("bucket") == F.col("_rank")))
             each = each.withColumns({"proof": F.concat("proof", "_rest"), "top": F.col("_top")})
-        above = each.select("tree", "rank", "proof", "top")
-    return above
+        proven = each.select("tree", "rank", "id", "leaf", "proof", "top")
+    return proven
 
 
 def build_manifest(docs: DataFrame, group: str = "lang", columns: tuple[str, ...] = COLUMNS, band: int = BAND) -> DataFrame:
     """(doc_id, leaf, subroot, root, proof) for every row of ``docs``; see the top of the module."""
-    leaves = docs.select(F.col(group).cast("string").alias("tree"), F.col("doc_id").cast("long").alias("doc_id"), row_digest(columns).alias("digest"))
-    ranked = cut_lineage(dense_sequence(leaves, ["tree", "doc_id", "digest"]))
+    leaves = docs.select(F.col(group).cast("string").alias("tree"), F.col("doc_id").cast("long").alias("id"), row_digest(columns).alias("digest"))
+    ranked = dense_sequence(leaves, ["tree", "id", "digest"])
     trees = ranked.groupBy("tree").agg(F.min("_seq").alias("first"), F.count(F.lit(1)).alias("total")).withColumnRenamed("tree", "_tree")
-    ranked = ranked.join(trees, F.col("tree").eqNullSafe(F.col("_tree"))).select("tree", "doc_id", "digest", "total", (F.col("_seq") - F.col("first")).alias("rank"))
-    within = cut_lineage(prove(ranked, band))
-
-    tops = dense_sequence(within.where("rank = 0").select("tree", "top"), ["tree"])
-    tops = cut_lineage(tops)
-    above = prove(tops.select(F.lit("").alias("tree"), (F.col("_seq") - 1).alias("rank"), F.lit(tops.count()).alias("total"), F.col("top").alias("digest")), band)
-    upper = tops.join(above.select((F.col("rank") + 1).alias("_seq"), F.col("proof").alias("upper"), F.col("top").alias("root")), "_seq")
-    upper = upper.select(F.col("tree").alias("_upper"), "upper", "root")
-
-    same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
-    rows = ranked.select("tree", "rank", "doc_id", F.col("digest").alias("leaf")).join(within.toDF("_tree", "_rank", "proof", "subroot"), same("tree", "_tree") & (F.col("rank") == F.col("_rank")))
-    return rows.join(upper, same("tree", "_upper")).select("doc_id", "leaf", "subroot", "root", F.concat("proof", "upper").alias("proof"))
+    ranked = ranked.join(trees, F.col("tree").eqNullSafe(F.col("_tree"))).select("tree", "id", "digest", "total", (F.col("_seq") - F.col("first")).alias("rank"))
+    within = prove(ranked, band)
+
+    tops = cut_lineage(dense_sequence(within.where("rank = 0").select("tree", "top"), ["tree"]))
+    whole = tops.select(F.lit("").alias("tree"), (F.col("_seq") - 1).alias("rank"), F.lit(tops.count()).cast("long").alias("total"), F.col("top").alias("digest"), F.col("_seq").alias("id"))
+    above = prove(whole, band).select(F.col("id").alias("_seq"), F.col("proof").alias("upper"), F.col("top").alias("root"))
+    upper = tops.join(above, "_seq").select(F.col("tree").alias("_tree"), "upper", "root")
+    return within.join(upper, F.col("tree").eqNullSafe(F.col("_tree"))).select(
+        F.col("id").alias("doc_id"), "leaf", F.col("top").alias("subroot"), "root", F.concat("proof", "upper").alias("proof")
+    )
 
 
 def fold(leaf: Column | str, proof: Column | str) -> Column:
