@@ -2,13 +2,14 @@
 
 A batch of texts is one UTF-8 buffer with offsets, so words are found and hashed for all its texts
 at once instead of one Python string at a time. Hashes are polynomials over bytes (for a word) and
-over words (for a run), modulo 2**64 and mixed at the end; equal input always gives equal hashes, on
+over words (for a run), modulo 2**64 and mixed at the end; long words get a digest instead; equal input always gives equal hashes, on
 every machine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 # the bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return
 BLANKS = b" \t\n\x0b\x0c\r"
 SLICE_BYTES = 4 << 20
+POLYNOMIAL_BYTES = 128  # longer words are hashed by a digest
 _BASE = 0x9E3779B97F4A7C15 | 5  # odd, and 1 modulo 4, so that powers keep nearly all bits apart
 _BLOCK = 1 << 20
 
@@ -101,7 +103,11 @@ def hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarra
         a, b = starts[first:last] - low, stops[first:last] - low
         out[first:last] = (sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64)
         first = last
-    return mix(out)
+    out = mix(out)
+    # Long texts can be built whose polynomials agree modulo 2**64 for any base; these few get a digest.
+    for i in np.flatnonzero(stops - starts > POLYNOMIAL_BYTES):
+        out[i] = int.from_bytes(blake2b(data[starts[i] : stops[i]].tobytes(), digest_size=8).digest(), "little")
+    return out
 
 
 def runs(words: np.ndarray, length: int) -> np.ndarray:

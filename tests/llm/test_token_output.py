@@ -53,6 +53,15 @@ def test_pieces_give_the_ids_of_whole_texts(encoder, texts):
     assert split(ids, ends) == [[*x, 0] for x in direct(encoder, texts)]
 
 
+def test_words_whose_polynomials_agree(encoder):
+    one, other = "a", "b"
+    for _ in range(11):  # swapping halves like this makes polynomial hashes modulo 2**64 equal
+        one, other = one + other, other + one
+    texts = [one, other, f"x {other[:1024]}", f"x {one[:1024]}"]
+    ids, ends = encoder.encode(pa.array(texts), 0)
+    assert split(ids, ends) == [[*x, 0] for x in direct(encoder, texts)]
+
+
 def test_special_token_in_a_text(encoder):
     texts = ["a  <|endoftext|> b", None, " <|endoftext|>"]
     ids, ends = encoder.encode(pa.array(texts), 0)
