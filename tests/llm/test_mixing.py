@@ -3,29 +3,42 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tenantfold.llm.mixing import mix_sources, parts_of, schedule
+from tenantfold.llm.mixing import mix_sources, schedule
 
 
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=12))
-def test_no_source_is_ever_a_block_off(parts):
-    slots, period = schedule(parts), sum(parts)
-    assert sorted(t for own in slots for t in own) == list(range(period))
+def assert_never_a_block_off(weights, slots):
+    """While every source lasts, what it has had differs from its share by less than a block."""
     owner = {t: i for i, own in enumerate(slots) for t in own}
-    done = Counter()
-    for now in range(period):
+    assert len(owner) == sum(map(len, slots))  # a slot is given once
+    done, total = Counter(), sum(map(Fraction, weights))
+    for now in range(min(own[-1] for own in slots)):
         done[owner[now]] += 1
-        for i, part in enumerate(parts):
-            assert abs(done[i] - (now + 1) * part / period) < 1
+        if now % 97 == 0 or now < 500:
+            for i, weight in enumerate(weights):
+                assert abs(done[i] - (now + 1) * Fraction(weight) / total) < 1
 
 
-@given(st.lists(st.floats(1e-6, 1e6), min_size=1, max_size=30))
-def test_parts_add_up(weights):
-    parts = parts_of(weights, 1000)
-    assert sum(parts) == 1000 and min(parts) > 0
+@given(st.lists(st.floats(0.05, 40), min_size=1, max_size=12))
+def test_no_source_is_ever_a_block_off(weights):
+    blocks = [int(300 * w / sum(weights)) + 1 for w in weights]
+    slots = schedule(weights, blocks)
+    assert [len(own) for own in slots] == blocks
+    assert_never_a_block_off(weights, slots)
+
+
+def test_uneven_sources_in_a_long_run():
+    weights = [1000.0] + [1.0] * 20
+    slots = schedule(weights, [98_000] + [97] * 20)
+    assert_never_a_block_off(weights, slots)
+
+
+def test_sources_go_on_when_others_are_used_up():
+    assert schedule([1.0, 3.0], [3, 1]) == [[1, 4, 8], [0]] and schedule([2.0], [0]) == [[]]
 
 
 def test_documents_follow_the_targets(spark):
