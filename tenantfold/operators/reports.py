@@ -28,12 +28,16 @@ def daily_recharge_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_payers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (tenant, day) with a paid order: an HyperLogLog++ estimate of distinct paying members."""
+def approx_daily_distinct_payers(orders: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per (tenant, day) with a paid order: an estimate of distinct paying members.
+
+    The sketch keeps small sets as they are, so a day with few payers is not a member off;
+    with 2**14 buckets, large counts have a standard error below 1 %.
+    """
     return (
         orders.filter(F.col("status") == PAID)
         .groupBy("tenant", F.to_date("creation_time").alias("day"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("payers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).cast("long").alias("payers"))
     )
 
 

@@ -20,7 +20,7 @@ from datetime import datetime, timedelta, timezone
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantfold.catalog import ntz, read_table, table_path
@@ -28,6 +28,7 @@ from tenantfold.functions.keys import row_hash
 from tenantfold.operators import changes
 from tenantfold.runtime import run_folder
 from tenantfold.sources import fs
+from tenantfold.sources.layout import delete_rows, read_current
 from tenantfold.sources.live import LiveTable, utc_day_of_millis
 
 AS_OF = datetime(2027, 1, 1, 8, 0, tzinfo=timezone.utc)  # run time that the statements at the end are written for
@@ -312,15 +313,11 @@ def bulk_update_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bulk_delete_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Recharge orders left after deleting failed orders created before 2026; the count is recorded."""
-    orders = read_table(spark, root, "recharge_order")
+    """Recharge orders left after deleting failed orders created before 2026; the table's marker has the count."""
     where = (F.col("status") == 2) & (F.col("creation_time") < ntz("2026-01-01 00:00:00"))
-    scope, counted = changes.matching_scope("id", where), Observation()
-    work = run_folder(spark, "bulk-delete")
-    kept = changes.delete_where(orders.observe(counted, F.count_if(scope.flag).alias("n")), scope)
-    kept.write.mode("errorifexists").parquet(f"{work}/recharge_order")
-    fs.write_text(spark, f"{work}/deleted_rows.json", json.dumps({"deleted_rows": int(counted.get["n"])}))
-    return spark.read.parquet(f"{work}/recharge_order")
+    table = f"{run_folder(spark, 'bulk-delete')}/recharge_order"
+    delete_rows(spark, table_path(root, "recharge_order"), table, changes.matching_scope("id", where).flag)
+    return read_current(spark, table)
 
 
 # ------------------------------------------------------------------ policy runner

@@ -6,15 +6,21 @@ old one (row count and two independent order-free hash sums over all columns,
 gathered from the old rows while they are written), and only then is the
 pointer moved. Old versions are left in place for the operator to retire;
 nothing here deletes data it was pointed at.
+
+A version may keep files of older folders instead of copying them: its marker then
+names those folders (``kept``) and which of their files count, by size or by name.
+Spark leaves the others out when it lists files, before any is opened.
 """
 
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenantfold.functions.keys import row_hash
@@ -23,12 +29,29 @@ from tenantfold.sources.store import current_version, publish, read_marker, writ
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024  # files smaller than this count as waste
 MB = 1024 * 1024
+TABLES_AT_ONCE = 8
+
+
+def parts_of(spark: SparkSession, table_root: str) -> list[dict]:
+    """The folders that hold a managed table's current version (or a plain Parquet folder), newest first."""
+    folder = current_version(spark, table_root)
+    return [{"path": folder}, *read_marker(spark, folder).get("kept", [])] if folder else [{"path": table_root}]
+
+
+def _counts(part: dict, name: Column, size: Column) -> Column:
+    """Whether a file of a part belongs to the table."""
+    large = size >= part["min_bytes"] if part.get("min_bytes") else F.lit(True)
+    return large & ~name.isin(part["without"]) if part.get("without") else large
+
+
+def _rows_of(spark: SparkSession, parts: list[dict]) -> list[DataFrame]:
+    read = [(part, spark.read.parquet(part["path"])) for part in parts]
+    return [df.where(_counts(part, F.col("_metadata.file_name"), F.col("_metadata.file_size"))) if len(part) > 1 else df for part, df in read]
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame:
     """Rows of a managed table (its current version), or of a plain Parquet folder."""
-    folder = current_version(spark, table_root) or table_root
-    return spark.read.parquet(folder)
+    return reduce(DataFrame.unionByName, _rows_of(spark, parts_of(spark, table_root)))
 
 
 def create_managed(df: DataFrame, table_root: str, info: dict | None = None) -> str:
@@ -73,21 +96,25 @@ def observed(df: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def file_sizes(spark: SparkSession, table_root: str) -> DataFrame:
-    """One row per data file of a table's current version: path, bytes and rows."""
-    df = read_current(spark, table_root)
-    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")) \
-        .groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("rows"))
+    """One row per data file of a table's current version: its path and bytes, from listings that open no file."""
+    listed = []
+    for part in parts_of(spark, table_root):
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(part["path"])
+        files = files.select(F.col("path").alias("file_path"), F.col("length").alias("file_size"))
+        listed.append(files.where(_counts(part, F.substring_index("file_path", "/", -1), F.col("file_size"))))
+    return reduce(DataFrame.unionByName, listed)
 
 
 def storage_figures(spark: SparkSession, table_root: str, target_file_bytes: int = TARGET_FILE_BYTES) -> dict:
     """Rows, files, bytes and waste (bytes held in files under the target size) of one table."""
+    small = F.col("file_size") < target_file_bytes
     row = file_sizes(spark, table_root).agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("files"),
+        F.count_if(small).alias("small_files"),
         F.coalesce(F.sum("file_size"), F.lit(0)).alias("size_bytes"),
-        F.coalesce(F.sum(F.when(F.col("file_size") < target_file_bytes, F.col("file_size"))), F.lit(0)).alias("waste_bytes"),
+        F.coalesce(F.sum(F.when(small, F.col("file_size"))), F.lit(0)).alias("waste_bytes"),
     ).first()
-    return {k: int(row[k]) for k in ("rows", "files", "size_bytes", "waste_bytes")}
+    return {"rows": read_current(spark, table_root).count()} | {k: int(row[k]) for k in row.asDict()}
 
 
 def storage_report(spark: SparkSession, tables: dict[str, str], target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -133,26 +160,46 @@ def _verified_swap(spark: SparkSession, table_root: str, new_rows: DataFrame, in
 
 def compact_table(spark: SparkSession, table_root: str, min_waste_mb: float = 10.0,
                   target_file_bytes: int = TARGET_FILE_BYTES) -> Rewrite:
-    """Rewrite a managed table into fewer, larger files when its waste exceeds the threshold.
+    """Rewrite the undersized files of a managed table into fewer, larger ones when they hold more than the threshold.
 
-    Sizes before and after are logged in the new version's marker; the swap happens
+    Files of full size are kept as they are, and nothing is done if packing would save no file. Sizes before and after are logged in the new version's marker; the swap happens
     only after the new copy is verified.
     """
     before = storage_figures(spark, table_root, target_file_bytes)
     log = {"checked": datetime.now(timezone.utc).isoformat(), "before": before, "min_waste_mb": min_waste_mb}
-    if before["waste_bytes"] <= min_waste_mb * MB:
+    n = _files_for(before["waste_bytes"], target_file_bytes)
+    if before["waste_bytes"] <= min_waste_mb * MB or before["small_files"] <= n:
         fs.write_text(spark, f"{table_root}/_COMPACTION_LOG.json", json.dumps(dict(log, rewritten=False)))
         return Rewrite(False, before, before, None)
-    old = read_current(spark, table_root)
-    n = _files_for(before["size_bytes"], target_file_bytes)
+    parts = parts_of(spark, table_root)
+    small = [df.where(F.col("_metadata.file_size") < target_file_bytes) for df in _rows_of(spark, parts)]
     # the scan already packs small files into bounded splits; coalescing them into n tasks
     # writes files near the target size without shuffling the table
-    version = _verified_swap(spark, table_root, old.coalesce(n), dict(log, action="compact"))
+    kept = [part | {"min_bytes": target_file_bytes} for part in parts]
+    version = _verified_swap(spark, table_root, reduce(DataFrame.unionByName, small).coalesce(n), dict(log, action="compact", kept=kept))
     after = storage_figures(spark, table_root, target_file_bytes)
     fs.write_text(spark, f"{table_root}/_COMPACTION_LOG.json", json.dumps(dict(log, rewritten=True, after=after)))
     return Rewrite(True, before, after, version)
 
 
+def delete_rows(spark: SparkSession, old_root: str, table_root: str, in_scope: Column) -> int:
+    """Make ``table_root`` the table at ``old_root`` without the rows in scope; returns how many these are.
+
+    Only files that hold such rows are written again. All others stay where they are and belong to both tables.
+    A row for which ``in_scope`` is NULL stays.
+    """
+    parts, scope = parts_of(spark, old_root), F.coalesce(in_scope, F.lit(False))
+    name, kept, left, deleted = F.col("_metadata.file_name"), [], [], 0
+    for part, rows in zip(parts, _rows_of(spark, parts)):
+        hit = {r.name: r.n for r in rows.where(scope).groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("n")).collect()}  # one row per file
+        kept.append(part | {"without": sorted({*part.get("without", []), *hit})})
+        left.append(rows.where(name.isin(list(hit))).where(~scope) if hit else rows.limit(0))
+        deleted += sum(hit.values())
+    version = write_version(reduce(DataFrame.unionByName, left), table_root)
+    publish(spark, table_root, version, {"action": "delete", "deleted_rows": deleted, "kept": kept})
+    return deleted
+
+
 def cluster_table(spark: SparkSession, table_root: str, cols: list[str],
                   target_file_bytes: int = TARGET_FILE_BYTES) -> Rewrite:
     """Lay a managed table out by an ordered column list (range-partitioned, sorted files).
@@ -178,26 +225,30 @@ def cluster_table(spark: SparkSession, table_root: str, cols: list[str],
 
 
 def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], out_root: str, as_of: datetime,
-                    max_rows_per_file: int = 200_000, fmt: str = "parquet") -> DataFrame:
+                    max_rows_per_file: int = 200_000, fmt: str = "parquet", at_once: int = TABLES_AT_ONCE) -> DataFrame:
     """Export every table to ``out_root/YYYYMMDD_HHMMSS/<table>`` in files of bounded rows.
 
     Rows written are counted during the write itself; the export is then read back
-    and counted. A snapshot folder that already exists is refused.
+    and counted. A snapshot folder that already exists is refused. Up to ``at_once``
+    tables are exported side by side, each in a scheduler pool of its own.
     """
     folder = f"{out_root.rstrip('/')}/{as_of:%Y%m%d_%H%M%S}"
     if fs.exists(spark, folder):
         raise FileExistsError(f"snapshot {folder} already exists")
-    rows = []
-    for name, df in tables.items():
+
+    def export(name: str) -> tuple[str, int, int]:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"export-{name}")
         obs = Observation(f"export_{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        observed = tables[name].observe(obs, F.count(F.lit(1)).alias("rows"))
         (observed.write.mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file)
          .format(fmt).option("header", "true").save(f"{folder}/{name}"))
         reader = spark.read.format(fmt)
         if fmt == "csv":
             reader = reader.option("header", "true")
-        read_back = reader.load(f"{folder}/{name}").count()
-        rows.append((name, int(obs.get["rows"]), int(read_back)))
+        return name, int(obs.get["rows"]), int(reader.load(f"{folder}/{name}").count())
+
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        rows = list(pool.map(export, tables))
     return spark.createDataFrame(rows, "table_name string, rows bigint, rows_read_back bigint")
 
 

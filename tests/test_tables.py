@@ -108,6 +108,40 @@ def test_compaction_writes_the_target_file_count(spark):
     assert layout.fingerprint(layout.read_current(spark, root)) == layout.fingerprint(rows)
 
 
+def test_compaction_leaves_full_files_alone(spark):
+    root = tempfile.mkdtemp(prefix="compact-mixed-") + "/t"
+    large, small = spark.range(0, 50_000).coalesce(1), spark.range(50_000, 50_100).repartition(9)
+    layout.create_managed(large.unionByName(small), root)
+    names = lambda: {r.file_path.rsplit("/", 1)[1]: r.file_size for r in layout.file_sizes(spark, root).collect()}
+    before = names()
+    full = max(before, key=before.get)
+    done = layout.compact_table(spark, root, min_waste_mb=0, target_file_bytes=50_000)
+    after = names()
+    assert done.rewritten and len(after) == 2 and after[full] == before[full]
+    assert spark.read.parquet(done.version).count() == 100  # only these were written
+    assert layout.fingerprint(layout.read_current(spark, root)) == layout.fingerprint(spark.range(0, 50_100))
+    assert not layout.compact_table(spark, root, min_waste_mb=0, target_file_bytes=50_000).rewritten
+    assert layout.storage_figures(spark, root)["rows"] == 50_100
+
+
+def test_delete_rewrites_only_files_with_rows_in_scope(spark):
+    folder = tempfile.mkdtemp(prefix="delete-files-")
+    for i in range(4):
+        rows = spark.range(100 * i, 100 * i + 100).withColumn("v", F.when(F.col("id") % 10 > 0, F.col("id")))
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/old")
+    old = {f: os.stat(f"{folder}/old/{f}").st_mtime_ns for f in os.listdir(f"{folder}/old")}
+    assert layout.delete_rows(spark, f"{folder}/old", f"{folder}/new", F.col("v") < 150) == 135
+    left = layout.read_current(spark, f"{folder}/new")
+    assert sorted(r.id for r in left.collect()) == [i for i in range(400) if i >= 150 or i % 10 == 0]
+    written = spark.read.parquet(layout.parts_of(spark, f"{folder}/new")[0]["path"])
+    assert written.agg(F.max("id")).first()[0] == 199  # the files of 200 and above are used as they are
+    assert {f: os.stat(f"{folder}/old/{f}").st_mtime_ns for f in os.listdir(f"{folder}/old")} == old
+    # a second delete builds on the first, and one that hits nothing changes nothing
+    assert layout.delete_rows(spark, f"{folder}/new", f"{folder}/newer", F.col("id") >= 390) == 10
+    assert layout.delete_rows(spark, f"{folder}/newer", f"{folder}/newest", F.col("id") < 0) == 0
+    assert layout.read_current(spark, f"{folder}/newest").count() == left.count() - 10
+
+
 def test_export_refuses_an_existing_snapshot(spark):
     folder = tempfile.mkdtemp(prefix="export-")
     tables = {"t": spark.range(0, 250)}
