@@ -1,12 +1,13 @@
 """Benchmark passages in training texts, found through a positional index of their rarest terms.
 
-A passage is ``length`` successive words of a benchmark item, or a whole shorter item. Its terms are its pairs of
-neighbouring words, which are far rarer than words. First the corpus frequency of every benchmark term is counted.
+A passage is ``length`` successive words of a benchmark item, or a whole shorter item. Where words may differ, its
+terms are its pairs of neighbouring words, which are far rarer than words. First the corpus frequency of every benchmark term is counted.
 A replaced word breaks two pairs at most, so each passage is represented by its rarest terms, two more than a near
 match may break, and only their places in the corpus are stored as postings (term, document, position). Shifted by
 the term's position in the item, the postings of one match fall on the same alignment of item and document;
 alignments on which fewer than two terms meet cannot hold a passage, not even with any of its words replaced. The
-others are compared word by word. Where so many words may differ that no pair need be left, terms are single words.
+others are compared word by word. For exact matches, the two rarest single words of a passage do; and where so many
+words may differ that no pair need be left, terms are single words as well.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case. Everything is DataFrame
 expressions. Defined results for unusual input: null and empty texts have no words and no hits; documents
@@ -46,14 +47,15 @@ def _items(benchmark: DataFrame, length: int, near_words: int) -> DataFrame:
     size = F.least(F.lit(length), F.size("words"))
     differ = F.greatest(F.lit(0), F.col("length") - near_words)
     left = F.col("length") - 1 - 2 * differ  # pairs that are left at least
+    pairs = (differ > 0) & (left > 0)
     return (
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), terms("text").alias("words"))
         .where("item_id is not null and size(words) > 0")
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "words"))
         .withColumn("length", size)
-        .withColumns({"span": F.when(left > 0, 2).otherwise(1), "need": F.when(left > 0, F.least(F.lit(2), left)).otherwise(F.least(F.lit(2), F.lit(near_words), "length"))})
-        .withColumn("terms", F.when(left > 0, 2 * differ).otherwise(differ) + F.col("need"))
+        .withColumns({"span": F.when(pairs, 2).otherwise(1), "need": F.least(F.lit(2), F.when(pairs, left).otherwise(F.least(F.lit(near_words), "length")))})
+        .withColumn("terms", F.when(pairs, 2 * differ).otherwise(differ) + F.col("need"))
     )
 
 
