@@ -15,7 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     name has by now. So names travel along long chains in a number of rounds that grows with the logarithm of
     their length. Nodes are few or many; none of this gathers on the driver but the number of changes.
     """
-    both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct())
+    # One pass over the links gives both directions: a second one could find other links, if their choice is not fixed.
+    there, back = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = cut_lineage(links.where("a != b").select(F.inline(F.array(there, back))).distinct())
     names = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component")))
     while True:
         near = (

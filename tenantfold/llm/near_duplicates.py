@@ -228,7 +228,8 @@ def _bands(batches, rows: int):
 
 
 def _linked(group: pa.Table, shingle: int, percent: int) -> pa.Table:
-    group = group.sort_by("component").combine_chunks()
+    # Which links are found first depends on the order of rows, and a repeated task must find the same.
+    group = group.sort_by([(c, "ascending") for c in ("component", "node", "asks", "text")]).combine_chunks()
     sets, counts = shingle_sets(group.column("text").combine_chunks(), shingle)
     sketches = registers(sets, counts)
     ends = np.cumsum(counts)

@@ -10,7 +10,7 @@ import pytest
 
 from tenantfold.llm.components import components
 from tenantfold.llm.near_duplicates import (
-    MISSED, REGISTERS, _Rarest, band_rows, drop_near_duplicates, estimate, find_groups, registers, shingle_sets,
+    MISSED, REGISTERS, _linked, _Rarest, band_rows, drop_near_duplicates, estimate, find_groups, registers, shingle_sets,
 )
 
 
@@ -106,3 +106,30 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 2000), (2000, 1500), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(301)} | {1000: 1000, 1500: 1000, 2000: 1000}
+
+
+def test_components_hold_when_each_pass_finds_other_links(spark):
+    def spanning(batches):
+        rng = np.random.default_rng()
+        for batch in batches:
+            first = batch.column("id").to_numpy() * 3
+            middle = rng.integers(0, 3, len(first))
+            ends = [first + middle] * 2, [first + (middle + step) % 3 for step in (1, 2)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(end)) for end in ends], ["a", "b"])
+
+    links = spark.range(500).mapInArrow(spanning, "a long, b long")
+    got = {r.node: r.component for r in components(links).collect()}
+    assert got == {n: n // 3 * 3 for n in range(1500)}
+
+
+def test_links_of_a_group_do_not_depend_on_the_order_of_rows():
+    rng = random.Random(5)
+    base = " ".join(f"word{i}" for i in range(200))
+    rows = [
+        {"task": 1, "component": 0, "node": i, "name": i, "asks": True, "text": text} for i, text in enumerate(copies(rng, base, 60, 6))
+    ]
+    expected = _linked(pa.Table.from_pylist(rows), 5, 80)
+    assert len(expected) > 0
+    for _ in range(5):
+        rng.shuffle(rows)
+        assert _linked(pa.Table.from_pylist(rows), 5, 80).equals(expected)
