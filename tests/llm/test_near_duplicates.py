@@ -133,3 +133,18 @@ def test_links_of_a_group_do_not_depend_on_the_order_of_rows():
     for _ in range(5):
         rng.shuffle(rows)
         assert _linked(pa.Table.from_pylist(rows), 5, 80).equals(expected)
+
+
+def test_components_of_a_random_graph(spark):
+    rng = np.random.default_rng(3)
+    links = rng.integers(0, 3000, (1900, 2)).tolist()
+    name = {n: n for link in links for n in link if link[0] != link[1]}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if a != b and name[a] != name[b]:
+                name[a] = name[b] = min(name[a], name[b])
+                changed = True
+    got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == name
