@@ -53,6 +53,29 @@ def test_column_names_decide(spark, given):
     assert [tuple(r) for r in repeated] == [("a", 2)]
 
 
+def clashing(spark, accounts, tables):
+    """Both tenants hold the accounts, and the target ``ken`` with its suffix too."""
+    members = [(tenant, i, 0, name) for tenant in ("target", "source") for i, name in enumerate(accounts)] + [("target", 99, 0, "kena1")]
+    rows = [("source", i, i, name) for i, name in enumerate(accounts)]
+    table = spark.createDataFrame(rows, "tenant string, id long, user_id long, user_account string")
+    return {
+        "member_user": spark.createDataFrame(members, "tenant string, user_id long, parent_id long, user_account string"),
+        "rename_override": spark.createDataFrame([], "old_user_account string, new_user_account string"),
+    } | dict.fromkeys(tables, table)
+
+
+def test_accounts_without_a_new_name_stay_in_other_tables(spark):
+    given, folder = clashing(spark, ["ken", "bob"], ["bonus"]), tempfile.mkdtemp(prefix="unresolved-")
+    manifest = lambda *names: {"merge_manifest": spark.createDataFrame([entry(i, name, "rekey") for i, name in enumerate(names)], ENTRY)}
+    with pytest.raises(M.MergeBlocked):
+        M.merge_dataset(spark, folder, f"{folder}/members", given=given | manifest("bonus", "member_user"))
+    assert not M.MergeState(spark, f"{folder}/members").done("bonus")
+    out = M.merge_dataset(spark, folder, f"{folder}/others", given=given | manifest("bonus"))
+    assert [o["status"] for o in out] == ["done"]
+    merged = M.MergeState(spark, f"{folder}/others").read("bonus").orderBy("id").collect()
+    assert [tuple(r) for r in merged] == [(1, 10000, "ken"), (2, 10001, "boba1")]
+
+
 def test_additive_entries_need_their_columns():
     assert named_columns(" ,N, page,", ["page", "n"]) == ("n", "page")
     assert named_columns(",n,gone,", ["n"]) == named_columns(None, ["n"]) == ()
