@@ -76,6 +76,17 @@ def test_accounts_without_a_new_name_stay_in_other_tables(spark):
     assert [tuple(r) for r in merged] == [(1, 10000, "ken"), (2, 10001, "boba1")]
 
 
+def test_a_name_given_twice_is_used_in_other_tables(spark):
+    folder = tempfile.mkdtemp(prefix="twice-")
+    given = clashing(spark, ["zzzzzzzz", "zzzzzzzzzzzzz"], ["payout", "task"])
+    manifest = spark.createDataFrame([entry(1, "payout", "rekey"), entry(2, "task", "copy")], ENTRY)
+    out = M.merge_dataset(spark, folder, folder, given=given | {"merge_manifest": manifest})
+    assert [o["status"] for o in out] == ["done", "done"]
+    accounts = lambda name: [r.user_account for r in M.MergeState(spark, folder).read(name).orderBy("id").collect()]
+    assert accounts("payout") == ["zzzzzzzza1", "zzzzzzzza1"]
+    assert accounts("task") == ["zzzzzzzz", "zzzzzzzzzzzzz"]
+
+
 def test_additive_entries_need_their_columns():
     assert named_columns(" ,N, page,", ["page", "n"]) == ("n", "page")
     assert named_columns(",n,gone,", ["n"]) == named_columns(None, ["n"]) == ()
