@@ -10,8 +10,8 @@ weight as the texts' own examples. Loose candidates are reported, as kind ``othe
 probability of one half or more at which at least ``precision`` of held-out examples are personal data.
 
 Everything on documents is DataFrame expressions and Spark's own boosted trees. Spans are counted in characters,
-with the end excluded, sorted by start and kind. The trees are fitted on at most ``sample_rows`` candidates,
-chosen by a hash. Defined results for unusual input: a null or empty text has no spans; repeated rows, missing
+with the end excluded, sorted by start and kind. Every example counts: three quarters of them, by a hash, fit the
+trees, and the others set the threshold. Examples with equal features are one row that weighs as much. Defined results for unusual input: a null or empty text has no spans; repeated rows, missing
 ids and rows that share an id are each judged by their own text; other columns are passed through, and a column
 named ``spans`` is replaced.
 """
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tenantfold.llm import tables
 from tenantfold.runtime import cut_lineage
 
-SAMPLE_ROWS = 20_000
 PRECISION = 0.95
 
 # Kind, what a text must hold for a search to pay, and the pattern. Quantifiers are possessive where nothing that
@@ -146,7 +145,7 @@ def _typical(spark: SparkSession) -> DataFrame:
     return _described(spark.range(1).select(F.inline(F.array(*known))).select(F.lit("number").alias("kind"), "value", "label", before))
 
 
-def _accepted(rows: DataFrame, sample_rows: int, precision: float) -> DataFrame:
+def _accepted(rows: DataFrame, precision: float) -> DataFrame:
     """Loose candidates that trees take for personal data."""
     features = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     rows = features.transform(rows)
@@ -154,15 +153,18 @@ def _accepted(rows: DataFrame, sample_rows: int, precision: float) -> DataFrame:
     if loose.isEmpty():
         return loose
     clear = rows.where(F.col("valid") | (~F.col("valid") & ~F.col("value").rlike("[^0-9]")))
-    chosen = cut_lineage(
-        clear.withColumn("pick", F.xxhash64("value", "before")).orderBy("pick", "doc_id", "start", "kind").limit(sample_rows)
-        .select("pick", F.col("valid").cast("double").alias("label"), F.lit(1.0).alias("weight"), "features")
+    group = ["held_out", "label", *_FEATURES]
+    known = cut_lineage(
+        clear.withColumns({"held_out": F.xxhash64("value", "before") % 4 == 0, "label": F.col("valid").cast("double")})
+        .groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("weight")).orderBy(group)
     )
-    weight = max(1.0, chosen.count() / (len(_PERSONAL + _OTHER) * len(_BEFORE)))
-    examples = chosen.union(features.transform(_typical(rows.sparkSession)).select("pick", "label", F.lit(weight), "features"))
-    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1, weightCol="weight").fit(examples.where("pick % 4 != 0"))
+    total = known.agg(F.sum("weight")).first()[0] or 0.0
+    weight = max(1.0, total / (len(_PERSONAL + _OTHER) * len(_BEFORE)))
+    typical = _typical(rows.sparkSession).select((F.col("pick") % 4 == 0).alias("held_out"), *group[1:], F.lit(weight).alias("weight"))
+    examples = features.transform(known.union(typical))
+    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=1, weightCol="weight").fit(examples.where("not held_out"))
     chance = vector_to_array("probability")[1]
-    tally = trees.transform(examples.where("pick % 4 = 0")).groupBy(F.floor(chance * 100).alias("percent")).agg(
+    tally = trees.transform(examples.where("held_out")).groupBy(F.floor(chance * 100).alias("percent")).agg(
         F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("n")
     )
     threshold, good, n = 101, 0, 0
@@ -173,12 +175,12 @@ def _accepted(rows: DataFrame, sample_rows: int, precision: float) -> DataFrame:
     return trees.transform(loose).where(F.floor(chance * 100) >= threshold)
 
 
-def find_personal_data(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
     """``docs`` with ``spans``: an array of (kind, start, end)."""
     rows = cut_lineage(_described(_candidates(docs.select("doc_id", "text"))))
     span = ["doc_id", "text_hash", "kind", "start", "end"]
     strict = rows.where("valid").select(span)
-    loose = _accepted(rows, sample_rows, precision).select(*span[:2], F.lit("other").alias("kind"), "start", "end").alias("l")
+    loose = _accepted(rows, precision).select(*span[:2], F.lit("other").alias("kind"), "start", "end").alias("l")
     same = F.col("l.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("l.text_hash") == F.col("s.text_hash"))
     apart = loose.join(
         strict.alias("s"), same & (F.col("l.start") < F.col("s.end")) & (F.col("s.start") < F.col("l.end")), "left_anti"

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from tenantfold.llm import personal_data
 from tenantfold.llm.personal_data import find_personal_data
 
 PATTERNS = {
@@ -75,3 +78,20 @@ def test_local_numbers_are_found_among_others(spark):
     many = [(i, f"+1 ({number(3)}) {number(3)}-{number(4)}, {number(16)}, {number(3)}-{number(3)}-{number(4)}, a{i}@b.example") for i in range(100, 900)]
     for rows in (alone, alone + many):  # with no checked example in the texts, and with many
         assert other(find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))) == texts
+
+
+def test_every_example_is_learnt_from(spark, monkeypatch):
+    weights = []
+
+    class Weighed(personal_data.GBTClassifier):
+        def fit(self, examples):
+            weights.append(examples.agg(F.sum("weight")).first()[0])
+            return super().fit(examples)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Weighed)
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.lit("ann@mail.example").alias("text"))
+    loose = spark.createDataFrame([(-1, "bob [at] mail [dot] example")], "doc_id long, text string")
+    found = find_personal_data(docs.union(loose))
+    assert found.where("size(spans) = 1").count() == 24_001
+    # the address is not held out; the typical forms weigh as much, and a quarter of them is held out
+    assert [round(w) for w in weights] == [24_000 + 18_000]
