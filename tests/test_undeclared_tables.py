@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import tempfile
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tenantfold.plans import merge as M
 from tenantfold.plans.specs import described, named_columns
@@ -106,3 +109,16 @@ def test_only_incoming_rows_are_written(spark):
     merged = state.read("note")
     assert merged.count() == merged.select("id").distinct().count() == 1100
     assert M.merge_dataset(spark, root, folder)[0]["target_rows_after"] == 1100 and state.read("note").count() == 1100
+
+
+def test_merged_tables_are_read_in_small_parts(spark):
+    folder = tempfile.mkdtemp(prefix="row-groups-")
+    rows = spark.range(0, 400_000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit(T).cast("timestamp_ntz").alias("creation_time"))
+    state = M.MergeState(spark, folder)
+    state.write_table("note", rows, 400_000, {"table": "note"})
+    assert state.family("note", lambda: rows).count() == 400_000
+    for written in (state.table_folder("note"), state.family_folder("note")):
+        [file] = Path(written).rglob("*.parquet")
+        data = pq.ParquetFile(file).metadata
+        sizes = [data.row_group(i).total_byte_size for i in range(data.num_row_groups)]
+        assert sum(sizes) > 25_000_000 and max(sizes) < 10_000_000
