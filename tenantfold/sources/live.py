archive_old_orders: write partitioned tables without evaluating the rows twice

Symptom: archive_old_orders read all orders twice to copy them, and joined the rows to be archived twice.
Evidence: each partitioned write dealt its rows by ranges, and Spark first ran the whole input, with a hash of every column, to find the ranges.
Fix: rows are rebalanced by partition value; Spark splits large partitions and joins small ones by the sizes it has shuffled. Callers that give a number of tasks still get ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1064 -> 748 s, shuffle 2.69 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.53 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 3410 -> 2369 s, shuffle 16.43 -> 14.62 GB, spill 0.00 -> 0.00 GB, read 25.65 -> 21.50 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1066 -> 705 s, shuffle 2.68 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.49 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -37,9 +37,14 @@ def utc_day_of_millis(col: str | Column) -> Column:
 
 
 def by_partition(df: DataFrame, partition_col: str, partitions: int | None = None) -> DataFrame:
-    """Rows dealt so that each task writes a contiguous run of partitions, and a large partition takes several tasks."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn("_spread", row_hash(df)).repartitionByRange(n, partition_col, "_spread").drop("_spread")
+    """Rows dealt so that each task writes whole partitions, and a large partition takes several tasks.
+
+    Spark sizes the tasks once the rows are shuffled, so ``df`` is evaluated once. Given a number of ``partitions``,
+    it deals ranges of rows to that many tasks, and first evaluates ``df`` to find their bounds.
+    """
+    if partitions is None:
+        return df.hint("rebalance", partition_col)
+    return df.withColumn("_spread", row_hash(df)).repartitionByRange(partitions, partition_col, "_spread").drop("_spread")
 
 
 @dataclass
@@ -55,10 +60,9 @@ class LiveTable:
               partitions: int | None = None) -> "LiveTable":
         """Write ``df`` as a new live table partitioned by ``partition_value``.
 
-        Rows are range-partitioned on the partition value first, so each task writes
-        a contiguous run of partitions and every partition gets few, full files; a
-        row hash breaks ties, so a period holding a large share of the rows is
-        written by several tasks rather than one.
+        Rows are brought together by partition value first, so every partition gets
+        few, full files, and a period holding a large share of the rows is written by
+        several tasks rather than one (see :func:`by_partition`).
         """
         rows = by_partition(df.withColumn(partition_col, partition_value), partition_col, partitions)
         rows.write.mode("errorifexists").partitionBy(partition_col).parquet(path)

@@ -120,6 +120,33 @@ def test_live_table_spreads_a_hot_period_over_tasks(spark):
     assert sorted(r.id for r in live.rows().collect()) == list(range(3000))
 
 
+def test_live_table_splits_a_large_period_by_its_size(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual, folder = spark.conf.get(size), tempfile.mkdtemp(prefix="live-")
+    rows = spark.range(0, 6000, 1, 6).withColumn("t", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 10))
+    spark.conf.set(size, "4k")
+    try:
+        LiveTable.stage(rows, f"{folder}/t", "d", F.col("t"))
+    finally:
+        spark.conf.set(size, usual)
+    assert len([n for n in os.listdir(f"{folder}/t/d=0") if n.endswith(".parquet")]) > 1
+    assert ids_of(spark.read.parquet(f"{folder}/t")) == list(range(6000))
+
+
+def test_live_table_evaluates_written_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        seen.add(1)
+        return value
+
+    rows = spark.range(100).withColumn("t", F.udf(counted, "long")("id"))
+    live = LiveTable.stage(rows, tempfile.mkdtemp(prefix="live-") + "/t", "d", F.col("id") % 5)
+    assert seen.value == 100
+    assert live.append(rows, F.col("id") % 5) == 100
+    assert seen.value == 200
+
+
 def test_period_writes_refuse_filled_periods(spark):
     folder = tempfile.mkdtemp(prefix="periods-")
     ddl = "id long, ts timestamp_ntz, amount decimal(18,2)"
