restore_archived_orders: compare the rows in scope once and leave full partitions unread

Symptom: restore_archived_orders read and joined the archived orders in scope twice, then read their partitions again; it also read the month after the span.
Evidence: one join found the rows to remove and another, over the same rows, those that stay; the rest of a partition was looked for even if all its rows were in scope.
Fix: one join finds the rows that stay, a count over few columns gives those removed, and only partitions with other rows are read again. Copied rows are counted while they are written, except after a stop.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 873 -> 557 s, shuffle 2.79 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.13 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 235 -> 302 MB; at 6 GB of input CPU 2711 -> 1786 s, shuffle 16.89 -> 13.84 GB, spill 0.00 -> 0.00 GB, read 19.07 -> 13.03 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 853 -> 497 s, shuffle 2.79 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.11 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 172 -> 302 MB.

@@ -203,12 +203,13 @@ def move_rows(source: LiveTable, dest: LiveTable, state: PolicyState, in_scope:
     key = row_key(source.rows().columns)
     status = state.read()
     if not status.get("copied"):
-        if not status["bak_status"]:
+        stopped = status["bak_status"]
+        if not stopped:
             status = state.write(bak_status=1, archive_before=dest.rows().count())
         rows = in_scope(pruned(source).drop(source.partition_col)).filter("_scope").drop("_scope")
-        copy_missing(rows, dest, as_of, key)
-        # counted from the table, so that rows which a stopped copy had added count as well
-        archived = dest.rows().count() - status["archive_before"]
+        archived = copy_missing(rows, dest, as_of, key)
+        if stopped:  # counted from the table, so that rows which the stopped copy had added count as well
+            archived = dest.rows().count() - status["archive_before"]
         status = state.write(bak_status=0, copied=True, archived_rows=archived)
     resumed = source.finish_change()
     state.write(del_status=1)
@@ -486,7 +487,7 @@ def restore_from_archive(live: DataFrame, archive: DataFrame, since: datetime, u
     live_table, archive_table = working.open("live"), working.open("archive")
     wanted = (F.col(time_col) >= ntz(since)) & (F.col(time_col) < ntz(until))
     in_scope = lambda df: df.withColumn("_scope", F.coalesce(wanted, F.lit(False)))
-    prune = layout_of(archive.columns).between(time_col, since, until)
+    prune = layout_of(archive.columns).between(time_col, since, until - timedelta(microseconds=1))
     move_rows(archive_table, live_table, PolicyState(spark, f"{work}/restore"), in_scope, prune, until)
     return live_and_archive(live_table, archive_table)
 

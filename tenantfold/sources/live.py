@@ -128,25 +128,27 @@ class LiveTable:
         ``staging`` (see :meth:`not_removed`). Only partitions that lose rows are written again.
         """
         part, df = self.partition_col, self.read()
-        scope = in_scope(df if prune is None else df.filter(prune)).filter("_scope").drop("_scope")
+        marked = in_scope(df if prune is None else df.filter(prune))
+        scope = marked.filter("_scope").drop("_scope")
         columns = [c for c in df.columns if c in held.columns and c != part]
-        gone = changes.held_in(scope, held, columns).groupBy(part).agg(F.count(F.lit(1)).alias("_removed"))
-        stay = changes.held_in(scope, held, columns, negate=True).withColumn("_removed", F.lit(None).cast("long"))
-        stay.unionByName(gone, allowMissingColumns=True).write.mode("errorifexists").parquet(f"{staging}/scope")
-        judged = self.spark.read.schema(stay.schema).parquet(f"{staging}/scope")
-        counts = judged.where("_removed is not null").select(part, "_removed").collect()  # one row per partition
-        if not counts:
+        changes.held_in(scope, held, columns, negate=True).write.mode("errorifexists").parquet(f"{staging}/scope")
+        stay = self.spark.read.schema(scope.schema).parquet(f"{staging}/scope")
+        staying = {r[0]: r["count"] for r in stay.groupBy(part).count().collect()}  # here and below, one row per partition
+        sizes = marked.groupBy(part).agg(F.count_if("_scope").alias("scope"), F.count_if(~F.col("_scope")).alias("outside")).collect()
+        losing = [r for r in sizes if r["scope"] > staying.get(r[0], 0)]
+        if not losing:
             return 0
-        affected = [self._text(r[0]) for r in counts]
-        outside = in_scope(df.filter(self._within(affected))).filter("not _scope").drop("_scope")
-        kept = judged.where("_removed is null").drop("_removed").filter(self._within(affected))
-        outside.unionByName(by_partition(kept, part)).write.mode("errorifexists").partitionBy(part).parquet(f"{staging}/rows")
-        return self._change(affected, f"{staging}/rows", sum(int(r[1]) for r in counts))
+        affected = [self._text(r[0]) for r in losing]
+        mixed = [self._text(r[0]) for r in losing if r["outside"]]  # the others hold nothing but rows in scope
+        outside = in_scope(df.filter(self._within(mixed))).filter("not _scope").drop("_scope")
+        kept = by_partition(stay.filter(self._within(affected)), part)
+        outside.unionByName(kept).write.mode("errorifexists").partitionBy(part).parquet(f"{staging}/rows")
+        return self._change(affected, f"{staging}/rows", sum(r["scope"] - staying.get(r[0], 0) for r in losing))
 
     @staticmethod
     def not_removed(spark: SparkSession, staging: str) -> DataFrame:
         """Rows in scope of a :meth:`remove_held` that it left in place."""
-        return spark.read.parquet(f"{staging}/scope").where("_removed is null").drop("_removed")
+        return spark.read.parquet(f"{staging}/scope")
 
     def finish_change(self) -> int:
         """Complete a removal that was stopped while partitions were being replaced; returns the rows it removed."""

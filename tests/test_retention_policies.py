@@ -178,3 +178,33 @@ def test_delete_reads_only_archive_days_in_scope(spark):
     assert live.read().where(prune).inputFiles() and live.read().where(prune).count() == 5
     plan = live.read().where(prune)._jdf.queryExecution().toString()
     assert "PartitionFilters: [" in plan and "event_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_rows_added_by_a_stopped_copy_are_counted(spark, dataset, monkeypatch):
+    root, work = dataset([policy(1, is_bak=True, target_table="match_event_archive")]), tempfile.mkdtemp()
+    copy = retention.copy_missing
+    with monkeypatch.context() as patch:
+        patch.setattr(retention, "copy_missing", lambda *given: copy(*given) / 0)
+        with pytest.raises(ZeroDivisionError):
+            run_policies(spark, root, AS_OF, work)
+    assert run_policies(spark, root, AS_OF, work) == [(1, "done", CUTOFF, 4, 6)]
+
+
+def test_held_rows_are_removed_without_reading_whole_partitions_again(spark):
+    # partition 0 lies in scope as a whole, 1 and NULL in part, 2 not at all; one row comes twice, one is not held
+    rows = [(0, 1, "a"), (0, 1, "a"), (0, 2, None), (1, 3, "c"), (1, 4, "not held"), (1, 50, "e"), (None, 5, None), (None, 60, "g"), (2, 70, "h")]
+    rows += [(0, 8, str(i)) for i in range(100)]
+    df = spark.createDataFrame(rows, "p int, id long, v string")
+    folder = tempfile.mkdtemp(prefix="held-")
+    table = LiveTable.stage(df, f"{folder}/t", "part", F.col("p"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def early(id):
+        seen.add(1)
+        return id < 10
+
+    marks = lambda rows: rows.withColumn("_scope", F.udf(early, "boolean")("id"))
+    assert table.remove_held(marks, df.where("v is null or v <> 'not held'").drop("p"), None, f"{folder}/staging") == 105
+    assert seen.value <= 2 * len(rows) + 5  # compared, counted, and read once more only where a partition keeps other rows
+    assert sorted(r.id for r in table.rows().collect()) == [4, 50, 60, 70]
+    assert [r.id for r in LiveTable.not_removed(spark, f"{folder}/staging").collect()] == [4]
