@@ -104,22 +104,25 @@ class LiveTable:
         """Delete the rows that ``flag`` marks, rewriting only the partitions that hold them.
 
         ``flag(df)`` returns ``df`` with a boolean ``_doomed`` column (NULL counts as
-        false). It is applied twice, first to count and then to save the rows that
-        stay, so pass one that is cheap and marks the same rows each time. ``prune``
-        is a predicate on the partition column bounding where doomed rows can be.
+        false). It is applied twice, first to count and then to save the rows that stay
+        in partitions that lose some, so pass one that is cheap and marks the same rows
+        each time. ``prune`` is a predicate on the partition column bounding where doomed
+        rows can be.
         Returns the number of rows removed.
         """
         part = self.partition_col
         df = self.read()
         candidates = df.filter(prune) if prune is not None else df
         doomed = F.coalesce(F.col("_doomed"), F.lit(False))
-        counts = flag(candidates).groupBy(part).agg(F.count_if(doomed).alias("_n")).filter(F.col("_n") > 0).collect()
+        counts = flag(candidates).groupBy(part).agg(F.count_if(doomed).alias("_n"), F.count_if(~doomed).alias("_left"))
+        counts = counts.filter(F.col("_n") > 0).collect()
         if not counts:
             return 0
-        affected = [self._text(r[0]) for r in counts]
-        keep = flag(df.filter(self._within(affected))).filter(~doomed).drop("_doomed")
+        emptied = [self._text(r[0]) for r in counts if not r["_left"]]
+        partly = [self._text(r[0]) for r in counts if r["_left"]]
+        keep = flag(df.filter(self._within(partly))).filter(~doomed).drop("_doomed")
         keep.write.mode("errorifexists").partitionBy(part).parquet(staging)
-        return self._change(affected, staging, sum(int(r["_n"]) for r in counts))
+        return self._change(partly, emptied, staging, sum(int(r["_n"]) for r in counts))
 
     def remove_held(self, in_scope: Callable[[DataFrame], DataFrame], held: DataFrame, prune: Column | None, staging: str) -> int:
         """Delete rows in scope of which ``held`` has an equal row; returns how many.
@@ -138,12 +141,13 @@ class LiveTable:
         losing = [r for r in sizes if r["scope"] > staying.get(r[0], 0)]
         if not losing:
             return 0
-        affected = [self._text(r[0]) for r in losing]
+        partly = [self._text(r[0]) for r in losing if r["outside"] or r[0] in staying]
+        emptied = [self._text(r[0]) for r in losing if not r["outside"] and r[0] not in staying]
         mixed = [self._text(r[0]) for r in losing if r["outside"]]  # the others hold nothing but rows in scope
         outside = in_scope(df.filter(self._within(mixed))).filter("not _scope").drop("_scope")
-        kept = by_partition(stay.filter(self._within(affected)), part)
+        kept = by_partition(stay.filter(self._within(partly)), part)
         outside.unionByName(kept).write.mode("errorifexists").partitionBy(part).parquet(f"{staging}/rows")
-        return self._change(affected, f"{staging}/rows", sum(r["scope"] - staying.get(r[0], 0) for r in losing))
+        return self._change(partly, emptied, f"{staging}/rows", sum(r["scope"] - staying.get(r[0], 0) for r in losing))
 
     @staticmethod
     def not_removed(spark: SparkSession, staging: str) -> DataFrame:
@@ -156,22 +160,20 @@ class LiveTable:
         change = json.loads(fs.read_text(self.spark, note)) if fs.exists(self.spark, note) else {"done": True}
         return 0 if change["done"] else self._replace(change)
 
-    def _change(self, affected: list[str], staging: str, removed: int) -> int:
-        change = {"affected": affected, "staging": staging, "removed": removed, "done": False}
+    def _change(self, partly: list[str], emptied: list[str], staging: str, removed: int) -> int:
+        change = {"partly": partly, "emptied": emptied, "staging": staging, "removed": removed, "done": False}
         # from here on the rows that stay are safe in the staging folder, and this note leads back to them
         fs.write_text(self.spark, f"{self.path}/{_CHANGE}", json.dumps(change))
         return self._replace(change)
 
     def _replace(self, change: dict) -> int:
         """Put the rows that stay in place of the affected partitions. Doing so again gives the same table."""
-        part = self.partition_col
-        keep = self.spark.read.schema(self.read().schema).parquet(change["staging"])
-        surviving = {self._text(r[0]) for r in keep.select(part).distinct().collect()}
-        if surviving:
-            keep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path)
-        emptied = [name for name in change["affected"] if name not in surviving]
-        if emptied:
-            self._clear(emptied, keep.drop(part).schema)
+        schema = self.read().schema
+        if change["partly"]:
+            keep = self.spark.read.schema(schema).parquet(change["staging"])
+            keep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col).parquet(self.path)
+        if change["emptied"]:
+            self._clear(change["emptied"], T.StructType([f for f in schema if f.name != self.partition_col]))
         self._listed = None
         fs.write_text(self.spark, f"{self.path}/{_CHANGE}", json.dumps(change | {"done": True}))
         return change["removed"]

@@ -107,6 +107,22 @@ def test_live_table_clears_partitions_it_did_not_create(spark):
     assert sorted(r.id for r in existing.rows().collect()) == [4, 5, 6, 7]
 
 
+def test_live_table_drops_whole_partitions_without_reading_them_again(spark):
+    # partitions 0 and NULL are emptied, 1 keeps a row without a value and a repeated one, 2 loses nothing
+    rows = [(0, i) for i in range(50)] + [(None, 1), (None, 1), (1, 2), (1, None), (1, 70), (1, 70), (2, 80)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def early(value):
+        seen.add(1)
+        return None if value is None else value < 60
+
+    folder = tempfile.mkdtemp(prefix="live-")
+    live = LiveTable.stage(spark.createDataFrame(rows, "p int, id long"), f"{folder}/t", "part", F.col("p"))
+    assert live.remove(lambda d: d.withColumn("_doomed", F.udf(early, "boolean")("id")), None, f"{folder}/staging") == 53
+    assert seen.value == len(rows) + 4
+    assert sorted((r.p, r.id or 0) for r in live.rows().collect()) == [(1, 0), (1, 70), (1, 70), (2, 80)]
+
+
 def test_live_table_spreads_a_hot_period_over_tasks(spark):
     folder = tempfile.mkdtemp(prefix="live-")
     day = 86_400_000
